@@ -125,3 +125,231 @@ def run_import_botany_images(spark: SparkSession, base: str) -> DataFrame:
 def run_import_fish_images(spark: SparkSession, base: str) -> DataFrame:
     """Ichthyology image load over the catalog folder `base`; returns the linked files."""
     return import_fish_images(Catalog(spark, base)).result
+
+
+# Steps of the image loads, each over the whole listing.
+
+BOTANY_ROOT, FISH_ROOT, IZ_ROOT = BOTANY.root, ICHTHYOLOGY.root, "/data/iz/"
+
+
+def botany_keyed(cat: Catalog) -> DataFrame:
+    """Distinct botany paths keyed by barcode."""
+    paths = cat["image_files"].filter(F.col("path").startswith(BOTANY_ROOT)).select("path").distinct()
+    return extract_barcodes(paths, BOTANY.catalog_width)
+
+
+def run_filter_images(spark: SparkSession, base: str) -> DataFrame:
+    return filter_images(Catalog(spark, base)["image_files"], "barcode")
+
+
+def run_extract_barcodes(spark: SparkSession, base: str) -> DataFrame:
+    return botany_keyed(Catalog(spark, base))
+
+
+def run_extract_series_numbers(spark: SparkSession, base: str) -> DataFrame:
+    cat = Catalog(spark, base)
+    paths = cat["image_files"].filter(F.col("path").startswith(FISH_ROOT)).select("path").distinct()
+    return extract_series_numbers(paths, ICHTHYOLOGY.catalog_width)
+
+
+def run_link_files(spark: SparkSession, base: str) -> DataFrame:
+    cat = Catalog(spark, base)
+    return link_files(botany_keyed(cat), cat["collectionobject"], BOTANY.collection_id, "barcode").select(
+        "path", "barcode", F.col("CollectionObjectID").cast("bigint"))
+
+
+def run_dedupe_basenames(spark: SparkSession, base: str) -> DataFrame:
+    return dedupe_basenames(botany_keyed(Catalog(spark, base)), "barcode").select("barcode", "path")
+
+
+def run_prefer_format(spark: SparkSession, base: str) -> DataFrame:
+    kept = dedupe_basenames(botany_keyed(Catalog(spark, base)), "barcode")
+    return prefer_format(kept, "barcode").select("barcode", "stem", "path")
+
+
+def run_specimen_redaction(spark: SparkSession, base: str) -> DataFrame:
+    cat = Catalog(spark, base)
+    return specimen_redaction(cat["collectionobject"], cat["determination"], cat["taxon"])
+
+
+def run_register_assets(spark: SparkSession, base: str) -> DataFrame:
+    """Registry rows for the distinct botany paths not yet registered under their exact path."""
+    cat = Catalog(spark, base)
+    paths = cat["image_files"].filter(F.col("path").startswith(BOTANY_ROOT)).select("path").distinct()
+    rows, _ = register_assets(paths, cat["image_registry"], cat["image_files"], BOTANY.registry_collection, RUN_TIME,
+                              BOTANY.image_base_url)
+    return rows.select("id", "original_filename", "original_path", "collection", "redacted", "internal_filename", "url",
+                       "datetime", "orig_md5")
+
+
+def create_skeletons(cat: Catalog, existing_only: bool = False, actor: int = 1,
+                     run_time: dt.datetime = RUN_TIME) -> Changes:
+    """One empty event and one version-0 specimen per unmatched botany image barcode."""
+    from curatorium.operators.numbering import assign_ids, table_max
+
+    candidates = filter_images(cat["image_files"], "barcode", BOTANY_ROOT).select("path")
+    keyed = extract_barcodes(candidates, BOTANY.catalog_width)
+    linked = link_files(keyed, cat["collectionobject"], BOTANY.collection_id, "barcode")
+    barcodes = linked.filter(F.col("CollectionObjectID").isNull()).select(F.col("barcode").alias("CatalogNumber")).distinct()
+    if existing_only:
+        barcodes = barcodes.limit(0)
+    rows = assign_ids(barcodes, table_max(cat["collectionobject"], "CollectionObjectID"), ["CatalogNumber"],
+                      "CollectionObjectID")
+    rows = rows.join(assign_ids(barcodes, table_max(cat["collectingevent"], "CollectingEventID"), ["CatalogNumber"],
+                                "CollectingEventID"), "CatalogNumber")
+    stamp = F.lit(run_time).cast("timestamp_ntz")
+    result = rows.select("CatalogNumber", F.lit(BOTANY.collection_id).cast("bigint").alias("CollectionID"),
+                         F.lit(0).alias("Version"), "CollectionObjectID", "CollectingEventID")
+    events = rows.select("CollectingEventID", stamp.alias("TimestampCreated"),
+                         F.lit(actor).cast("bigint").alias("CreatedByAgentID"),
+                         F.md5(F.concat(F.lit("skeleton-event\u0001"), "CatalogNumber")).alias("GUID"))
+    specimens = result.select("CollectionObjectID", "CatalogNumber", "CollectingEventID", "CollectionID", "Version",
+                              stamp.alias("TimestampCreated"), F.lit(actor).cast("bigint").alias("CreatedByAgentID"),
+                              F.md5(F.concat(F.lit("skeleton\u0001"), "CatalogNumber")).alias("GUID"))
+    return Changes(result=result, inserts={"collectingevent": events, "collectionobject": specimens})
+
+
+def run_create_skeletons(spark: SparkSession, base: str) -> DataFrame:
+    return create_skeletons(Catalog(spark, base)).result
+
+
+def keyed_files(cat: Catalog) -> DataFrame:
+    """(profile, catalog_key, path) of every loadable image under the three roots; a file may
+    carry several keys."""
+    from curatorium.operators import freeform as FF
+
+    files = cat["image_files"]
+    bot = extract_barcodes(filter_images(files, "barcode", BOTANY_ROOT).select("path"), BOTANY.catalog_width)
+    fish = extract_series_numbers(filter_images(files, "series", FISH_ROOT).select("path"), ICHTHYOLOGY.catalog_width)
+    iz_paths = filter_images(files, "free_form", IZ_ROOT).select("path")
+    tags = FF.read_tags(files.filter(F.col("path").startswith(IZ_ROOT)))
+    iz = FF.resolve_catalog_ids(iz_paths, tags).select("path", F.explode("ids").alias("_id"))
+    return (bot.select(F.lit("barcode").alias("profile"), F.col("barcode").alias("catalog_key"), "path")
+            .unionByName(fish.filter(~F.col("rejected")).select(F.lit("series").alias("profile"),
+                                                                  F.col("catalog_number").alias("catalog_key"), "path"))
+            .unionByName(iz.select(F.lit("free_form").alias("profile"), F.col("_id").cast("string").alias("catalog_key"),
+                                   "path")))
+
+
+def run_group_files_by_key(spark: SparkSession, base: str) -> DataFrame:
+    keyed = keyed_files(Catalog(spark, base)).distinct()
+    return keyed.groupBy("profile", "catalog_key").agg(
+        F.count(F.lit(1)).alias("n_files"), F.array_join(F.array_sort(F.collect_list("path")), "|").alias("paths"))
+
+
+def human_size(n) -> F.Column:
+    """Base-1024 size with one decimal and the largest unit whose value is at least 1."""
+    n = n.cast("double")
+    return (F.when(n >= 1024 ** 3, F.concat(F.format_string("%.1f", n / 1024 ** 3), F.lit("GB")))
+            .when(n >= 1024 ** 2, F.concat(F.format_string("%.1f", n / 1024 ** 2), F.lit("MB")))
+            .when(n >= 1024, F.concat(F.format_string("%.1f", n / 1024), F.lit("KB")))
+            .otherwise(F.concat(F.format_string("%.1f", n), F.lit("B"))))
+
+
+def report_duplicate_names(cat: Catalog) -> DataFrame:
+    """Botany paths whose (barcode, file name) pair has two or more distinct paths, with sizes.
+
+    Counts are a grouped aggregate joined back, so a hot pair is combined map-side and the join
+    can be split by adaptive skew handling instead of one window partition holding it all.
+    """
+    from curatorium.operators.listing import current_files
+
+    keyed = botany_keyed(cat).withColumn("file_name", P.file_name(F.col("path")))
+    counts = keyed.groupBy("barcode", "file_name").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2)
+    dup = keyed.join(counts.drop("_n"), ["barcode", "file_name"], "left_semi")
+    sizes = current_files(cat["image_files"].join(dup.select("path"), "path", "left_semi"), ("length",))
+    return dup.join(sizes, "path", "left").select("barcode", "file_name", "path", human_size(F.col("length")).alias("size"))
+
+
+def run_report_duplicate_names(spark: SparkSession, base: str) -> DataFrame:
+    return report_duplicate_names(Catalog(spark, base))
+
+
+def drop_imported_flags(cat: Catalog) -> DataFrame:
+    """The four 'already imported' flags of every listed path with a specimen."""
+    from curatorium.operators import freeform as FF
+    from curatorium.operators.assets import imported_flags
+
+    files = cat["image_files"]
+    co = cat["collectionobject"]
+    bot = link_files(botany_keyed(cat), co, BOTANY.collection_id, "barcode").filter(
+        F.col("CollectionObjectID").isNotNull()).select("path", "CollectionObjectID",
+                                                        F.lit(BOTANY.registry_collection).alias("collection"))
+    fish_paths = files.filter(F.col("path").startswith(FISH_ROOT)).select("path").distinct()
+    fish = extract_series_numbers(fish_paths).filter(~F.col("rejected"))
+    fish = link_files(fish, co, ICHTHYOLOGY.collection_id, "catalog_number").filter(
+        F.col("CollectionObjectID").isNotNull()).select("path", "CollectionObjectID",
+                                                        F.lit(ICHTHYOLOGY.registry_collection).alias("collection"))
+    iz_paths = files.filter(F.col("path").startswith(IZ_ROOT)).select("path").distinct()
+    iz_ids = FF.resolve_catalog_ids(iz_paths, FF.read_tags(files.filter(F.col("path").startswith(IZ_ROOT))))
+    iz = FF.link_to_specimens(iz_ids.withColumn("status", F.lit("success")), co, 6).withColumn("collection", F.lit("IZ"))
+    linked = bot.unionByName(fish).unionByName(iz)
+    flags = imported_flags(linked, cat["image_registry"], cat["attachment"])
+    return flags.groupBy("path").agg(*[F.bool_or(c).alias(c) for c in ("by_stem", "by_path", "by_any", "by_link")])
+
+
+def run_drop_imported(spark: SparkSession, base: str) -> DataFrame:
+    return drop_imported_flags(Catalog(spark, base))
+
+
+def specimen_image_status(cat: Catalog) -> DataFrame:
+    """Per specimen: distinct listed images carrying its number, how many are registered under
+    their exact path, and how many attachments link to it."""
+    co = cat["collectionobject"]
+    keyed = keyed_files(cat).distinct()
+    coll = F.when(F.col("profile") == "barcode", 4).when(F.col("profile") == "series", 5).otherwise(6)
+    keyed = keyed.withColumn("_coll", coll)
+    specimens = co.select("CollectionObjectID", F.col("CollectionID").alias("_coll"),
+                          F.col("CatalogNumber").alias("catalog_key"))
+    lowest = specimens.groupBy("_coll", "catalog_key").agg(F.min("CollectionObjectID").alias("_botany_id"))
+    matched = keyed.join(specimens, ["_coll", "catalog_key"])
+    matched = matched.join(lowest, ["_coll", "catalog_key"]).filter(
+        (F.col("_coll") != 4) | (F.col("CollectionObjectID") == F.col("_botany_id")))
+    registered = cat["image_registry"].select(F.col("original_path").alias("path")).filter(
+        F.col("path").isNotNull()).distinct().withColumn("_reg", F.lit(1))
+    per = (matched.select("CollectionObjectID", "path").distinct().join(registered, "path", "left")
+           .groupBy("CollectionObjectID").agg(F.count(F.lit(1)).alias("n_listed"),
+                                              F.count("_reg").alias("n_registered")))
+    att = cat["attachment"].filter(F.col("CollectionObjectID").isNotNull()).groupBy("CollectionObjectID").agg(
+        F.count(F.lit(1)).alias("n_attached"))
+    out = co.select("CollectionObjectID").distinct().join(per, "CollectionObjectID", "left").join(
+        att, "CollectionObjectID", "left")
+    return out.select(F.col("CollectionObjectID").cast("bigint"),
+                      *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_listed", "n_registered", "n_attached")])
+
+
+def run_specimen_image_status(spark: SparkSession, base: str) -> DataFrame:
+    return specimen_image_status(Catalog(spark, base))
+
+
+SCAN_ROOTS = (BOTANY_ROOT, FISH_ROOT, IZ_ROOT)
+
+
+def run_scan_files(spark: SparkSession, base: str) -> DataFrame:
+    from curatorium.operators.listing import scan_files
+
+    return scan_files(Catalog(spark, base)["image_files"], SCAN_ROOTS)
+
+
+def run_describe_paths(spark: SparkSession, base: str) -> DataFrame:
+    from curatorium.operators.workplans import describe_paths
+
+    return describe_paths(Catalog(spark, base)["image_files"])
+
+
+def run_plan_conversions(spark: SparkSession, base: str) -> DataFrame:
+    from curatorium.operators.workplans import plan_conversions
+
+    return plan_conversions(Catalog(spark, base)["image_files"])
+
+
+def run_plan_resizes(spark: SparkSession, base: str) -> DataFrame:
+    from curatorium.operators.workplans import plan_resizes
+
+    return plan_resizes(Catalog(spark, base)["image_files"])
+
+
+def run_select_batch_folders(spark: SparkSession, base: str) -> DataFrame:
+    from curatorium.operators.workplans import select_batch_folders
+
+    return select_batch_folders(Catalog(spark, base)["image_files"])

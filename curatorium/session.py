@@ -60,3 +60,19 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         return found
     spark.sparkContext.setCheckpointDir(fallback)
     return spark.sparkContext.getCheckpointDir()
+
+
+def materialize(df):
+    """Cut a reused intermediate result's lineage with a reliable checkpoint.
+
+    The rows are written once to the session's checkpoint folder (the cluster's shared folder in
+    `spark.checkpoint.dir`), so every later branch reads them instead of recomputing and
+    re-optimizing the whole plan, and a lost executor is recovered from the written files.  A
+    session without a configured folder gets a fresh local one, which suits single-machine runs.
+    """
+    spark = df.sparkSession
+    if checkpoint_dir(spark) is None:
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="curatorium-checkpoint-"))
+    return df.checkpoint(eager=True)

@@ -1,0 +1,4 @@
+"""Reference SQL (DuckDB dialect, tables registered as views under their names) for jobs whose
+result plain SQL can state; tests compare each job with its statement."""
+
+REFERENCE_SQL: dict[str, str] = {}
