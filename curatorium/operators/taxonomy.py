@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from curatorium.functions import text as X
 from curatorium.operators.numbering import assign_ids, number_rows, table_max
+from curatorium.session import materialize
 
 RECORD_KEY = ("source_file", "line_no")
 
@@ -168,18 +169,18 @@ def best_matches(names: DataFrame, taxon: DataFrame) -> DataFrame:
     rest - names with no good candidate - are compared with every length in a second pass, so the
     result is exact.  The checklist is the fixed-size taxon dimension.
     """
-    checklist = checklist_of(taxon)
-    n = names.select("fullname").filter(F.col("fullname").isNotNull()).distinct().select(
-        "fullname", F.lower("fullname").alias("_q"), F.length(F.lower("fullname")).alias("_ql"))
+    checklist = materialize(checklist_of(taxon))
+    n = materialize(names.select("fullname").filter(F.col("fullname").isNotNull()).distinct().select(
+        "fullname", F.lower("fullname").alias("_q"), F.length(F.lower("fullname")).alias("_ql")))
     band = F.ceil(F.col("_ql") / 2).cast("int")
     first = _band_matches(n, checklist, F.col("_ql") - band, F.col("_ql") + band)
-    first = n.join(first, "fullname", "left")
+    first = materialize(n.join(first, "fullname", "left"))
     outside = F.greatest(F.col("_ql") / (F.col("_ql") + band + 1), (F.col("_ql") - band - 1) / F.col("_ql"))
     certain = F.coalesce(F.col("_best._score") > outside, F.lit(False))
     done = first.filter(certain).select("fullname", "_best")
     rest = first.filter(~certain).select("fullname", "_q", "_ql")
-    max_len = checklist.select(F.max("_len")).scalar()
-    second = _band_matches(rest, checklist, F.lit(0), F.coalesce(max_len, F.lit(0)))
+    max_len = checklist.agg(F.max("_len")).first()[0] or 0
+    second = _band_matches(rest, checklist, F.lit(0), F.lit(max_len))
     second = rest.select("fullname").join(second, "fullname", "left")
     both = done.unionByName(second)
     return both.select("fullname", F.col("_best.name_matched").alias("name_matched"),
@@ -204,7 +205,7 @@ def resolve_names(names: DataFrame, taxon: DataFrame) -> DataFrame:
 
 def pick_best_matches(names: DataFrame, taxon: DataFrame) -> DataFrame:
     """Retry names scoring at most 0.99 with subsp./var. swapped; keep the better try (first on ties)."""
-    first = best_matches(names, taxon)
+    first = materialize(best_matches(names, taxon))
     retry = first.filter(F.col("score") <= CONFIDENT_SCORE).select(
         F.col("fullname").alias("_orig"), _swap_rank(F.col("fullname")).alias("fullname")).filter(
         F.col("fullname").isNotNull())

@@ -11,6 +11,7 @@ from curatorium.operators import tree
 from curatorium.operators.changes import Changes
 from curatorium.plans import RUN_TIME
 from curatorium.plans.records import KEY, LOADER, prepared
+from curatorium.session import materialize
 from curatorium.sources.tables import Catalog
 
 # Window of the tree nodes the record loader added, for pruning; all time by default.
@@ -18,7 +19,8 @@ ALL_TIME = (dt.datetime(1900, 1, 1), dt.datetime(2100, 1, 1))
 
 
 def composed(cat: Catalog) -> DataFrame:
-    return TX.compose_taxon_names(prepared(cat))
+    """Normalized lines with their composed names, written once for the steps that reuse them."""
+    return materialize(TX.compose_taxon_names(prepared(cat)))
 
 
 def import_taxonomy(cat: Catalog, actor: int = LOADER, run_time: dt.datetime = RUN_TIME) -> Changes:
@@ -27,9 +29,9 @@ def import_taxonomy(cat: Catalog, actor: int = LOADER, run_time: dt.datetime = R
     recs = prepared(cat)
     violations = TX.validate_taxa(recs)
     valid = recs.join(TX.violating_lines(recs).select(*KEY), KEY, "left_anti")
-    names = TX.compose_taxon_names(valid)
+    names = materialize(TX.compose_taxon_names(valid))
     weak = TX.flag_weak_matches(names)
-    matched = TX.apply_name_matches(names, cat["taxon"])
+    matched = materialize(TX.apply_name_matches(names, cat["taxon"]))
     weak_names = weak.select(F.col("fullname").alias("_w")).distinct()
     strong = matched.join(names.select(*KEY, F.col("fullname").alias("_orig")), KEY).join(
         weak_names, F.col("_orig") == F.col("_w"), "left_anti").drop("_orig")
