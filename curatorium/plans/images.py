@@ -353,3 +353,20 @@ def run_select_batch_folders(spark: SparkSession, base: str) -> DataFrame:
     from curatorium.operators.workplans import select_batch_folders
 
     return select_batch_folders(Catalog(spark, base)["image_files"])
+
+
+# Reference SQL (DuckDB) for the barcode keying and the botany link: first digit run of the file
+# name without leading zeros, padded to nine digits, matched to the lowest botany specimen id.
+BOTANY_BARCODES_SQL = """
+WITH p AS (SELECT DISTINCT path, regexp_extract(regexp_extract(path, '[^/]*$'), '[0-9]+') AS d
+           FROM image_files WHERE starts_with(path, '/data/botany/')),
+     k AS (SELECT path, coalesce(nullif(ltrim(d, '0'), ''), '0') AS s FROM p WHERE d <> '')
+SELECT path, CASE WHEN length(s) >= 9 THEN s ELSE lpad(s, 9, '0') END AS barcode FROM k
+"""
+
+BOTANY_LINKS_SQL = """
+WITH b AS (""" + BOTANY_BARCODES_SQL + """),
+     s AS (SELECT CatalogNumber, min(CollectionObjectID) AS id FROM collectionobject
+           WHERE CollectionID = 4 GROUP BY CatalogNumber)
+SELECT b.path, b.barcode, s.id::BIGINT AS CollectionObjectID FROM b LEFT JOIN s ON s.CatalogNumber = b.barcode
+"""

@@ -138,3 +138,55 @@ def run_search_assets(spark: SparkSession, base: str) -> DataFrame:
 
 def run_repair_filenames(spark: SparkSession, base: str) -> DataFrame:
     return M.repair_filenames(Catalog(spark, base)["image_registry"])
+
+
+# Reference SQL (DuckDB; tables registered as views under their names) for the jobs above whose
+# result plain SQL states.  Tests run each statement and compare it with the Spark job.
+
+ORPHAN_ATTACHMENTS_SQL = """
+SELECT AttachmentID, AttachmentLocation, OrigFilename FROM attachment WHERE CollectionObjectID IS NULL
+"""
+
+STORE_RECONCILIATION_SQL = """
+WITH a AS (SELECT AttachmentLocation AS name, count(*) AS n FROM attachment
+           WHERE AttachmentLocation IS NOT NULL GROUP BY 1),
+     r AS (SELECT internal_filename AS name, count(*) AS n FROM image_registry
+           WHERE internal_filename IS NOT NULL GROUP BY 1)
+SELECT coalesce(a.name, r.name) AS name,
+       CASE WHEN a.n IS NOT NULL AND r.n IS NOT NULL THEN 'both'
+            WHEN a.n IS NOT NULL THEN 'catalog_only' ELSE 'registry_only' END AS side,
+       coalesce(a.n, 0)::BIGINT AS n_attachments, coalesce(r.n, 0)::BIGINT AS n_registry
+FROM a FULL OUTER JOIN r ON a.name = r.name
+"""
+
+SKELETON_SPECIMENS_SQL = """
+SELECT c.CollectionObjectID, c.CatalogNumber, c.CollectingEventID FROM collectionobject c
+WHERE c.Version = 0
+  AND EXISTS (SELECT 1 FROM attachment a WHERE a.CollectionObjectID = c.CollectionObjectID)
+  AND NOT EXISTS (SELECT 1 FROM determination d WHERE d.CollectionObjectID = c.CollectionObjectID)
+"""
+
+CONTENT_FINGERPRINTS_SQL = """
+WITH p AS (SELECT DISTINCT lower(md5) AS md5, path FROM image_files WHERE md5 IS NOT NULL),
+     k AS (SELECT DISTINCT lower(orig_md5) AS md5 FROM image_registry WHERE orig_md5 IS NOT NULL)
+SELECT p.md5, count(*)::BIGINT AS n_files, string_agg(p.path, '|' ORDER BY p.path) AS paths,
+       bool_or(k.md5 IS NOT NULL) AS known
+FROM p LEFT JOIN k ON p.md5 = k.md5 GROUP BY p.md5
+"""
+
+COLLECTOR_YEARS_SQL = """
+WITH pairs AS (
+    SELECT DISTINCT c.AgentID, e.CollectingEventID, year(e.StartDate) AS y
+    FROM collectingevent e, unnest(e.collectors) AS u(c) WHERE c.AgentID IS NOT NULL)
+SELECT a.AgentID, max(p.y)::INT AS max_year, min(p.y)::INT AS min_year, median(p.y)::DOUBLE AS median_year
+FROM (SELECT DISTINCT AgentID FROM agent) a LEFT JOIN pairs p ON p.AgentID = a.AgentID
+GROUP BY a.AgentID
+"""
+
+REGISTRY_NAME_REPAIRS_SQL = """
+SELECT id, original_filename AS old_name,
+       CASE WHEN original_filename LIKE '%-0.jpg' THEN split_part(original_filename, '-', 1) || '.jpg'
+            ELSE 'CASIZ ' || original_filename END AS new_name
+FROM image_registry
+WHERE original_filename LIKE '%-0.jpg' OR regexp_matches(lower(original_filename), '^[0-9]+\\.(jpg|jpeg)$')
+"""
