@@ -370,3 +370,36 @@ WITH b AS (""" + BOTANY_BARCODES_SQL + """),
            WHERE CollectionID = 4 GROUP BY CatalogNumber)
 SELECT b.path, b.barcode, s.id::BIGINT AS CollectionObjectID FROM b LEFT JOIN s ON s.CatalogNumber = b.barcode
 """
+
+BASENAME_DEDUPE_SQL = """
+WITH b AS (""" + BOTANY_BARCODES_SQL + """)
+SELECT barcode, min(path) AS path FROM b GROUP BY barcode, regexp_extract(path, '[^/]*$')
+"""
+
+SPECIMEN_REDACTION_SQL = """
+WITH policy AS (SELECT TaxonID FROM taxon WHERE RedactLocality),
+     flagged AS (SELECT DISTINCT CollectionObjectID FROM determination
+                 WHERE IsCurrent AND (TaxonID IN (SELECT TaxonID FROM policy)
+                                      OR PreferredTaxonID IN (SELECT TaxonID FROM policy)))
+SELECT c.CollectionObjectID,
+       CASE WHEN c.CollectionID = 4
+            THEN coalesce(c.YesNo2, false) OR c.CollectionObjectID IN (SELECT CollectionObjectID FROM flagged)
+            ELSE coalesce(c.YesNo1, false) END AS redacted
+FROM collectionobject c WHERE c.CollectionID IN (4, 6)
+"""
+
+CONVERSION_PLAN_SQL = """
+WITH cur AS (
+    SELECT path, length FROM (
+        SELECT path, length, row_number() OVER (PARTITION BY path ORDER BY scanned_at DESC, length DESC,
+                                                modified DESC, md5 DESC NULLS LAST) AS rn
+        FROM image_files) WHERE rn = 1),
+     e AS (SELECT path, length, regexp_extract(path, '[^/]*$') AS name FROM cur),
+     x AS (SELECT path, length, CASE WHEN strpos(name, '.') > 0 THEN lower(regexp_extract(name, '[^.]*$')) END AS ext
+           FROM e)
+SELECT path,
+       CASE WHEN ext IN ('jpg', 'jpeg') THEN CASE WHEN length < 1000 THEN 'reject' ELSE 'pass' END
+            WHEN ext IN ('tif', 'tiff') THEN 'convert' WHEN ext = 'dng' THEN 'convert_via_tiff' ELSE 'pass' END AS action,
+       CASE WHEN ext IN ('tif', 'tiff', 'dng') THEN regexp_replace(path, '\\.[^./]*$', '.jpg') END AS target
+FROM x
+"""

@@ -190,3 +190,8 @@ SELECT id, original_filename AS old_name,
 FROM image_registry
 WHERE original_filename LIKE '%-0.jpg' OR regexp_matches(lower(original_filename), '^[0-9]+\\.(jpg|jpeg)$')
 """
+
+REGISTRY_SEARCH_SQL = """
+SELECT id, original_filename, original_path, internal_filename, collection, orig_md5, redacted, datetime
+FROM image_registry WHERE contains(lower(original_path), 'undatabased') AND lower(collection) = 'botany'
+"""
