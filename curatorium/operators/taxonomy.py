@@ -43,16 +43,14 @@ def compose_taxon_names(records: DataFrame) -> DataFrame:
     df = df.select("*", gen_spec.alias("gen_spec"), first_intra.alias("first_intra"), full.alias("_full"),
                    F.when(taxname != "", taxname).alias("taxname"))
     toks = X.tokens(X.strip_qualifiers("_full"))
-    has_marker = F.exists(toks, lambda t: t.isin(*HYBRID_MARKERS))
-    no_rank2 = F.col("_Rank2").isNull()
-    genus_species_only = (F.col("_Genus").isNotNull() & F.col("_Species").isNotNull() & F.col("_Epithet1").isNull()
-                          & F.col("_Rank2").isNull() & F.col("_Epithet2").isNull())
-    genus_only = (F.col("_Genus").isNotNull() & F.col("_Species").isNull() & F.col("_Epithet1").isNull()
-                  & F.col("_Rank2").isNull() & F.col("_Epithet2").isNull())
-    cut = (F.when(no_rank2 & has_marker, F.array_join(F.slice(toks, 1, 2), " "))
-           .when(no_rank2 & ~has_marker & genus_species_only, F.array_join(F.slice(toks, 1, 1), " "))
-           .when(genus_only, F.col("_full"))
-           .when(~no_rank2 & has_marker, F.array_join(F.slice(toks, 1, 4), " ")))
+    full, fi, gs, genus = F.col("_full"), F.col("first_intra"), F.col("gen_spec"), F.col("_Genus")
+    # Markers are found as text in the composed name, as the rank rules describe them.
+    has_marker = full.contains("var.") | full.contains("subsp.") | full.contains(" f.") | full.contains("subf.")
+    no_second_rank = full.eqNullSafe(fi)
+    cut = (F.when(no_second_rank & has_marker, F.array_join(F.slice(toks, 1, 2), " "))
+           .when(no_second_rank & ~full.eqNullSafe(genus) & full.eqNullSafe(gs), F.array_join(F.slice(toks, 1, 1), " "))
+           .when(no_second_rank & full.eqNullSafe(genus), full)
+           .when(~no_second_rank & has_marker, F.array_join(F.slice(toks, 1, 4), " ")))
     hybrid = F.coalesce(F.col("Hybrid").cast("boolean"), F.lit(False))
     df = df.withColumn("hybrid_base", F.when(hybrid & cut.isNotNull() & F.col("_full").isNotNull(), F.col("_full")))
     df = df.withColumn("fullname", F.when(F.col("hybrid_base").isNotNull(), cut).otherwise(F.col("_full")))
@@ -230,12 +228,11 @@ def apply_name_matches(composed: DataFrame, taxon: DataFrame) -> DataFrame:
     """
     score = X.to_number("overall_score")
     matched = X.blank_to_null("name_matched")
-    adopt = (F.col("rank1_defaulted") & matched.isNotNull() & (matched != F.coalesce(F.col("fullname"), F.lit("")))
-             & F.coalesce(score >= CONFIDENT_SCORE, F.lit(False)))
     hybrid = F.coalesce(F.col("Hybrid").cast("boolean"), F.lit(False))
-    name = (F.when(hybrid, F.coalesce(F.col("hybrid_base"), F.col("fullname")))
-            .when(adopt, F.replace(matched, F.lit(" subsp. "), F.lit(" var. ")))
-            .otherwise(F.col("fullname")))
+    restored = F.when(hybrid, F.coalesce(F.col("hybrid_base"), F.col("fullname"))).otherwise(F.col("fullname"))
+    adopt = (F.col("rank1_defaulted") & matched.isNotNull() & ~matched.eqNullSafe(restored)
+             & F.coalesce(score >= CONFIDENT_SCORE, F.lit(False)))
+    name = F.when(adopt, F.replace(matched, F.lit(" subsp. "), F.lit(" var. "))).otherwise(restored)
     stripped = X.strip_qualifiers(name)
     out = composed.withColumn("fullname", F.when(stripped != "", stripped))
     return lookup_taxa(out, taxon)
