@@ -40,3 +40,13 @@ def test_new_ordinals_are_contiguous_per_specimen(spark, sf001):
         items.sort()
         start = highest.get(sid, -1) + 1
         assert [o for _, o in items] == list(range(start, start + len(items)))
+
+
+def test_second_field_update_changes_nothing(spark, sf001):
+    from curatorium.plans.updates import update_botany_fields
+
+    cat = Catalog(spark, sf001)
+    first = update_botany_fields(cat)
+    assert first.result.count() > 0
+    again = update_botany_fields(first.applied(cat)).result
+    assert again.count() == 0, again.collect()[:5]
