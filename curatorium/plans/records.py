@@ -57,8 +57,9 @@ def split_records(cat: Catalog, actor: int = LOADER, run_time: dt.datetime = RUN
 
 
 def split_changes(cat: Catalog, named: DataFrame, actor: int, run_time: dt.datetime,
-                  defaults: RecordDefaults = RecordDefaults()) -> dict:
-    """Insert rows for locality (with its detail), event, specimen and determination."""
+                  defaults: RecordDefaults = RecordDefaults(), collectors: DataFrame | None = None) -> dict:
+    """Insert rows for locality (with its detail), event (with its collectors), specimen and
+    determination.  `named` holds standardized dates (start_date/end_date with precisions)."""
     stamp = F.lit(run_time).cast("timestamp_ntz")
     who = F.lit(actor).cast("bigint")
     order = ["source_file", "line_no"]
@@ -90,12 +91,23 @@ def split_changes(cat: Catalog, named: DataFrame, actor: int, run_time: dt.datet
                             F.col("unit").alias("OriginalLatLongUnit"), F.col("unit").alias("SrcLatLongUnit"),
                             detail.alias("detail"), stamp.alias("TimestampCreated"), who.alias("CreatedByAgentID"),
                             guid("locality").alias("GUID"))
-    dates = R.standardize_dates(keyed)
-    event = dates.select("CollectingEventID", "LocalityID", F.try_to_date("start_date").alias("StartDate"),
-                         F.try_to_date("end_date").alias("EndDate"), F.col("verbatim_date").alias("VerbatimDate"),
+    def as_date(text, precision):
+        # Partial dates are stored at their first day; the precision code keeps what was known.
+        padded = F.when(precision == 2, F.concat(text, F.lit("-01"))).when(
+            precision == 3, F.concat(text, F.lit("-01-01"))).otherwise(text)
+        return F.try_to_date(padded, "yyyy-MM-dd")
+
+    if collectors is not None:
+        keyed = keyed.join(collectors, order, "left")
+    else:
+        keyed = keyed.withColumn("collectors", F.lit(None).cast(cat["collectingevent"].schema["collectors"].dataType))
+    event = keyed.select("CollectingEventID", "LocalityID", as_date(F.col("start_date"), F.col("start_precision"))
+                         .alias("StartDate"), as_date(F.col("end_date"), F.col("end_precision")).alias("EndDate"),
+                         F.col("verbatim_date").alias("VerbatimDate"),
                          F.col("collector_number").alias("StationFieldNumber"),
                          F.col("label_data").alias("VerbatimLocality"), F.col("habitat").alias("Remarks"),
-                         stamp.alias("TimestampCreated"), who.alias("CreatedByAgentID"), guid("event").alias("GUID"))
+                         "collectors", stamp.alias("TimestampCreated"), who.alias("CreatedByAgentID"),
+                         guid("event").alias("GUID"))
     specimen = keyed.select("CollectionObjectID", "CatalogNumber", F.col("accession_number").alias("AltCatalogNumber"),
                             F.col("herb_code").alias("Modifier"), "CollectingEventID",
                             F.lit(defaults.collection_id).cast("bigint").alias("CollectionID"),
@@ -139,17 +151,49 @@ def import_label_records(cat: Catalog, actor: int = LOADER, run_time: dt.datetim
     geo = R.lookup_geography(ids, cat["geography"])
     dates = R.standardize_dates(geo).drop("bad")
     loc = R.standardize_localities(dates).drop("bad")
+    policy = taxon_all.select(F.col("TaxonID").alias("_tx"), F.col("RedactLocality").alias("_redact"))
     out = loc.join(n_coll, KEY, "left")
+    out = materialize(out.join(policy, out["TaxonID"] == policy["_tx"], "left").drop("_tx"))
     result = out.select("CatalogNumber", F.col("GeographyID").cast("bigint"), F.col("TaxonID").cast("bigint"),
                         F.coalesce("n_collectors", F.lit(0)).cast("int").alias("n_collectors"), "start_date",
                         "LocalityName")
+
+    # Collectors with final agent ids: matched ones, else the agent created for the name.
+    names = ("first_name", "middle_name", "last_name", "title")
+    made = created.select(*[F.col(c).alias(f"_c_{c}") for c in names], F.col("AgentID").alias("_new_id"))
+    blanked = matched.select(*[c for c in matched.columns if c not in names],
+                             *[X.blank_to_null(c).alias(c) for c in names])
+    cond = None
+    for c in names:
+        term = blanked[c].eqNullSafe(made[f"_c_{c}"])
+        cond = term if cond is None else cond & term
+    final = blanked.join(made, cond & blanked["AgentID"].isNull(), "left").withColumn(
+        "AgentID", F.coalesce("AgentID", "_new_id")).select(*matched.columns)
+    final_order = R.order_collectors(loads, final)
+    collectors = final_order.groupBy(*KEY).agg(F.array_sort(F.collect_list(F.struct(
+        "OrderNumber", "AgentID", "IsPrimary"))).alias("_c")).select(
+        *KEY, F.transform("_c", lambda c: F.struct(c["AgentID"].alias("AgentID"), c["OrderNumber"].alias("OrderNumber"),
+                                                   c["IsPrimary"].alias("IsPrimary"))).alias("collectors"))
+    rows = split_changes(cat, out, actor, run_time, collectors=collectors)
+
+    # The batch's images: files the routed records name, loaded against the new specimens too.
+    from curatorium.operators.changes import conform
+    from curatorium.plans.images import import_botany_images
+
+    manifest = R.restrict_to_manifest(cat["image_files"], routed)
+    specimens = cat["collectionobject"].unionByName(conform(rows["collectionobject"], "collectionobject"))
+    image_cat = cat.with_tables(image_files=cat["image_files"].join(manifest, "path", "left_semi"),
+                                collectionobject=specimens)
+    images = import_botany_images(image_cat, actor=actor, run_time=run_time)
+
     ledger = R.record_batch(recs, actor, run_time, run_time)
     archive = R.archive_batch(recs, cat["collectionobject"])
-    return Changes(result=result,
-                   inserts={"agent": R.agent_rows(created), "taxon": taxon_new},
+    inserts = {"agent": R.agent_rows(created), "taxon": taxon_new, **rows,
+               "image_registry": images.inserts["image_registry"], "attachment": images.inserts["attachment"]}
+    return Changes(result=result, inserts=inserts,
                    rejects=rejects.select(F.concat_ws(":", "source_file", F.col("line_no").cast("string")).alias("path"),
-                                          "reason"),
-                   reports={"batches": ledger, "archive": archive})
+                                          "reason").unionByName(images.rejects),
+                   reports={"batches": ledger, "archive": archive, "attached_images": images.result})
 
 
 def run_import_label_records(spark: SparkSession, base: str) -> DataFrame:

@@ -50,3 +50,14 @@ def test_second_field_update_changes_nothing(spark, sf001):
     assert first.result.count() > 0
     again = update_botany_fields(first.applied(cat)).result
     assert again.count() == 0, again.collect()[:5]
+
+
+def test_second_record_load_adds_nothing(spark, sf001):
+    from curatorium.plans.records import import_label_records
+
+    cat = Catalog(spark, sf001)
+    first = import_label_records(cat)
+    n = first.result.count()
+    assert n > 0 and first.inserts["collectionobject"].count() == n
+    again = import_label_records(first.applied(cat))
+    assert again.result.count() == 0 and again.inserts["collectionobject"].count() == 0
