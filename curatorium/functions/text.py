@@ -28,9 +28,13 @@ def col_(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White-space characters trimmed from both ends of text values.
+WHITESPACE = " \t\n\r\f\u000b"
+
+
 def strip_ws(c) -> Column:
     """Remove white space (tabs and newlines included) at both ends."""
-    return F.regexp_replace(col_(c), r"^\s+|\s+$", "")
+    return F.btrim(col_(c), F.lit(WHITESPACE))
 
 
 def fold_null(c) -> Column:

@@ -122,17 +122,11 @@ def split_changes(cat: Catalog, named: DataFrame, actor: int, run_time: dt.datet
     return {"locality": locality, "collectingevent": event, "collectionobject": specimen, "determination": determination}
 
 
-def import_label_records(cat: Catalog, actor: int = LOADER, run_time: dt.datetime = RUN_TIME,
-                         batch: str = "batch") -> Changes:
-    """Load a transcription batch: resolve places, names and collectors, add missing agents and
-    taxa, and split each loading record into catalog rows.
-
-    Result per loaded record: CatalogNumber (padded), GeographyID, TaxonID (after new taxa are
-    added), n_collectors, start_date and LocalityName.
-    """
+def resolve_batch(cat: Catalog, actor: int = LOADER, run_time: dt.datetime = RUN_TIME):
+    """Everything a record load decides before writing: routed lines, loading lines, new taxa and
+    agents, matched collectors, and per record its resolved places, names and dates."""
     recs = prepared(cat)
     routed = materialize(R.route_records(recs, cat["collectionobject"], cat["image_registry"]))
-    rejects = R.route_rejects(routed)
     loads = materialize(R.dedupe_records(routed).filter(F.col("action").isin("record", "both")))
     composed = TX.compose_taxon_names(loads)
     looked = materialize(TX.lookup_taxa(composed, cat["taxon"]))
@@ -154,9 +148,27 @@ def import_label_records(cat: Catalog, actor: int = LOADER, run_time: dt.datetim
     policy = taxon_all.select(F.col("TaxonID").alias("_tx"), F.col("RedactLocality").alias("_redact"))
     out = loc.join(n_coll, KEY, "left")
     out = materialize(out.join(policy, out["TaxonID"] == policy["_tx"], "left").drop("_tx"))
-    result = out.select("CatalogNumber", F.col("GeographyID").cast("bigint"), F.col("TaxonID").cast("bigint"),
-                        F.coalesce("n_collectors", F.lit(0)).cast("int").alias("n_collectors"), "start_date",
-                        "LocalityName")
+
+    return recs, routed, loads, taxon_new, taxon_all, matched, created, out
+
+
+def batch_result(out: DataFrame) -> DataFrame:
+    return out.select("CatalogNumber", F.col("GeographyID").cast("bigint"), F.col("TaxonID").cast("bigint"),
+                      F.coalesce("n_collectors", F.lit(0)).cast("int").alias("n_collectors"), "start_date",
+                      "LocalityName")
+
+
+def import_label_records(cat: Catalog, actor: int = LOADER, run_time: dt.datetime = RUN_TIME,
+                         batch: str = "batch") -> Changes:
+    """Load a transcription batch: resolve places, names and collectors, add missing agents and
+    taxa, and split each loading record into catalog rows.
+
+    Result per loaded record: CatalogNumber (padded), GeographyID, TaxonID (after new taxa are
+    added), n_collectors, start_date and LocalityName.
+    """
+    recs, routed, loads, taxon_new, taxon_all, matched, created, out = resolve_batch(cat, actor, run_time)
+    rejects = R.route_rejects(routed)
+    result = batch_result(out)
 
     # Collectors with final agent ids: matched ones, else the agent created for the name.
     names = ("first_name", "middle_name", "last_name", "title")
@@ -197,7 +209,8 @@ def import_label_records(cat: Catalog, actor: int = LOADER, run_time: dt.datetim
 
 
 def run_import_label_records(spark: SparkSession, base: str) -> DataFrame:
-    return import_label_records(Catalog(spark, base)).result
+    """The per-record result of a load, without building the rows it would write."""
+    return batch_result(resolve_batch(Catalog(spark, base))[-1])
 
 
 def run_normalize_values(spark: SparkSession, base: str) -> DataFrame:
