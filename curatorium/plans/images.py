@@ -403,3 +403,41 @@ SELECT path,
        CASE WHEN ext IN ('tif', 'tiff', 'dng') THEN regexp_replace(path, '\\.[^./]*$', '.jpg') END AS target
 FROM x
 """
+
+FORMAT_PREFERENCE_SQL = """
+WITH k AS (""" + BASENAME_DEDUPE_SQL + """),
+     n AS (SELECT barcode, path, regexp_extract(path, '[^/]*$') AS name FROM k),
+     s AS (SELECT barcode, path,
+                  CASE WHEN strpos(name, '.') > 0 THEN regexp_extract(name, '^(.*)\\.[^.]*$', 1) ELSE name END AS stem,
+                  CASE WHEN strpos(name, '.') > 0 THEN lower(regexp_extract(name, '[^.]*$')) END AS ext
+           FROM n)
+SELECT barcode, stem,
+       coalesce(max(path) FILTER (WHERE ext IN ('jpg', 'jpeg')), max(path) FILTER (WHERE ext IN ('tif', 'tiff')),
+                min(path)) AS path
+FROM s GROUP BY barcode, stem
+"""
+
+PATH_PARTS_SQL = """
+WITH p AS (SELECT DISTINCT path, regexp_extract(path, '[^/]*$') AS name FROM image_files),
+     x AS (SELECT path, name, CASE WHEN strpos(name, '.') > 0 THEN lower(regexp_extract(name, '[^.]*$')) END AS ext
+           FROM p)
+SELECT path, regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder, name AS file_name,
+       CASE WHEN strpos(name, '.') > 0 THEN regexp_extract(name, '^(.*)\\.[^.]*$', 1) ELSE name END AS stem,
+       ext AS extension, regexp_extract(path, '[^/]*/[^/]*$') AS tail,
+       CASE WHEN ext IN ('tif', 'tiff') THEN 'image/tiff' WHEN ext IN ('jpg', 'jpeg') THEN 'image/jpeg'
+            WHEN ext = 'gif' THEN 'image/gif' WHEN ext = 'png' THEN 'image/png'
+            WHEN ext = 'pdf' THEN 'application/pdf' END AS mime
+FROM x
+"""
+
+SCANNED_FILES_SQL = """
+WITH r AS (SELECT *, CASE WHEN starts_with(path, '/data/botany/') THEN '/data/botany/'
+                          WHEN starts_with(path, '/data/ichthyology/') THEN '/data/ichthyology/'
+                          WHEN starts_with(path, '/data/iz/') THEN '/data/iz/' END AS root
+           FROM image_files),
+     v AS (SELECT * FROM r WHERE root IS NOT NULL
+             AND NOT regexp_matches('/' || regexp_extract(substr(path, length(root) + 1), '^(.*)/[^/]*$', 1), '/\\.')),
+     ranked AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY scanned_at DESC, length DESC, modified DESC,
+                                             md5 DESC NULLS LAST) AS rn FROM v)
+SELECT path, root, length, modified, md5 FROM ranked WHERE rn = 1
+"""

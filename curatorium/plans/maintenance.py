@@ -195,3 +195,15 @@ REGISTRY_SEARCH_SQL = """
 SELECT id, original_filename, original_path, internal_filename, collection, orig_md5, redacted, datetime
 FROM image_registry WHERE contains(lower(original_path), 'undatabased') AND lower(collection) = 'botany'
 """
+
+SHARED_CONTENT_SQL = """
+WITH cur AS (
+    SELECT path, md5 FROM (
+        SELECT path, md5, row_number() OVER (PARTITION BY path ORDER BY scanned_at DESC, length DESC,
+                                             modified DESC, md5 DESC NULLS LAST) AS rn
+        FROM image_files) WHERE rn = 1 AND md5 IS NOT NULL),
+     links AS (SELECT a.OrigFilename, a.CollectionObjectID, lower(c.md5) AS md5
+               FROM attachment a JOIN cur c ON c.path = a.OrigFilename WHERE a.CollectionObjectID IS NOT NULL)
+SELECT md5, count(DISTINCT CollectionObjectID)::BIGINT AS n_specimens, count(DISTINCT OrigFilename)::BIGINT AS n_paths
+FROM links GROUP BY md5 HAVING count(DISTINCT CollectionObjectID) >= 2
+"""
