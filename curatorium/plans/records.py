@@ -329,3 +329,52 @@ def read_latest_batch(records: DataFrame) -> DataFrame:
 def run_read_latest_batch(spark: SparkSession, base: str) -> DataFrame:
     recs = R.distinct_lines(Catalog(spark, base)["label_records"])
     return read_latest_batch(recs).select("source_file", "line_no", "row_id", "CatalogNumber", "image_path")
+
+
+# Reference SQL (DuckDB) for the record-batch steps whose result plain SQL states.  Null tokens
+# are folded after trimming white space; booleans read 'true'/'t'; dates lose leading apostrophes.
+_WS = "(' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))"
+_TOKENS = "('', 'nan', 'NaN', 'None', '<NA>', 'NULL', 'NA')"
+
+
+def _fold(col: str) -> str:
+    return f"CASE WHEN trim({col}, {_WS}) IN {_TOKENS} THEN NULL ELSE {col} END"
+
+
+def _bool(col: str) -> str:
+    return f"CASE WHEN ({_fold(col)}) IS NULL THEN NULL ELSE lower(trim({col}, {_WS})) IN ('true', 't') END"
+
+
+NORMALIZED_LINES_SQL = f"""
+SELECT DISTINCT source_file, line_no, {_fold('CatalogNumber')} AS CatalogNumber,
+       {_fold('accession_number')} AS accession_number,
+       regexp_replace({_fold('start_date')}, '^''+', '') AS start_date,
+       {_bool('Hybrid')} AS Hybrid, {_bool('duplicate')} AS duplicate, {_bool('image_valid')} AS image_valid,
+       {_bool('is_barcode_match')} AS is_barcode_match
+FROM label_records
+"""
+
+FIRST_LINES_SQL = f"""
+WITH n AS (SELECT DISTINCT source_file, line_no, trim({_fold('CatalogNumber')}, {_WS}) AS cn FROM label_records)
+SELECT cn AS CatalogNumber, arg_min(source_file, (source_file, line_no)) AS source_file,
+       arg_min(line_no, (source_file, line_no)) AS line_no
+FROM n WHERE cn IS NOT NULL GROUP BY cn
+"""
+
+ARCHIVED_LINES_SQL = f"""
+WITH l AS (SELECT DISTINCT source_file, line_no, CatalogNumber, trim(CatalogNumber, {_WS}) AS t FROM label_records),
+     k AS (SELECT source_file, line_no, CatalogNumber,
+                  CASE WHEN regexp_matches(t, '^[0-9]+$') AND length(t) < 9 THEN lpad(t, 9, '0') ELSE t END AS num
+           FROM l),
+     s AS (SELECT DISTINCT CatalogNumber AS num FROM collectionobject
+           WHERE CollectionID = 4 AND CatalogNumber IS NOT NULL)
+SELECT k.source_file, k.line_no, k.CatalogNumber, coalesce(s.num IS NOT NULL, false) AS barcode_present
+FROM k LEFT JOIN s ON s.num = k.num
+"""
+
+BATCH_LEDGER_SQL = """
+SELECT source_file, md5('batch:' || source_file) AS batch_MD5, count(*)::INT AS batch_size,
+       TIMESTAMP '2026-01-15 11:59:45' AS StartTimeStamp, TIMESTAMP '2026-01-15 12:05:15' AS EndTimeStamp,
+       2::BIGINT AS CreatedByAgentID
+FROM (SELECT DISTINCT source_file, line_no FROM label_records) GROUP BY source_file
+"""
