@@ -19,15 +19,18 @@ def under_root(files: DataFrame, root: str) -> DataFrame:
 def current_files(files: DataFrame, columns: Sequence[str] = ("length", "modified", "md5", "magic")) -> DataFrame:
     """One row per path, its values from the latest sighting.
 
-    The latest `scanned_at` wins, then the larger length, then the later modification time. A hash
-    aggregate with partial aggregation, so repeated sightings collapse map-side before the shuffle.
+    The latest `scanned_at` wins, then the larger length, then the later modification time; rows
+    equal in all of these are told apart by the requested values themselves (a present value beats
+    a missing one), so the choice never depends on row order.  A hash aggregate with partial
+    aggregation, so repeated sightings collapse map-side before the shuffle.
     """
     columns = [c for c in columns if c != "path"]
     if not columns:
         return files.select("path").distinct()
-    rank = F.struct(F.col("scanned_at"), F.col("length"), F.col("modified"), F.col("md5"))
-    agg = files.groupBy("path").agg(F.max_by(F.struct(*[F.col(c) for c in columns]), rank).alias("_v"))
-    return agg.select("path", *[F.col(f"_v.{c}").alias(c) for c in columns])
+    order = [F.col(c).alias(f"_r{i}") for i, c in enumerate(("scanned_at", "length", "modified", "md5"))]
+    values = [F.col(c).alias(f"_v{i}") for i, c in enumerate(columns)]
+    agg = files.groupBy("path").agg(F.max(F.struct(*order, *values)).alias("_m"))
+    return agg.select("path", *[F.col(f"_m._v{i}").alias(c) for i, c in enumerate(columns)])
 
 
 def distinct_paths(files: DataFrame, root: str | None = None) -> DataFrame:

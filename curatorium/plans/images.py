@@ -441,3 +441,45 @@ WITH r AS (SELECT *, CASE WHEN starts_with(path, '/data/botany/') THEN '/data/bo
                                              md5 DESC NULLS LAST) AS rn FROM v)
 SELECT path, root, length, modified, md5 FROM ranked WHERE rn = 1
 """
+
+BARCODE_IMAGES_SQL = """
+WITH c AS (SELECT path, magic FROM (
+    SELECT *, row_number() OVER (PARTITION BY path ORDER BY scanned_at DESC, length DESC, modified DESC,
+                                 md5 DESC NULLS LAST, magic DESC NULLS LAST) AS rn FROM image_files) WHERE rn = 1),
+     n AS (SELECT path, magic, regexp_extract(path, '[^/]*$') AS name FROM c),
+     x AS (SELECT *, CASE WHEN strpos(name, '.') > 0 THEN lower(regexp_extract(name, '[^.]*$')) END AS ext FROM n)
+SELECT path, name AS file_name FROM x
+WHERE strpos(name, '.') > 0
+  AND (ext IN ('tif', 'tiff') OR coalesce(starts_with(lower(magic), 'ffd8ff') OR starts_with(lower(magic), '49492a00')
+       OR starts_with(lower(magic), '4d4d002a') OR starts_with(lower(magic), '89504e47'), false))
+  AND regexp_matches(lower(name), '^cas[0-9]*[-_]*[a-z0-9]?.(jpg|jpeg|tif)')
+"""
+
+SERIES_NUMBERS_SQL = """
+WITH p AS (SELECT DISTINCT path, lower(regexp_extract(path, '[^/]*$')) AS n FROM image_files
+           WHERE starts_with(path, '/data/ichthyology/')),
+     m AS (SELECT path, regexp_matches(n, '^cas-(ich)?(su)?-([0-9]+)') AS ok,
+                  regexp_extract(n, '^cas-(ich)?(su)?-([0-9]+)', 1) AS ich, regexp_extract(n, '^cas-(ich)?(su)?-([0-9]+)', 2) AS su,
+                  coalesce(nullif(ltrim(regexp_extract(n, '^cas-(ich)?(su)?-([0-9]+)', 3), '0'), ''), '0') AS d FROM p),
+     k AS (SELECT path, CASE WHEN ok AND ich <> '' THEN 'CAS-ICH' WHEN ok AND su <> '' THEN 'CAS-SU ' END AS prefix, d FROM m)
+SELECT path, CASE WHEN prefix IS NOT NULL THEN prefix || CASE WHEN length(d) >= 6 THEN d ELSE lpad(d, 6, '0') END END
+       AS catalog_number, prefix IS NULL AS rejected
+FROM k
+"""
+
+SKELETON_BARCODES_SQL = """
+WITH img AS (""" + BARCODE_IMAGES_SQL + """),
+     k AS (SELECT path, regexp_extract(file_name, '[0-9]+') AS d FROM img),
+     b AS (SELECT DISTINCT CASE WHEN length(coalesce(nullif(ltrim(d, '0'), ''), '0')) >= 9
+                                THEN coalesce(nullif(ltrim(d, '0'), ''), '0')
+                                ELSE lpad(coalesce(nullif(ltrim(d, '0'), ''), '0'), 9, '0') END AS CatalogNumber
+           FROM k WHERE d <> '' AND starts_with(path, '/data/botany/')),
+     u AS (SELECT CatalogNumber FROM b WHERE CatalogNumber NOT IN (
+               SELECT CatalogNumber FROM collectionobject WHERE CollectionID = 4 AND CatalogNumber IS NOT NULL))
+SELECT CatalogNumber, 4::BIGINT AS CollectionID, 0 AS Version,
+       ((SELECT max(CollectionObjectID) FROM collectionobject) + row_number() OVER (ORDER BY CatalogNumber))::BIGINT
+           AS CollectionObjectID,
+       ((SELECT max(CollectingEventID) FROM collectingevent) + row_number() OVER (ORDER BY CatalogNumber))::BIGINT
+           AS CollectingEventID
+FROM u
+"""

@@ -207,3 +207,19 @@ WITH cur AS (
 SELECT md5, count(DISTINCT CollectionObjectID)::BIGINT AS n_specimens, count(DISTINCT OrigFilename)::BIGINT AS n_paths
 FROM links GROUP BY md5 HAVING count(DISTINCT CollectionObjectID) >= 2
 """
+
+
+def _fit(c: str, w: int) -> str:
+    return f"substr(CASE WHEN {c} <> 'NULL' THEN {c} END, 1, {w})"
+
+
+def _cut(c: str, w: int) -> str:
+    return f"CASE WHEN length(CASE WHEN {c} <> 'NULL' THEN {c} END) > {w} THEN '{c}' END"
+
+
+FITTED_ATTACHMENTS_SQL = f"""
+SELECT AttachmentID, {_fit('Title', 255)} AS Title, {_fit('CopyrightHolder', 64)} AS CopyrightHolder,
+       {_fit('Credit', 64)} AS Credit,
+       nullif(concat_ws(',', {', '.join(_cut(c, w) for c, w in ATTACHMENT_WIDTHS)}), '') AS truncated
+FROM attachment
+"""

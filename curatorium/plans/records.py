@@ -378,3 +378,51 @@ SELECT source_file, md5('batch:' || source_file) AS batch_MD5, count(*)::INT AS
        2::BIGINT AS CreatedByAgentID
 FROM (SELECT DISTINCT source_file, line_no FROM label_records) GROUP BY source_file
 """
+
+_PAD9 = "CASE WHEN regexp_matches({x}, '^[0-9]+$') AND length({x}) < 9 THEN lpad({x}, 9, '0') ELSE {x} END"
+
+ROUTED_LINES_SQL = f"""
+WITH n AS (SELECT DISTINCT source_file, line_no, trim({_fold('CatalogNumber')}, {_WS}) AS t,
+                  {_fold('image_path')} AS image_path,
+                  {_bool('image_valid')} AS image_valid, {_bool('is_barcode_match')} AS is_barcode_match
+           FROM label_records),
+     s AS (SELECT DISTINCT CatalogNumber FROM collectionobject WHERE CollectionID = 4 AND CatalogNumber IS NOT NULL),
+     r AS (SELECT DISTINCT lower(original_filename) AS f FROM image_registry
+           WHERE lower(collection) = 'botany' AND original_filename IS NOT NULL),
+     f AS (SELECT n.*, coalesce(s.CatalogNumber IS NOT NULL, false) AS barcode_present,
+                  coalesce(r.f IS NOT NULL, false) AS image_present_db
+           FROM n LEFT JOIN s ON s.CatalogNumber = {_PAD9.format(x='n.t')}
+                  LEFT JOIN r ON r.f = lower(regexp_extract(n.image_path, '[^/]*$')))
+SELECT source_file, line_no,
+       CASE WHEN coalesce(image_valid = false OR is_barcode_match = false, false) THEN 'error'
+            WHEN barcode_present AND image_present_db THEN 'skip' WHEN barcode_present THEN 'image'
+            WHEN image_present_db THEN 'record' ELSE 'both' END AS action,
+       barcode_present, image_present_db
+FROM f
+"""
+
+MANIFEST_FILES_SQL = f"""
+WITH routed AS ({ROUTED_LINES_SQL}),
+     named AS (SELECT DISTINCT lower({_fold('l.image_path')}) AS p FROM label_records l
+               JOIN routed r ON r.source_file = l.source_file AND r.line_no = l.line_no
+               WHERE r.action IN ('image', 'both'))
+SELECT DISTINCT path FROM image_files WHERE lower(path) IN (SELECT p FROM named WHERE p IS NOT NULL)
+"""
+
+GEOGRAPHY_MATCH_SQL = f"""
+WITH n AS (SELECT DISTINCT source_file, line_no,
+                  regexp_replace(concat_ws(', ', coalesce({_fold('County')}, ''), coalesce({_fold('State')}, ''),
+                                           coalesce({_fold('Country')}, '')), '^[, ]+|[, ]+$', '', 'g') AS full_name
+           FROM label_records),
+     g AS (SELECT lower(FullName) AS k, min(GeographyID) AS id FROM geography WHERE FullName IS NOT NULL GROUP BY 1)
+SELECT n.source_file, n.line_no, n.full_name, g.id::BIGINT AS GeographyID
+FROM n LEFT JOIN g ON g.k = lower(n.full_name) AND n.full_name <> ''
+"""
+
+NEWEST_BATCH_SQL = """
+WITH f AS (SELECT DISTINCT source_file,
+                  ltrim(regexp_replace(source_file, '[^0-9]', '', 'g'), '0') AS d FROM label_records),
+     top AS (SELECT source_file FROM f ORDER BY length(d) DESC, d DESC, source_file DESC LIMIT 1)
+SELECT DISTINCT source_file, line_no, line_no AS row_id, CatalogNumber, image_path
+FROM label_records WHERE source_file = (SELECT source_file FROM top)
+"""
