@@ -203,7 +203,7 @@ def sync_redaction(image_registry: DataFrame, attachment: DataFrame, collectiono
     per_name = (links.join(redaction, "CollectionObjectID", "left")
                 .groupBy("internal_filename")
                 .agg(F.bool_or(F.coalesce(F.col("redacted"), F.lit(False)) |
-                               (F.col("IsPublic") == F.lit(False))).alias("_target")))
+                               F.coalesce(F.col("IsPublic") == F.lit(False), F.lit(False))).alias("_target")))
     joined = reg.join(per_name, "internal_filename", "left")
     unlinked = joined.filter(F.col("_target").isNull()).select("id", "internal_filename")
     old = F.coalesce(F.col("redacted"), F.lit(False))

@@ -223,3 +223,42 @@ SELECT AttachmentID, {_fit('Title', 255)} AS Title, {_fit('CopyrightHolder', 64)
        nullif(concat_ws(',', {', '.join(_cut(c, w) for c, w in ATTACHMENT_WIDTHS)}), '') AS truncated
 FROM attachment
 """
+
+RELATED_ATTACHMENTS_SQL = """
+WITH names AS (SELECT DISTINCT AttachmentLocation AS n FROM attachment WHERE AttachmentLocation IS NOT NULL),
+     reg AS (SELECT id, original_filename FROM image_registry
+             WHERE internal_filename IS NOT NULL AND internal_filename NOT IN (SELECT n FROM names)),
+     rd AS (SELECT DISTINCT id, unnest(regexp_extract_all(original_filename, '[0-9]+')) AS d FROM reg),
+     ad AS (SELECT DISTINCT AttachmentID, unnest(regexp_extract_all(regexp_extract(OrigFilename, '[^/]*$'), '[0-9]+'))
+                AS d FROM attachment)
+SELECT rd.id, ad.AttachmentID, min(rd.d) AS digits FROM rd JOIN ad ON rd.d = ad.d GROUP BY rd.id, ad.AttachmentID
+"""
+
+REDACTION_CHANGES_SQL = """
+WITH policy AS (SELECT TaxonID FROM taxon WHERE RedactLocality),
+     flagged AS (SELECT DISTINCT CollectionObjectID FROM determination
+                 WHERE IsCurrent AND (TaxonID IN (SELECT TaxonID FROM policy)
+                                      OR PreferredTaxonID IN (SELECT TaxonID FROM policy))),
+     red AS (SELECT CollectionObjectID,
+                    coalesce(YesNo2, false) OR CollectionObjectID IN (SELECT CollectionObjectID FROM flagged) AS r
+             FROM collectionobject WHERE CollectionID = 4),
+     per AS (SELECT a.AttachmentLocation AS internal_filename,
+                    bool_or(coalesce(red.r, false) OR coalesce(a.IsPublic = false, false)) AS target
+             FROM attachment a LEFT JOIN red ON red.CollectionObjectID = a.CollectionObjectID
+             WHERE a.CollectionObjectID IS NOT NULL GROUP BY 1)
+SELECT g.id, g.internal_filename, coalesce(g.redacted, false) AS old_redacted, per.target AS new_redacted
+FROM image_registry g JOIN per ON per.internal_filename = g.internal_filename
+WHERE lower(g.collection) = 'botany' AND coalesce(g.redacted, false) <> per.target
+"""
+
+COLLECTION_PURGE_SQL = """
+WITH sk AS (""" + SKELETON_SPECIMENS_SQL + """),
+     att AS (SELECT AttachmentID, AttachmentLocation FROM attachment
+             WHERE CollectionObjectID IN (SELECT CollectionObjectID FROM collectionobject WHERE CollectionID = 4))
+SELECT 'collectionobject' AS table_name, CollectionObjectID::BIGINT AS row_id FROM sk
+UNION ALL SELECT DISTINCT 'collectingevent', CollectingEventID::BIGINT FROM sk WHERE CollectingEventID IS NOT NULL
+UNION ALL SELECT DISTINCT 'attachment', AttachmentID::BIGINT FROM att
+UNION ALL SELECT 'image_registry', id::BIGINT FROM image_registry
+          WHERE lower(collection) = 'botany'
+            AND internal_filename IN (SELECT AttachmentLocation FROM att WHERE AttachmentLocation IS NOT NULL)
+"""

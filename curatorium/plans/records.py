@@ -426,3 +426,68 @@ WITH f AS (SELECT DISTINCT source_file,
 SELECT DISTINCT source_file, line_no, line_no AS row_id, CatalogNumber, image_path
 FROM label_records WHERE source_file = (SELECT source_file FROM top)
 """
+
+_FOLDED_TAXA = ", ".join(f"trim({_fold(c)}, {_WS}) AS {c}" for c in ("Family", "Epithet1", "Epithet2", "Rank1", "Rank2"))
+TAXON_RULES_SQL = f"""
+WITH n AS (SELECT DISTINCT source_file, line_no, {_FOLDED_TAXA},
+                  nullif(trim({_fold('folder_barcode')}, {_WS}), '') AS folder FROM label_records),
+     v AS (SELECT 'no_family' AS rule, * FROM n WHERE coalesce(Family, '') = ''
+           UNION ALL
+           SELECT 'missing_rank', * FROM n WHERE coalesce(Epithet1, '') <> '' AND coalesce(Epithet2, '') <> ''
+                                             AND coalesce(Rank1, '') = '' AND coalesce(Rank2, '') = '')
+SELECT rule, count(*)::BIGINT AS n_rows,
+       coalesce(array_to_string(list_sort(list_distinct(list(folder) FILTER (WHERE folder IS NOT NULL))), ','), '')
+           AS folders,
+       array_to_string(list_sort(list_distinct(list(source_file))), ',') AS batches
+FROM v GROUP BY rule
+"""
+
+
+def _ident(c: str) -> str:
+    t = f"regexp_replace(trim({_fold(c)}, {_WS}), '_[0-9]+$', '')"
+    zf = f"coalesce(regexp_matches({t}, '^[0-9]+\\.0*$'), false)"
+    digits = f"CASE WHEN {zf} THEN regexp_extract({t}, '^([0-9]+)', 1) ELSE regexp_replace({t}, '[^0-9]', '', 'g') END"
+    value = f"CASE WHEN coalesce({digits}, '') = '' THEN '0' ELSE coalesce(nullif(ltrim({digits}, '0'), ''), '0') END"
+    padded = f"CASE WHEN length({value}) >= 9 THEN {value} ELSE lpad({value}, 9, '0') END"
+    bad = f"coalesce(NOT {zf} AND regexp_matches({t}, '[^0-9]'), false)"
+    return padded, bad
+
+
+_IDS = {c: _ident(c) for c in ("CatalogNumber", "folder_barcode", "parent_CatalogNumber")}
+IDENTIFIERS_SQL = f"""
+SELECT DISTINCT source_file, line_no, {_IDS['CatalogNumber'][0]} AS CatalogNumber,
+       {_IDS['folder_barcode'][0]} AS folder_barcode, {_IDS['parent_CatalogNumber'][0]} AS parent_CatalogNumber,
+       ({_IDS['CatalogNumber'][1]} OR {_IDS['folder_barcode'][1]} OR {_IDS['parent_CatalogNumber'][1]}) AS bad
+FROM label_records
+"""
+
+_TITLES = "('Dr.', 'Mr.', 'Mrs.', 'Ms.', 'Prof.', 'jr.', 'Jr.', 'Sr.', 'sr.', 'II', 'III', 'IV')"
+
+
+def _tokens(x: str) -> str:
+    return f"list_filter(string_split_regex(coalesce(trim({x}, {_WS}), ''), '\\s+'), lambda t: t <> '')"
+
+
+def _slot(n: int) -> str:
+    f, m, la = (_fold(f"collector_first_name{n}"), _fold(f"collector_middle_name{n}"),
+                _fold(f"collector_last_name{n}"))
+    return f"""SELECT DISTINCT source_file, line_no, {n} AS slot, {f} AS f, {m} AS m, {la} AS l,
+                  {_fold(f'agent_id{n}')} AS a FROM label_records WHERE ({f}) IS NOT NULL OR ({la}) IS NOT NULL"""
+
+
+COLLECTOR_SLOTS_SQL = f"""
+WITH s AS ({' UNION ALL '.join(_slot(n) for n in range(1, 6))}),
+     t AS (SELECT *, {_tokens('f')} AS ft, {_tokens('l')} AS lt FROM s),
+     k AS (SELECT *, coalesce(ft[1] IN {_TITLES}, false) AS ftit,
+                  coalesce(len(lt) > 0 AND lt[-1] IN {_TITLES}, false) AS ltit FROM t)
+SELECT source_file, line_no, slot,
+       CASE WHEN ftit THEN CASE WHEN len(ft) > 1 THEN array_to_string(ft[2:], ' ') END ELSE trim(f, {_WS}) END
+           AS first_name,
+       trim(m, {_WS}) AS middle_name,
+       CASE WHEN NOT ftit AND ltit THEN CASE WHEN len(lt) > 1 THEN array_to_string(lt[:-2], ' ') END
+            ELSE trim(l, {_WS}) END AS last_name,
+       CASE WHEN ftit THEN ft[1] WHEN ltit THEN lt[-1] END AS title,
+       CASE WHEN regexp_matches(trim(a, {_WS}), '^[+-]?[0-9]+(\\.0*)?$')
+            THEN TRY_CAST(regexp_replace(trim(a, {_WS}), '\\.0*$', '') AS BIGINT) END AS agent_id
+FROM k
+"""

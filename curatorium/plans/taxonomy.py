@@ -125,3 +125,20 @@ def prune_tree(taxon: DataFrame, agent_id: int = LOADER, start: dt.datetime = AL
 
 def run_prune_tree(spark: SparkSession, base: str) -> DataFrame:
     return prune_tree(Catalog(spark, base)["taxon"])
+
+
+# Reference SQL (DuckDB) for the lineage walk: follow ParentID up to 101 steps from every taxon.
+TAXON_LINEAGE_SQL = """
+WITH RECURSIVE walk(TaxonID, node, parent, step) AS (
+    SELECT TaxonID, TaxonID, ParentID, 0 FROM taxon
+    UNION ALL
+    SELECT w.TaxonID, t.TaxonID, t.ParentID, w.step + 1 FROM walk w JOIN taxon t ON t.TaxonID = w.parent
+    WHERE w.step <= 100)
+SELECT w.TaxonID,
+       CASE WHEN max(w.step) <= 100 THEN max(w.step) END::INT AS depth,
+       CASE WHEN max(w.step) <= 100 THEN arg_max(w.node, w.step) END::BIGINT AS root_id,
+       CASE WHEN max(w.step) <= 100 THEN string_agg(coalesce(t.FullName, ''), ' > ' ORDER BY w.step DESC) END AS path,
+       (max(w.step) > 100 OR arg_max_null(w.parent, w.step) IS NOT NULL) AS broken
+FROM walk w LEFT JOIN taxon t ON t.TaxonID = w.node
+GROUP BY w.TaxonID
+"""
