@@ -164,8 +164,8 @@ def best_matches(names: DataFrame, taxon: DataFrame) -> DataFrame:
     score = 1 - levenshtein / longer length on lower-cased text; ties go to the smaller name.  A
     first pass compares names only with entries of nearby length (within half the name's length);
     a name whose best score there beats every score a farther length could reach is final.  The
-    rest - names with no good candidate - are compared with every length in a second pass, so the
-    result is exact.  The checklist is the fixed-size taxon dimension.
+    rest - names with no good candidate - are compared in a second pass with every length that
+    could still tie or beat their first-pass best, so the result is exact.  The checklist is the fixed-size taxon dimension.
     """
     checklist = materialize(checklist_of(taxon))
     n = materialize(names.select("fullname").filter(F.col("fullname").isNotNull()).distinct().select(
@@ -176,9 +176,15 @@ def best_matches(names: DataFrame, taxon: DataFrame) -> DataFrame:
     outside = F.greatest(F.col("_ql") / (F.col("_ql") + band + 1), (F.col("_ql") - band - 1) / F.col("_ql"))
     certain = F.coalesce(F.col("_best._score") > outside, F.lit(False))
     done = first.filter(certain).select("fullname", "_best")
-    rest = first.filter(~certain).select("fullname", "_q", "_ql")
+    rest = first.filter(~certain).select("fullname", "_q", "_ql", F.coalesce(F.col("_best._score"), F.lit(0.0))
+                                         .alias("_s1"))
     max_len = checklist.agg(F.max("_len")).first()[0] or 0
-    second = _band_matches(rest, checklist, F.lit(0), F.lit(max_len))
+    # A candidate scoring at least s1 has a length within [ql * s1, ql / s1]; nothing outside can
+    # tie or beat the first pass, so the second pass scans only that range (all lengths if s1 = 0).
+    lo = F.floor(F.col("_ql") * F.col("_s1")).cast("int")
+    hi = F.when(F.col("_s1") > 0, F.least(F.ceil(F.col("_ql") / F.col("_s1")), F.lit(max_len))).otherwise(
+        F.lit(max_len)).cast("int")
+    second = _band_matches(rest, checklist, lo, hi)
     second = rest.select("fullname").join(second, "fullname", "left")
     both = done.unionByName(second)
     return both.select("fullname", F.col("_best.name_matched").alias("name_matched"),

@@ -107,3 +107,21 @@ def test_fuzzy_agents_equal_get_close_matches(spark):
             if f and la:
                 want = people.get((f[0], la[0]))
         assert got[name] == want, name
+
+
+def test_resolved_names_equal_a_full_scan_of_the_tree(spark, sf001):
+    cat = Catalog(spark, sf001)
+    got = {r.fullname: r for r in taxonomy.run_resolve_names(spark, sf001).collect()}
+    checklist = {}
+    for r in cat["taxon"].select("TaxonID", "FullName", "Author").collect():
+        if r.FullName is not None and (r.FullName not in checklist or r.TaxonID < checklist[r.FullName][0]):
+            checklist[r.FullName] = (r.TaxonID, r.Author)
+    assert got
+    for name, row in got.items():
+        best = None
+        for cand in checklist:
+            score = 1 - _lev(name.lower(), cand.lower()) / max(len(name), len(cand))
+            if best is None or score > best[0] or (score == best[0] and cand < best[1]):
+                best = (score, cand)
+        assert row.name_matched == best[1] and abs(row.score - round(best[0], 4)) < 1e-9
+        assert row.author == checklist[best[1]][1]
