@@ -49,7 +49,7 @@ def split_records(cat: Catalog, actor: int = LOADER, run_time: dt.datetime = RUN
         "CatalogNumber", F.col("accession_number").alias("AltCatalogNumber"), F.col("herb_code").alias("Modifier"),
         F.col("specimen_desc").alias("Text1"), F.col("collector_number").alias("StationFieldNumber"),
         F.col("label_data").alias("VerbatimLocality"), F.col("habitat").alias("event_remarks"), "LocalityName",
-        "Latitude1", "Longitude1", F.col("GeographyID").cast("bigint"),
+        F.col("GeographyID").cast("bigint"),
         F.col("northing").isNotNull().alias("has_detail"), F.col("TaxonID").cast("bigint"),
         F.col("TaxonID").isNotNull().alias("has_determination"),
         F.coalesce(F.col("_redact"), F.lit(False)).alias("YesNo2"))
