@@ -42,3 +42,28 @@ def test_changes_write_new_table_versions(spark, sf001, tmp_path):
     assert again.count() == cat["attachment"].count() - gone.count()
     assert again.filter(F.col("CollectionObjectID").isNull()).count() == 0
     assert os.path.isdir(written["attachment"])
+
+
+def test_audit_log_is_one_tab_separated_file(spark, sf001, tmp_path):
+    from curatorium.plans.freeform import write_audit_log
+
+    out = str(tmp_path / "audit")
+    rows = write_audit_log(Catalog(spark, sf001), out)
+    parts = [p for p in os.listdir(out) if p.startswith("part-")]
+    assert len(parts) == 1
+    lines = open(os.path.join(out, parts[0]), encoding="utf-8").read().splitlines()
+    assert lines[0].split("\t") == ["ids", "file_name", "id_source", "copyright_source", "copyright", "rejection", "path"]
+    assert len(lines) - 1 == rows.count()
+
+
+def test_archive_is_partitioned_by_batch(spark, sf001, tmp_path):
+    from curatorium.operators import records as R
+
+    cat = Catalog(spark, sf001)
+    archived = R.archive_batch(R.distinct_lines(cat["label_records"]), cat["collectionobject"])
+    out = str(tmp_path / "archive")
+    R.write_archive(archived, out)
+    assert all(d.startswith("source_file=") for d in os.listdir(out) if not d.startswith(("_", ".")))
+    back = spark.read.parquet(out)
+    assert back.count() == archived.count()
+    assert back.filter("barcode_present").count() == archived.filter("barcode_present").count()
