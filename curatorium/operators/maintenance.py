@@ -326,3 +326,14 @@ def shared_content_links(image_files: DataFrame, attachment: DataFrame) -> DataF
                                        F.count_distinct("OrigFilename").alias("n_paths"))
             .filter(F.col("n_specimens") >= 2)
             .select("md5", F.col("n_specimens").cast("bigint"), F.col("n_paths").cast("bigint")))
+
+
+def undone_ledger_rows(batches: DataFrame, removed: DataFrame, agent_id: int, start: dt.datetime,
+                       end: dt.datetime) -> DataFrame:
+    """Ledger rows of the undone batch: the agent's rows whose widened window covers [start, end],
+    kept only when the undo removed catalog rows (registry-only removals leave the ledger alone)."""
+    catalog = removed.filter(F.col("table_name") != "image_registry").limit(1).select(F.lit(True).alias("_any"))
+    lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+    rows = batches.filter((F.col("CreatedByAgentID") == agent_id) & (F.col("StartTimeStamp") <= lo)
+                          & (F.col("EndTimeStamp") >= hi))
+    return rows.join(F.broadcast(catalog), F.lit(True), "left_semi")

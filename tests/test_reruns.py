@@ -61,3 +61,19 @@ def test_second_record_load_adds_nothing(spark, sf001):
     assert n > 0 and first.inserts["collectionobject"].count() == n
     again = import_label_records(first.applied(cat))
     assert again.result.count() == 0 and again.inserts["collectionobject"].count() == 0
+
+
+def test_undo_keeps_the_ledger_unless_catalog_rows_went(spark):
+    import datetime as dt
+
+    from curatorium.operators.maintenance import undone_ledger_rows
+
+    # An invented ledger with one batch of agent 2.
+    ledger = spark.createDataFrame(
+        [("f.csv", 2, dt.datetime(2025, 1, 1, 11, 59, 45), dt.datetime(2025, 1, 1, 12, 10, 15))],
+        "source_file string, CreatedByAgentID long, StartTimeStamp timestamp_ntz, EndTimeStamp timestamp_ntz")
+    start, end = dt.datetime(2025, 1, 1, 12, 0), dt.datetime(2025, 1, 1, 12, 10)
+    some = spark.createDataFrame([("collectionobject", 5)], "table_name string, row_id long")
+    only_registry = spark.createDataFrame([("image_registry", 5)], "table_name string, row_id long")
+    assert undone_ledger_rows(ledger, some, 2, start, end).count() == 1
+    assert undone_ledger_rows(ledger, only_registry, 2, start, end).count() == 0
