@@ -12,6 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from curatorium.session import materialize
+
 
 def number_rows(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], name: str = "seq",
                 partitions: int | None = None) -> DataFrame:
@@ -22,7 +24,11 @@ def number_rows(df: DataFrame, group: Sequence[str], order: Sequence[str | Colum
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
-    tagged = ranged.withColumn("_pos", F.monotonically_increasing_id()).withColumn("_pid", F.spark_partition_id())
+    # The tagged rows are read twice (per-partition counts, then the rows).  They are written
+    # once, so both reads see the same partition of every row even if recomputing the input
+    # would deliver its rows in another order and sample other range bounds.
+    tagged = materialize(
+        ranged.withColumn("_pos", F.monotonically_increasing_id()).withColumn("_pid", F.spark_partition_id()))
     stats = tagged.groupBy(*group, "_pid").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     w = (Window.partitionBy(*group) if group else Window.partitionBy()).orderBy("_pid")
     stats = stats.withColumn(
