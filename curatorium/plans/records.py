@@ -491,3 +491,38 @@ SELECT source_file, line_no, slot,
             THEN TRY_CAST(regexp_replace(trim(a, {_WS}), '\\.0*$', '') AS BIGINT) END AS agent_id
 FROM k
 """
+
+
+def _blank(x: str) -> str:
+    return f"nullif(trim({x}, {_WS}), '')"
+
+
+MATCHED_COLLECTORS_SQL = f"""
+WITH p AS ({COLLECTOR_SLOTS_SQL}),
+     a AS (SELECT {_blank('FirstName')} AS f, {_blank('LastName')} AS l, {_blank('MiddleInitial')} AS m,
+                  {_blank('Title')} AS t, min(AgentID) AS id FROM agent GROUP BY 1, 2, 3, 4),
+     ids AS (SELECT DISTINCT AgentID FROM agent)
+SELECT p.source_file, p.line_no, p.slot, p.last_name, coalesce(g.AgentID, a.id)::BIGINT AS AgentID
+FROM p LEFT JOIN a ON a.f IS NOT DISTINCT FROM {_blank('p.first_name')} AND a.l IS NOT DISTINCT FROM {_blank('p.last_name')}
+                  AND a.m IS NOT DISTINCT FROM {_blank('p.middle_name')} AND a.t IS NOT DISTINCT FROM {_blank('p.title')}
+       LEFT JOIN ids g ON g.AgentID = p.agent_id
+"""
+
+AGENT_MATCHES_SQL = f"SELECT source_file, line_no, slot, AgentID FROM ({MATCHED_COLLECTORS_SQL})"
+
+ORDERED_COLLECTORS_SQL = f"""
+WITH m AS ({MATCHED_COLLECTORS_SQL}),
+     k AS (SELECT * FROM m WHERE NOT coalesce(lower(trim(last_name, {_WS})) = 'collector unknown', false)),
+     d AS (SELECT *, CASE WHEN AgentID IS NOT NULL
+                          THEN row_number() OVER (PARTITION BY source_file, line_no, AgentID ORDER BY slot) END AS r
+           FROM k),
+     o AS (SELECT source_file, line_no, slot, AgentID,
+                  row_number() OVER (PARTITION BY source_file, line_no ORDER BY slot) - 1 AS OrderNumber
+           FROM d WHERE r IS NULL OR r = 1),
+     lines AS (SELECT DISTINCT source_file, line_no FROM label_records)
+SELECT source_file, line_no, OrderNumber::INT AS OrderNumber, slot::INT AS slot, AgentID::BIGINT AS AgentID,
+       OrderNumber = 0 AS IsPrimary FROM o
+UNION ALL
+SELECT l.source_file, l.line_no, 0, NULL::INT, 9::BIGINT, true FROM lines l
+WHERE NOT EXISTS (SELECT 1 FROM o WHERE o.source_file = l.source_file AND o.line_no = l.line_no)
+"""
