@@ -502,7 +502,8 @@ WITH p AS ({COLLECTOR_SLOTS_SQL}),
      a AS (SELECT {_blank('FirstName')} AS f, {_blank('LastName')} AS l, {_blank('MiddleInitial')} AS m,
                   {_blank('Title')} AS t, min(AgentID) AS id FROM agent GROUP BY 1, 2, 3, 4),
      ids AS (SELECT DISTINCT AgentID FROM agent)
-SELECT p.source_file, p.line_no, p.slot, p.last_name, coalesce(g.AgentID, a.id)::BIGINT AS AgentID
+SELECT p.source_file, p.line_no, p.slot, p.first_name, p.middle_name, p.last_name, p.title,
+       coalesce(g.AgentID, a.id)::BIGINT AS AgentID
 FROM p LEFT JOIN a ON a.f IS NOT DISTINCT FROM {_blank('p.first_name')} AND a.l IS NOT DISTINCT FROM {_blank('p.last_name')}
                   AND a.m IS NOT DISTINCT FROM {_blank('p.middle_name')} AND a.t IS NOT DISTINCT FROM {_blank('p.title')}
        LEFT JOIN ids g ON g.AgentID = p.agent_id
@@ -526,3 +527,59 @@ UNION ALL
 SELECT l.source_file, l.line_no, 0, NULL::INT, 9::BIGINT, true FROM lines l
 WHERE NOT EXISTS (SELECT 1 FROM o WHERE o.source_file = l.source_file AND o.line_no = l.line_no)
 """
+
+NEW_AGENTS_SQL = f"""
+WITH m AS ({MATCHED_COLLECTORS_SQL}),
+     need AS (SELECT DISTINCT source_file, line_no, {_blank('first_name')} AS f, {_blank('middle_name')} AS mi,
+                     {_blank('last_name')} AS l, {_blank('title')} AS t
+              FROM m WHERE AgentID IS NULL AND NOT coalesce(lower(trim(last_name, {_WS})) = 'collector unknown', false)),
+     g AS (SELECT f, mi, l, t, count(DISTINCT (source_file, line_no)) AS n FROM need GROUP BY f, mi, l, t)
+SELECT f AS first_name, mi AS middle_name, l AS last_name, t AS title, n::BIGINT AS n_records,
+       ((SELECT max(AgentID) FROM agent) + row_number() OVER (
+           ORDER BY coalesce(l, ''), coalesce(f, ''), coalesce(mi, ''), coalesce(t, ''),
+                    l IS NULL, f IS NULL, mi IS NULL, t IS NULL))::BIGINT AS AgentID,
+       1 AS AgentType
+FROM g
+"""
+
+_DEC = "'^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+_DMS = "'^\\s*([0-9]+(?:\\.[0-9]+)?)\\s*°\\s*([0-9]+(?:\\.[0-9]+)?)\\s*''\\s*([0-9]+(?:\\.[0-9]+)?)\\s*\"\\s*([NSEWnsew])\\s*$'"
+_DDM = "'^\\s*([0-9]+(?:\\.[0-9]+)?)\\s*°\\s*([0-9]+(?:\\.[0-9]+)?)\\s*''\\s*([NSEWnsew])\\s*$'"
+
+
+def _number(x: str) -> str:
+    return f"CASE WHEN regexp_matches(trim({x}, {_WS}), {_DEC}) THEN TRY_CAST(trim({x}, {_WS}) AS DOUBLE) END"
+
+
+def _coordinate(x: str) -> tuple[str, str, str]:
+    def g(rx, i):
+        return f"TRY_CAST(regexp_extract({x}, {rx}, {i}) AS DOUBLE)"
+
+    def sign(rx, i):
+        return f"CASE WHEN upper(regexp_extract({x}, {rx}, {i})) IN ('S', 'W') THEN -1 ELSE 1 END"
+
+    dms = f"round_even({sign(_DMS, 4)} * ({g(_DMS, 1)} + {g(_DMS, 2)} / 60 + {g(_DMS, 3)} / 3600), 7)"
+    ddm = f"round_even({sign(_DDM, 3)} * ({g(_DDM, 1)} + {g(_DDM, 2)} / 60), 7)"
+    dec = _number(x)
+    value = (f"CASE WHEN ({dec}) IS NOT NULL THEN {dec} WHEN regexp_matches({x}, {_DMS}) THEN {dms} "
+             f"WHEN regexp_matches({x}, {_DDM}) THEN {ddm} END")
+    unit = (f"CASE WHEN ({dec}) IS NOT NULL THEN 0 WHEN regexp_matches({x}, {_DMS}) THEN 1 "
+            f"WHEN regexp_matches({x}, {_DDM}) THEN 2 ELSE 0 END")
+    bad = f"({x} IS NOT NULL AND ({value}) IS NULL)"
+    return value, unit, bad
+
+
+_LAT = _coordinate("lat")
+_LON = _coordinate("lon")
+LOCALITY_VALUES_SQL = f"""
+WITH n AS (SELECT DISTINCT source_file, line_no, {_fold('latitude')} AS lat, {_fold('longitude')} AS lon,
+                  {_fold('min_elevation')} AS lo, {_fold('max_elevation')} AS hi, {_fold('locality')} AS loc
+           FROM label_records)
+SELECT source_file, line_no, {_LAT[0]} AS Latitude1, {_LON[0]} AS Longitude1,
+       CASE WHEN {_LAT[1]} > 0 THEN {_LAT[1]} ELSE {_LON[1]} END AS unit,
+       {_number('lo')} AS MinElevation, {_number('hi')} AS MaxElevation,
+       coalesce(loc, '[unspecified]') AS LocalityName,
+       ({_LAT[2]} OR {_LON[2]} OR (lo IS NOT NULL AND ({_number('lo')}) IS NULL)
+        OR (hi IS NOT NULL AND ({_number('hi')}) IS NULL)) AS bad
+FROM n
+"""
