@@ -365,3 +365,38 @@ def index_distinct_names(composed: DataFrame) -> DataFrame:
     numbered = number_rows(grouped, [], ["fullname"], name="_n")
     return numbered.select("fullname", F.col("hybrid").cast("boolean"), "taxname", "genus",
                            (F.col("_n") - 1).cast("bigint").alias("idx"))
+
+
+# Standard taxon columns of a names-only batch and the header spellings each accepts (any case).
+STANDARD_TAXON_COLUMNS = (
+    ("Family", ("family",)), ("Genus", ("genus",)), ("Species", ("species",)), ("qualifier", ("qualifier",)),
+    ("Rank1", ("rank 1", "rank1")), ("Epithet1", ("epithet 1", "epithet1")), ("Rank2", ("rank 2", "rank2")),
+    ("Epithet2", ("epithet 2", "epithet2")), ("Hybrid", ("hybrid", "ishybrid")),
+)
+
+
+def normalize_columns(df: DataFrame, order: list[str] | None = None) -> DataFrame:
+    """Rename header variants of a names-only batch to the standard taxon columns.
+
+    Missing standard columns are added as empty text; Hybrid becomes true for true/t/1/yes/y in
+    any case.  Without a CatalogNumber column, rows get their position in `order` (from 0) padded
+    to nine digits; without CSV_batch, 'batch_1'.
+    """
+    by_lower = {c.lower(): c for c in df.columns}
+    out = df
+    for std, spellings in STANDARD_TAXON_COLUMNS:
+        found = next((by_lower[s] for s in spellings if s in by_lower), None)
+        if found is None:
+            out = out.withColumn(std, F.lit(""))
+        elif found != std:
+            out = out.withColumnRenamed(found, std)
+    out = out.withColumn("Hybrid", F.coalesce(
+        F.lower(X.strip_ws(F.col("Hybrid").cast("string"))).isin("true", "t", "1", "yes", "y"), F.lit(False)))
+    if "CatalogNumber" not in out.columns:
+        if not order:
+            raise ValueError("a row order is needed to number rows without a CatalogNumber")
+        numbered = number_rows(out, [], order, name="_row")
+        out = numbered.withColumn("CatalogNumber", F.lpad((F.col("_row") - 1).cast("string"), 9, "0")).drop("_row")
+    if "CSV_batch" not in out.columns:
+        out = out.withColumn("CSV_batch", F.lit("batch_1"))
+    return out

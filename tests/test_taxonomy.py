@@ -60,3 +60,18 @@ def test_lookup_swaps_rank_and_falls_back_to_family(spark):
     composed = TX.compose_taxon_names(records(spark, rows))
     got = TX.lookup_taxa(composed, taxon).orderBy("line_no").select("TaxonID", "new_genus").collect()
     assert [tuple(r) for r in got] == [(3, False), (1, False), (None, True), (None, False)]
+
+
+def test_header_variants_become_standard_columns(spark):
+    # An invented names-only batch with irregular headers and no catalog numbers.
+    df = spark.createDataFrame([(1, "Rosaceae", "Rosa", "canina", "var.", "alba", "YES"),
+                                (2, "Pinaceae", "Pinus", None, None, None, "n")],
+                               "pos long, FAMILY string, genus string, Species string, `Rank 1` string, "
+                               "epithet1 string, isHybrid string")
+    out = TX.normalize_columns(df, order=["pos"]).orderBy("pos")
+    cols = set(out.columns)
+    assert {"Family", "Genus", "Species", "qualifier", "Rank1", "Epithet1", "Rank2", "Epithet2", "Hybrid",
+            "CatalogNumber", "CSV_batch"} <= cols
+    rows = out.select("Family", "Rank1", "Epithet1", "Rank2", "Hybrid", "CatalogNumber", "CSV_batch").collect()
+    assert [tuple(r) for r in rows] == [("Rosaceae", "var.", "alba", "", True, "000000000", "batch_1"),
+                                        ("Pinaceae", None, None, "", False, "000000001", "batch_1")]
