@@ -67,3 +67,20 @@ def test_archive_is_partitioned_by_batch(spark, sf001, tmp_path):
     back = spark.read.parquet(out)
     assert back.count() == archived.count()
     assert back.filter("barcode_present").count() == archived.filter("barcode_present").count()
+
+
+def test_patch_files_are_bound_by_column_name(spark, tmp_path):
+    from curatorium.sources.batches import read_latest_batch_folder, read_patch_folder
+
+    # Invented patch files: the same columns in two orders, and one file lacking a column.
+    folder = tmp_path / "patches"
+    folder.mkdir()
+    (folder / "update_1.csv").write_text("barcode,Habitat\n000000011,dry slope\n000000012,\"wet, shady\"\n")
+    (folder / "update_2.csv").write_text("Habitat,barcode\nmarsh,000000013\n")
+    (folder / "update_10.csv").write_text("barcode\n000000014\n")
+    rows = {r.barcode: r for r in read_patch_folder(spark, str(folder)).collect()}
+    assert rows["000000011"].Habitat == "dry slope" and rows["000000012"].Habitat == "wet, shady"
+    assert rows["000000013"].Habitat == "marsh" and rows["000000014"].Habitat is None
+    assert (rows["000000012"].source_file, rows["000000012"].line_no) == ("update_1.csv", 2)
+    latest = read_latest_batch_folder(spark, str(folder)).collect()
+    assert [r.source_file for r in latest] == ["update_10.csv"]
