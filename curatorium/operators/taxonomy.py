@@ -255,6 +255,24 @@ class WeakMatches(ValueError):
     pass
 
 
+class TaxonRuleViolations(ValueError):
+    pass
+
+
+def require_no_weak_matches(weak: DataFrame) -> None:
+    """Fail the load when any name matched the name service weakly (a few examples are named)."""
+    rows = weak.orderBy("fullname").limit(5).collect()
+    if rows:
+        raise WeakMatches(f"names below the match threshold: {[(r.fullname, r.name_matched, r.score) for r in rows]}")
+
+
+def require_valid_taxa(violations: DataFrame) -> None:
+    """Strict mode: fail the load when any line breaks a taxon rule."""
+    rows = violations.collect()
+    if rows:
+        raise TaxonRuleViolations(f"taxon rule violations: {[(r.rule, r.n_rows, r.batches) for r in rows]}")
+
+
 def validate_taxa(records: DataFrame) -> DataFrame:
     """One row per violated rule: n_rows, the folders and batches affected."""
     no_family = X.is_blank("Family")

@@ -23,14 +23,23 @@ def composed(cat: Catalog) -> DataFrame:
     return materialize(TX.compose_taxon_names(prepared(cat)))
 
 
-def import_taxonomy(cat: Catalog, actor: int = LOADER, run_time: dt.datetime = RUN_TIME) -> Changes:
+def import_taxonomy(cat: Catalog, actor: int = LOADER, run_time: dt.datetime = RUN_TIME, strict: bool = False,
+                    ignore_weak: bool = True) -> Changes:
     """Names-only load: drop rule violations and weak matches, apply name-service results, and add
-    every missing lineage node once.  Result: (FullName, Name, RankID, parent_fullname, IsHybrid)."""
+    every missing lineage node once.  Result: (FullName, Name, RankID, parent_fullname, IsHybrid).
+
+    `strict` fails on any rule violation instead of leaving those lines out; `ignore_weak=False`
+    fails when a name matched the name service weakly instead of leaving it out.
+    """
     recs = prepared(cat)
     violations = TX.validate_taxa(recs)
+    if strict:
+        TX.require_valid_taxa(violations)
     valid = recs.join(TX.violating_lines(recs).select(*KEY), KEY, "left_anti")
     names = materialize(TX.compose_taxon_names(valid))
     weak = TX.flag_weak_matches(names)
+    if not ignore_weak:
+        TX.require_no_weak_matches(weak)
     matched = materialize(TX.apply_name_matches(names, cat["taxon"]))
     weak_names = weak.select(F.col("fullname").alias("_w")).distinct()
     strong = matched.join(names.select(*KEY, F.col("fullname").alias("_orig")), KEY).join(

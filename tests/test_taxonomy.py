@@ -75,3 +75,21 @@ def test_header_variants_become_standard_columns(spark):
     rows = out.select("Family", "Rank1", "Epithet1", "Rank2", "Hybrid", "CatalogNumber", "CSV_batch").collect()
     assert [tuple(r) for r in rows] == [("Rosaceae", "var.", "alba", "", True, "000000000", "batch_1"),
                                         ("Pinaceae", None, None, "", False, "000000001", "batch_1")]
+
+
+def test_strict_names_load_fails_on_violations_and_weak_matches(spark, sf001):
+    import pytest
+
+    from curatorium.plans.taxonomy import import_taxonomy
+    from curatorium.sources.tables import Catalog
+
+    cat = Catalog(spark, sf001)
+    assert import_taxonomy(cat).result.count() >= 0
+    weak = TX.flag_weak_matches(TX.compose_taxon_names(R.normalize_values(R.distinct_lines(cat["label_records"]))))
+    if weak.count():
+        with pytest.raises(TX.WeakMatches):
+            import_taxonomy(cat, ignore_weak=False)
+    violations = TX.validate_taxa(R.normalize_values(R.distinct_lines(cat["label_records"])))
+    if violations.count():
+        with pytest.raises(TX.TaxonRuleViolations):
+            import_taxonomy(cat, strict=True)
