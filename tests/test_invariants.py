@@ -50,3 +50,19 @@ def test_undo_after_record_load_restores_the_catalog(spark, sf001):
         before = {r[0] for r in cat[t].select(key).collect()}
         now = {r[0] for r in restored[t].select(key).collect()}
         assert now == before, t
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from curatorium.plans import images, records, taxonomy, updates
+
+    jobs = [images.run_import_botany_images, taxonomy.run_index_distinct_names, updates.run_read_patch_files,
+            records.run_assign_keys, records.run_create_agents, updates.run_update_botany_fields]
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append([sorted(map(tuple, job(spark, sf001).collect()), key=str) for job in jobs])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert results[0] == results[1]
