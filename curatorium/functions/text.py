@@ -118,9 +118,8 @@ def parse_date(c, with_month_only: bool = True) -> tuple[Column, Column]:
                                         F.lpad(F.regexp_extract(t, r"^[0-9]{1,2}/([0-9]{1,2})/", 1), 2, "0")),
                             "yyyy-MM-dd")
     month_name = F.lower(F.regexp_extract(t, r"^([A-Za-z]+)\s+[0-9]{1,2},\s*[0-9]{4}$", 1))
-    month_no = None
-    for i, m in enumerate(MONTHS, start=1):
-        month_no = F.when(month_name == m, F.lit(i)) if month_no is None else month_no.when(month_name == m, F.lit(i))
+    months = F.create_map(*[x for i, m in enumerate(MONTHS, start=1) for x in (F.lit(m), F.lit(i))])
+    month_no = F.try_element_at(months, month_name)
     named_date = F.try_to_date(F.concat_ws(
         "-", F.regexp_extract(t, r"([0-9]{4})$", 1), F.lpad(month_no.cast("string"), 2, "0"),
         F.lpad(F.regexp_extract(t, r"\s([0-9]{1,2}),", 1), 2, "0")), "yyyy-MM-dd")

@@ -127,10 +127,12 @@ def standardize_dates(records: DataFrame) -> DataFrame:
     out = records
     bads = []
     for c in ("start_date", "end_date"):
-        value, prec = X.parse_date(c)
-        bads.append(F.col(c).isNotNull() & value.isNull())
+        # Trim once into a column, so the parser's many references read a column, not a function.
+        out = out.withColumn(f"{c}_verbatim", F.col(c)).withColumn(f"_{c}_t", X.strip_ws(c))
+        value, prec = X.parse_date(F.col(f"_{c}_t"))
+        bads.append(F.col(f"{c}_verbatim").isNotNull() & F.col(c).isNull())
         prefix = c.split("_")[0]
-        out = out.withColumn(f"{c}_verbatim", F.col(c)).withColumn(c, value).withColumn(f"{prefix}_precision", prec)
+        out = out.withColumn(c, value).withColumn(f"{prefix}_precision", prec).drop(f"_{c}_t")
     return out.withColumn("bad", bads[0] | bads[1])
 
 

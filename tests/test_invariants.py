@@ -66,3 +66,15 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert results[0] == results[1]
+
+
+def test_plans_have_no_cross_products_or_row_udfs(spark, sf001):
+    from curatorium.plans import freeform, images, maintenance, records, taxonomy, updates
+
+    jobs = [images.run_import_botany_images, freeform.run_import_iz_images, records.run_import_label_records,
+            taxonomy.run_resolve_names, taxonomy.run_import_taxonomy, updates.run_update_botany_fields,
+            maintenance.run_sync_redaction, images.run_specimen_image_status, freeform.run_fuzzy_match_agents]
+    for job in jobs:
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+            assert bad not in plan, (job.__name__, bad)
