@@ -24,7 +24,7 @@ def analyzed(cat: Catalog, profile: Profile = INVERTEBRATES) -> DataFrame:
 
 
 def import_iz_images(cat: Catalog, profile: Profile = INVERTEBRATES, actor: int = 5,
-                     run_time: dt.datetime = RUN_TIME) -> Changes:
+                     run_time: dt.datetime = RUN_TIME, with_writes: bool = True) -> Changes:
     """Give every listed free-form file a status, catalog ids and rights metadata; register and
     attach successful files to every specimen one of their ids names.  Public files stay public;
     redaction is exactly 'not public'."""
@@ -37,6 +37,8 @@ def import_iz_images(cat: Catalog, profile: Profile = INVERTEBRATES, actor: int
         "path", "status", FF.ids_text(F.col("ids")).alias("casiz_ids"), "id_source",
         F.col("holder").alias("copyright"), "copyright_source", "is_public", "copyright_date",
         F.when(F.col("status") == "success", F.col("specimen_ids")).alias("specimen_ids"))
+    if not with_writes:
+        return Changes(result=result)
     linked = links.join(files.select("path", "is_public"), "path").withColumn("redacted", ~F.col("is_public"))
     per_file = linked.groupBy("path").agg(F.max("redacted").alias("redacted"))
     registry, reg_rejects = register_assets(per_file, cat["image_registry"], cat["image_files"],
@@ -61,7 +63,7 @@ def write_audit_log(cat: Catalog, out_path: str | None = None, profile: Profile
 
 
 def run_import_iz_images(spark: SparkSession, base: str) -> DataFrame:
-    return import_iz_images(Catalog(spark, base)).result
+    return import_iz_images(Catalog(spark, base), with_writes=False).result
 
 
 def run_write_audit_log(spark: SparkSession, base: str) -> DataFrame:

@@ -27,7 +27,8 @@ def _reject(df: DataFrame, reason: str) -> DataFrame:
 
 
 def _finish(cat: Catalog, profile: Profile, new: DataFrame, key_col: str, redacted: DataFrame | None,
-            rejects: DataFrame, actor: int, run_time: dt.datetime, converted_name: bool) -> Changes:
+            rejects: DataFrame, actor: int, run_time: dt.datetime, converted_name: bool,
+            with_writes: bool = True) -> Changes:
     """Ordinals, redaction, registry rows and attachments for the files that survived the checks."""
     links = assign_ordinals(new.select("CollectionObjectID", key_col, "path"), cat["attachment"], "ordinal")
     if redacted is not None:
@@ -38,6 +39,8 @@ def _finish(cat: Catalog, profile: Profile, new: DataFrame, key_col: str, redact
     result = links.select(
         F.col("CollectionObjectID").cast("bigint"), F.col(key_col).alias("CatalogNumber"), "path",
         F.col("ordinal").cast("int"), F.col("redacted").cast("boolean"))
+    if not with_writes:
+        return Changes(result=result, rejects=rejects)
     per_path = result.groupBy("path").agg(F.max("redacted").alias("redacted"))
     registry_rows, registry_rejects = register_assets(
         per_path, cat["image_registry"], cat["image_files"], profile.registry_collection, run_time,
@@ -54,7 +57,7 @@ def _finish(cat: Catalog, profile: Profile, new: DataFrame, key_col: str, redact
 
 
 def import_botany_images(cat: Catalog, profile: Profile = BOTANY, actor: int = 1,
-                         run_time: dt.datetime = RUN_TIME) -> Changes:
+                         run_time: dt.datetime = RUN_TIME, with_writes: bool = True) -> Changes:
     """Load new botany images: barcode keys, specimen links, registry rows and attachments.
 
     Candidates are distinct listed image paths under the profile root whose names carry a barcode.
@@ -62,7 +65,8 @@ def import_botany_images(cat: Catalog, profile: Profile = BOTANY, actor: int = 1
     last TIFF, else the first file.  Names with more than one dot are rejected; a file whose stem +
     '.jpg' is already registered is skipped.  Result: (CollectionObjectID, CatalogNumber, path,
     ordinal, redacted).  Because registered names are the converted '<stem>.jpg', a rerun after the
-    writes adds nothing.
+    writes adds nothing.  `with_writes=False` returns the result and rejects without building the
+    registry and attachment rows.
     """
     candidates = filter_images(cat["image_files"], "barcode", profile.root).select("path")
     keyed = extract_barcodes(candidates, profile.catalog_width)
@@ -84,11 +88,12 @@ def import_botany_images(cat: Catalog, profile: Profile = BOTANY, actor: int = 1
                .unionByName(_reject(preferred.filter(multi_dot), "multiple_dots"))
                .unionByName(_reject(already, "already_imported")))
     redacted = specimen_redaction(cat["collectionobject"], cat["determination"], cat["taxon"], (profile.collection_id,))
-    return _finish(cat, profile, new, "barcode", redacted, rejects, actor, run_time, converted_name=True)
+    return _finish(cat, profile, new, "barcode", redacted, rejects, actor, run_time, converted_name=True,
+                   with_writes=with_writes)
 
 
 def import_fish_images(cat: Catalog, profile: Profile = ICHTHYOLOGY, actor: int = 4,
-                       run_time: dt.datetime = RUN_TIME) -> Changes:
+                       run_time: dt.datetime = RUN_TIME, with_writes: bool = True) -> Changes:
     """Load new ichthyology images keyed by series catalog numbers ('CAS-ICH' / 'CAS-SU ' + 6 digits).
 
     Files already registered under their exact path, or already linked to the same specimen, are
@@ -114,17 +119,18 @@ def import_fish_images(cat: Catalog, profile: Profile = ICHTHYOLOGY, actor: int
                .unionByName(_reject(preferred.join(reg_paths, "path", "left_semi"), "already_registered"))
                .unionByName(_reject(not_registered.join(linked_before, ["CollectionObjectID", "path"], "left_semi"),
                                     "already_linked")))
-    return _finish(cat, profile, new, "catalog_number", None, rejects, actor, run_time, converted_name=False)
+    return _finish(cat, profile, new, "catalog_number", None, rejects, actor, run_time, converted_name=False,
+                   with_writes=with_writes)
 
 
 def run_import_botany_images(spark: SparkSession, base: str) -> DataFrame:
     """Botany image load over the catalog folder `base`; returns the linked files."""
-    return import_botany_images(Catalog(spark, base)).result
+    return import_botany_images(Catalog(spark, base), with_writes=False).result
 
 
 def run_import_fish_images(spark: SparkSession, base: str) -> DataFrame:
     """Ichthyology image load over the catalog folder `base`; returns the linked files."""
-    return import_fish_images(Catalog(spark, base)).result
+    return import_fish_images(Catalog(spark, base), with_writes=False).result
 
 
 # Steps of the image loads, each over the whole listing.
