@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from curatorium.llm.components import connected_components
 from curatorium.llm.fingerprints import signed, simhash_column
-from curatorium.llm.tables import read_table, stored
+from curatorium.llm.tables import materialize, read_table, stored, without_ids
 
 SHINGLE, DISTANCE = 3, 3
 SAMPLED = 20_000  # fingerprints that candidate counts are estimated from
@@ -155,5 +155,18 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DIS
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """`docs` with one document of each near-duplicate group: the one with the smallest id.
+
+    Repeated rows of one id count as copies.  Rows without an id can't be named, and stay.
+    """
+    groups = materialize(near_duplicates(docs).select("doc_id", "component_id"))
+    kept = without_ids(docs, groups.where("doc_id <> component_id"))
+    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    return without_ids(kept, repeated).unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns))
+
+
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(read_table(spark, folder, "documents"))

@@ -13,6 +13,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from curatorium.llm.columns import bound
 from curatorium.llm.tables import read_table, stored
 
 WHITE = r"[\x20\x09-\x0D]+"
@@ -29,17 +30,12 @@ CUTOFFS = {
 }
 
 
-def _bound(value: Column, use) -> Column:
-    """`use(x)` with x bound to `value`, so that it is computed once however often x occurs."""
-    return F.element_at(F.transform(F.array(value), use), 1)
-
-
 def repeated_words(words: Column) -> Column:
     """How many words lie in a three-word window that occurs twice or more in `words`."""
     windows = F.arrays_zip(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), F.slice(words, 3, F.greatest(F.size(words), F.lit(1))))
     windows = F.slice(windows, 1, F.greatest(F.size(words) - 2, F.lit(0)))
     hashed = F.sort_array(F.transform(windows, lambda x, k: F.struct(F.xxhash64(x).alias("h"), k.alias("k"))))
-    again = _bound(hashed, lambda s: F.filter(s, lambda x, i: F.coalesce(
+    again = bound(hashed, lambda s: F.filter(s, lambda x, i: F.coalesce(
         (x["h"] == F.get(s, i + 1)["h"]) | (x["h"] == F.get(s, i - 1)["h"]),
         x["h"] == F.get(s, i + 1)["h"], x["h"] == F.get(s, i - 1)["h"], F.lit(False))))
     places = F.sort_array(F.transform(again, lambda x: x["k"]))
@@ -57,7 +53,7 @@ def measures(docs: DataFrame) -> DataFrame:
         "doc_id", "lang", F.size("words").cast("bigint").alias("n_words"),
         F.length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
         F.regexp_count("text", F.lit(SYMBOLS)).cast("bigint").alias("n_symbols"),
-        _bound(lines, lambda x: F.struct(F.size(x).alias("all"), (F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("dup"))).alias("lines"),
+        bound(lines, lambda x: F.struct(F.size(x).alias("all"), (F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("dup"))).alias("lines"),
         repeated_words(F.col("words")).alias("n_repeat_words"),
         F.regexp_count("text", F.lit("[A-Z]")).alias("capitals"))
     part = lambda a, b: F.coalesce(F.try_divide(a, b), F.lit(0.0))
@@ -88,7 +84,7 @@ def at_most(k: Column, n: Column, p: float) -> Column:
     terms = F.least(F.greatest(k, F.lit(1)), (40 * F.sqrt(n * p) + 60).cast("bigint"))
     total = F.aggregate(
         F.sequence(F.lit(1).cast("bigint"), terms), F.struct(first.alias("term"), first.alias("sum")),
-        lambda a, j: _bound(a["term"] * (k - j + 1) / (n - k + j) * ((1 - p) / p), lambda t: F.struct(t.alias("term"), (a["sum"] + t).alias("sum"))),
+        lambda a, j: bound(a["term"] * (k - j + 1) / (n - k + j) * ((1 - p) / p), lambda t: F.struct(t.alias("term"), (a["sum"] + t).alias("sum"))),
         lambda a: a["sum"])
     return F.when(k < n * p, total).otherwise(F.lit(1.0))
 

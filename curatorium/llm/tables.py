@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from curatorium.session import checkpoint_dir, materialize
 
@@ -29,4 +29,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-__all__ = ["materialize", "read_table", "shared_folder", "stored"]
+BROADCAST_ROWS = 500_000  # ids that every executor can hold, about 20 MB
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of `docs` whose `doc_id` isn't among `ids`; rows with a null id stay.
+
+    The ids are counted first: few are broadcast, so that texts needn't be shuffled, and many are joined.
+    """
+    ids = materialize(ids.select("doc_id").where("doc_id is not null").distinct())
+    few = ids.count() <= BROADCAST_ROWS
+    return docs.join(F.broadcast(ids) if few else ids, "doc_id", "left_anti").select(*docs.columns)
+
+
+__all__ = ["materialize", "read_table", "shared_folder", "stored", "without_ids"]
