@@ -45,8 +45,8 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, s
         tokenizer = encoder(tokenizer_file)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = tokenizer.encode(text) + end
+            for doc_id, ids in zip(batch["doc_id"], tokenizer.encode_all(batch["text"].tolist())):
+                ids += end
                 total = len(ids) // 4
                 edge, start, piece = total % capacity or capacity, 0, 0
                 while start < total:

@@ -138,8 +138,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
             return pd.DataFrame({"part": [part], "file": [file], "name": [name], "n_ids": [size], "doc_ids": [doc_ids]})
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                held.append(tokenizer.encode(text) + end)
+            for doc_id, ids in zip(batch["doc_id"], tokenizer.encode_all(batch["text"].tolist())):
+                held.append(ids + end)
                 doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
                 size += len(held[-1]) // 4
                 if size >= ids_per_file:
@@ -152,7 +152,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     files = materialize(ordered.mapInPandas(write, "part int, file int, name string, n_ids bigint, doc_ids array<bigint>"))
     before = Window.orderBy("part", "file").rowsBetween(Window.unboundedPreceding, -1)
     first = files.select("part", "file", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("first"))
-    return files.join(first, ["part", "file"])
+    return files.join(F.broadcast(first), ["part", "file"])  # two numbers for every file of 16 MB or more
 
 
 def read_token_files(files: DataFrame, folder: str) -> DataFrame:
