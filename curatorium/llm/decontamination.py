@@ -28,6 +28,7 @@ RANK = 96
 CELL, CELLS = 16, 3  # a window is three cells of 16 words and starts at every cell
 PASSAGE = 64  # words
 COSINE = 0.5
+HELD = 0.25  # share of the passage's vector that the window must hold
 COPIED, REWORDED, ANSWERED = 0.7, 0.4, 0.75  # shares of the passage's, and of its last sentence's, telling words
 
 
@@ -133,7 +134,8 @@ class Index:
         self.sequences = [self._telling(p.words) for p in block]
         self.answers = [self._telling(p.answer) for p in block]
         vectors = np.array([self.terms[s].sum(axis=0) for s in self.sequences])
-        self.vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+        self.lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
+        self.vectors = vectors / self.lengths[:, None]
         self.least = 0.25 * min((float((weights[s] ** 2).sum()) for s in self.sequences if len(s)), default=0.0)
 
     def _telling(self, hashes: np.ndarray) -> np.ndarray:
@@ -159,9 +161,10 @@ class Index:
         rows[cell[edges]] = np.add.reduceat(self.terms[number], edges, axis=0)
         windows = np.flatnonzero(window_energy >= self.least)
         vectors = sum(rows[windows + k] for k in range(CELLS))
-        vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+        along = vectors @ self.vectors.T
+        near = (along >= COSINE * np.linalg.norm(vectors, axis=1)[:, None]) & (along >= HELD * self.lengths)
         found: dict[tuple[int, int], float] = {}
-        for w, p in zip(*np.nonzero(vectors @ self.vectors.T >= COSINE)):
+        for w, p in zip(*np.nonzero(near)):
             of = int(np.searchsorted(offset, windows[w] + CELLS - 1, side="right") - 1)
             of = min(of, len(starts) - 2)
             begin = first[of] + (windows[w] - offset[of]) * CELL
@@ -175,8 +178,9 @@ class Index:
         """Share of the passage's telling words that `there` has in order; 0 if that isn't enough."""
         sequence, answer = self.sequences[passage], self.answers[passage]
         share = common_subsequence(sequence, there) / len(sequence)
-        answered = len(answer) > 0 and np.isin(answer, there).mean() >= ANSWERED
-        return share if share >= COPIED or share >= REWORDED and answered else 0.0
+        if share >= COPIED:
+            return share
+        return share if share >= REWORDED and len(answer) and np.isin(answer, there).mean() >= ANSWERED else 0.0
 
 
 def build_index(docs: DataFrame, items: list[tuple[int, str]]) -> Index | None:
