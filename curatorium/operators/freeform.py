@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from curatorium.functions import paths as P
 from curatorium.functions import text as X
-from curatorium.functions.udfs import catalog_numbers, sequence_ratio
+from curatorium.functions.catalog_numbers import catalog_numbers
+from curatorium.functions.udfs import sequence_ratio
 from curatorium.operators.assets import registry_of
 from curatorium.operators.listing import current_files, under_root
 
@@ -55,13 +56,13 @@ def free_form_files(image_files: DataFrame, root: str) -> DataFrame:
 
 
 def read_sidecars(image_files: DataFrame) -> DataFrame:
-    """One row per listed key.csv: its folder and the eleven known fields as text.
+    """One row per listed key.csv: its folder and the eleven known fields as text (null without content).
 
     Content is UTF-8 when valid, else Latin-1.  Each line is a two-field CSV record; keys are
     trimmed and matched ignoring case, the later line wins, blanks become null.
     """
     files = image_files.filter(P.file_name(F.col("path")) == SIDECAR)
-    latest = current_files(files, ("content",)).filter(F.col("content").isNotNull())
+    latest = current_files(files, ("content",))
     as_utf8 = F.col("content").cast("string")
     text = F.when(F.is_valid_utf8(as_utf8), as_utf8).otherwise(F.decode(F.col("content"), "ISO-8859-1"))
     lines = latest.select(P.folder(F.col("path")).alias("dir"),
@@ -131,50 +132,29 @@ def with_sidecars(files: DataFrame, image_files: DataFrame) -> DataFrame:
     return files.join(inherited, "path", "left").join(sc, "sidecar_dir", "left")
 
 
-def _ids_of_distinct(df: DataFrame, text_col: str) -> DataFrame:
-    """(text, ids) for the distinct values of a text column."""
-    texts = df.select(F.col(text_col).alias("_text")).filter(F.col("_text").isNotNull()).distinct()
-    return texts.select("_text", catalog_numbers(F.col("_text")).alias("_ids"))
-
-
 def resolve_catalog_ids(files: DataFrame, tags: DataFrame | None = None) -> DataFrame:
     """(path, ids array, source): the file name's ids, else the union over its folders' names,
-    else the first listed tag whose value yields any ('Filename', 'Directory', 'EXIF')."""
-    paths = files.select("path").distinct()
-    names = paths.select("path", P.file_name(F.col("path")).alias("_fname"))
-    name_ids = _ids_of_distinct(names, "_fname")
-    by_name = names.join(name_ids, names["_fname"] == name_ids["_text"], "left").select(
-        "path", F.col("_ids").alias("_name_ids"))
-
-    comps = paths.select("path", F.explode(F.split(P.folder(F.col("path")), "/")).alias("_comp")).filter(
-        F.col("_comp") != "")
-    comp_ids = _ids_of_distinct(comps, "_comp")
-    by_dir = (comps.join(comp_ids, comps["_comp"] == comp_ids["_text"])
-              .filter(F.size("_ids") > 0)
-              .groupBy("path").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("_ids")))).alias("_dir_ids")))
-
-    out = by_name.join(by_dir, "path", "left")
+    else the first listed tag whose value yields any ('Filename', 'Directory', 'EXIF').
+
+    Folder names are mined once for each distinct folder.
+    """
+    paths = files.select("path").distinct().select(
+        "path", P.folder(F.col("path")).alias("_folder"), catalog_numbers(P.file_name(F.col("path"))).alias("_name_ids"))
+    in_folder = F.flatten(F.transform(F.split("_folder", "/"), catalog_numbers))
+    folders = paths.select("_folder").distinct().select("_folder", F.array_sort(F.array_distinct(in_folder)).alias("_dir_ids"))
+    out = paths.join(folders.filter(F.size("_dir_ids") > 0), "_folder", "left")
     if tags is not None:
-        t = tags.join(paths, "path", "left_semi")
-        entries = F.filter(F.transform(F.array(*[F.lit(x) for x in ID_TAGS]),
-                                       lambda k, i: F.struct(i.alias("rank"), F.lower(X.strip_ws(F.element_at(t["tags"], k))).alias("v"))),
-                           lambda e: e["v"].isNotNull())
-        tv = t.select("path", F.explode(entries).alias("e")).select("path", "e.rank", F.col("e.v").alias("_tv"))
-        tag_ids = _ids_of_distinct(tv, "_tv")
-        by_tag = (tv.join(tag_ids, tv["_tv"] == tag_ids["_text"]).filter(F.size("_ids") > 0)
-                  .groupBy("path").agg(F.min_by("_ids", "rank").alias("_tag_ids")))
-        out = out.join(by_tag, "path", "left")
+        values = F.array(*[F.element_at(F.col("tags"), F.lit(x)) for x in ID_TAGS])
+        mined = F.filter(F.transform(values, catalog_numbers), lambda x: F.size(x) > 0)
+        tagged = tags.select("path", F.get(mined, F.lit(0)).alias("_tag_ids")).filter(F.col("_tag_ids").isNotNull())
+        out = out.join(tagged, "path", "left")
     else:
         out = out.withColumn("_tag_ids", F.lit(None).cast("array<bigint>"))
-
-    def has(c):
-        return F.coalesce(F.size(c) > 0, F.lit(False))
-
-    ids = (F.when(has("_name_ids"), F.col("_name_ids")).when(has("_dir_ids"), F.col("_dir_ids"))
-           .when(has("_tag_ids"), F.col("_tag_ids")))
-    source = (F.when(has("_name_ids"), F.lit("Filename")).when(has("_dir_ids"), F.lit("Directory"))
-              .when(has("_tag_ids"), F.lit("EXIF")))
-    return out.select("path", F.array_sort(F.array_distinct(ids)).alias("ids"), source.alias("source"))
+    named = F.size("_name_ids") > 0
+    ids = F.when(named, F.col("_name_ids")).otherwise(F.coalesce("_dir_ids", "_tag_ids"))
+    source = (F.when(named, F.lit("Filename")).when(F.col("_dir_ids").isNotNull(), F.lit("Directory"))
+              .when(F.col("_tag_ids").isNotNull(), F.lit("EXIF")))
+    return out.select("path", ids.alias("ids"), source.alias("source"))
 
 
 def ids_text(ids: Column, sep: str = ",") -> Column:
@@ -302,8 +282,8 @@ def fuzzy_match_agents(names: DataFrame, agent: DataFrame, cutoff: float = 0.8)
     """(name, AgentID): the first and last token each pick their most similar agent first / last
     name (Ratcliff-Obershelp ratio >= cutoff, ties to the greater string); one agent must carry both.
 
-    A ratio of at least 0.8 needs the shorter string to be at least two thirds of the longer, so
-    candidates are found by an equi-join on that length band - exact, and never a cross join.
+    A ratio of at least r needs the shorter string to have at least r / (2 - r) of the longer one's
+    length, so candidates are found by an equi-join on that length band: exact, and never a cross join.
     """
     n = names.select(X.strip_ws("name").alias("name")).filter(F.col("name").isNotNull()).distinct()
     toks = X.tokens("name")
@@ -312,8 +292,9 @@ def fuzzy_match_agents(names: DataFrame, agent: DataFrame, cutoff: float = 0.8)
 
     def pick(token_col: str, agent_col: str) -> DataFrame:
         tokens = n.select(F.col(token_col).alias("_tok")).filter(F.col("_tok").isNotNull()).distinct()
-        lo = F.ceil(F.length("_tok") * 2 / 3).cast("int")
-        hi = F.floor(F.length("_tok") * 3 / 2).cast("int")
+        shortest = cutoff / (2 - cutoff)
+        lo = F.ceil(F.length("_tok") * shortest - 1e-9).cast("int")
+        hi = F.floor(F.length("_tok") / shortest + 1e-9).cast("int")
         probe = tokens.select("_tok", F.explode(F.sequence(lo, hi)).alias("_len"))
         cands = (agent.select(F.col(agent_col).alias("_cand")).filter(F.col("_cand").isNotNull()).distinct()
                  .withColumn("_len", F.length("_cand")))

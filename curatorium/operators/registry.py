@@ -71,9 +71,8 @@ def create_attachments(linked: DataFrame, attachment: DataFrame, actor: int, run
                 .groupBy(F.col("OrigFilename").alias("path"), F.col("AttachmentLocation").alias("internal_filename"))
                 .agg(F.min("AttachmentID").alias("_existing_id")))
     linked_already = (attachment.filter(F.col("CollectionObjectID").isNotNull())
-                      .select("CollectionObjectID", F.col("OrigFilename").alias("path"),
-                              F.col("AttachmentLocation").alias("internal_filename")).distinct())
-    links = links.join(linked_already, ["CollectionObjectID", "path", "internal_filename"], "left_anti")
+                      .select("CollectionObjectID", F.col("OrigFilename").alias("path")).distinct())
+    links = links.join(linked_already, ["CollectionObjectID", "path"], "left_anti")
     links = links.join(existing, ["path", "internal_filename"], "left")
     new_paths = links.filter(F.col("_existing_id").isNull()).select("path").distinct()
     new_ids = assign_ids(new_paths, table_max(attachment, "AttachmentID"), ["path"], "_new_id")
@@ -98,7 +97,16 @@ def create_attachments(linked: DataFrame, attachment: DataFrame, actor: int, run
 
 
 def attachment_rows(created: DataFrame) -> DataFrame:
-    """Attachment-table rows from `create_attachments` output."""
-    return created.select(
+    """New attachment-table rows from `create_attachments` output, one per AttachmentID.
+
+    The table has room for one specimen, the lowest; `attachment_links` has them all.
+    """
+    firsts = created.groupBy("AttachmentID").agg(F.min_by(F.struct(*[c for c in created.columns if c != "AttachmentID"]), "CollectionObjectID").alias("_row"))
+    return firsts.select("AttachmentID", "_row.*").select(
         "AttachmentID", "AttachmentLocation", F.col("path").alias("OrigFilename"), "Title", "MimeType", "IsPublic",
         "Type", "CollectionObjectID", "Ordinal", "TimestampCreated", "CreatedByAgentID", "GUID")
+
+
+def attachment_links(created: DataFrame) -> DataFrame:
+    """Every link of `create_attachments` output: an attachment can belong to several specimens."""
+    return created.select("CollectionObjectID", "AttachmentID", "Ordinal")

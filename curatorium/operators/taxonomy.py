@@ -42,17 +42,16 @@ def compose_taxon_names(records: DataFrame) -> DataFrame:
     taxname = X.strip_qualifiers(F.coalesce("_Epithet2", "_Epithet1", "_Species", "_Genus"))
     df = df.select("*", gen_spec.alias("gen_spec"), first_intra.alias("first_intra"), full.alias("_full"),
                    F.when(taxname != "", taxname).alias("taxname"))
-    toks = X.tokens(X.strip_qualifiers("_full"))
-    full, fi, gs, genus = F.col("_full"), F.col("first_intra"), F.col("gen_spec"), F.col("_Genus")
-    # Markers are found as text in the composed name, as the rank rules describe them.
-    has_marker = full.contains("var.") | full.contains("subsp.") | full.contains(" f.") | full.contains("subf.")
-    no_second_rank = full.eqNullSafe(fi)
-    cut = (F.when(no_second_rank & has_marker, F.array_join(F.slice(toks, 1, 2), " "))
-           .when(no_second_rank & ~full.eqNullSafe(genus) & full.eqNullSafe(gs), F.array_join(F.slice(toks, 1, 1), " "))
-           .when(no_second_rank & full.eqNullSafe(genus), full)
-           .when(~no_second_rank & has_marker, F.array_join(F.slice(toks, 1, 4), " ")))
+    words = X.tokens(X.strip_qualifiers("_full"))
+    marked = F.arrays_overlap(words, F.array(*map(F.lit, HYBRID_MARKERS)))
+    second_rank = F.col("_Rank2").isNotNull()
+    below_species = F.coalesce("_Rank1", "_Epithet1", "_Epithet2").isNotNull()
+    # How many words of its name lead a hybrid to its parent; null where the rules name none.
+    kept = (F.when(marked, F.when(second_rank, 4).otherwise(2))
+            .when(~second_rank & ~below_species & F.col("_Genus").isNotNull(), F.when(F.col("_Species").isNotNull(), 1).otherwise(F.size(words))))
+    cut = F.array_join(F.slice(words, 1, kept), " ")
     hybrid = F.coalesce(F.col("Hybrid").cast("boolean"), F.lit(False))
-    df = df.withColumn("hybrid_base", F.when(hybrid & cut.isNotNull() & F.col("_full").isNotNull(), F.col("_full")))
+    df = df.withColumn("hybrid_base", F.when(hybrid & kept.isNotNull(), F.col("_full")))
     df = df.withColumn("fullname", F.when(F.col("hybrid_base").isNotNull(), cut).otherwise(F.col("_full")))
     return df.drop("_full")
 
@@ -318,7 +317,8 @@ def find_missing_taxa(lines: DataFrame, taxon: DataFrame) -> DataFrame:
     names = taxa_by_name(taxon).select("_lname")
     nodes = lineage(unknown.filter(F.col("fullname").isNotNull()))
     missing = nodes.join(names, F.lower(nodes["node"]) == names["_lname"], "left_anti")
-    rows = missing.groupBy("fullname", "node").agg(F.max("level").alias("level"), F.min("depth").alias("depth"))
+    rows = missing.groupBy("fullname", "node").agg(
+        F.max_by("level", F.array_position(F.array(*map(F.lit, LEVELS)), F.col("level"))).alias("level"), F.min("depth").alias("depth"))
     families = (unknown.filter(F.col("fullname").isNull() & F.col("_Family").isNotNull())
                 .select(F.lit(None).cast("string").alias("fullname"), F.col("_Family").alias("node"),
                         F.lit("family").alias("level"), F.lit(0).alias("depth")).distinct())
@@ -385,36 +385,28 @@ def index_distinct_names(composed: DataFrame) -> DataFrame:
                            (F.col("_n") - 1).cast("bigint").alias("idx"))
 
 
-# Standard taxon columns of a names-only batch and the header spellings each accepts (any case).
-STANDARD_TAXON_COLUMNS = (
-    ("Family", ("family",)), ("Genus", ("genus",)), ("Species", ("species",)), ("qualifier", ("qualifier",)),
-    ("Rank1", ("rank 1", "rank1")), ("Epithet1", ("epithet 1", "epithet1")), ("Rank2", ("rank 2", "rank2")),
-    ("Epithet2", ("epithet 2", "epithet2")), ("Hybrid", ("hybrid", "ishybrid")),
-)
+# Columns that a names-only batch has once its headers are read.
+TAXON_COLUMNS = ("Family", "Genus", "Species", "qualifier", "Rank1", "Epithet1", "Rank2", "Epithet2", "Hybrid")
 
 
 def normalize_columns(df: DataFrame, order: list[str] | None = None) -> DataFrame:
-    """Rename header variants of a names-only batch to the standard taxon columns.
+    """A names-only batch with its taxon columns under their standard names, whatever its headers' spelling.
 
-    Missing standard columns are added as empty text; Hybrid becomes true for true/t/1/yes/y in
-    any case.  Without a CatalogNumber column, rows get their position in `order` (from 0) padded
-    to nine digits; without CSV_batch, 'batch_1'.
+    Headers are compared without case, spaces and a leading "is".  Taxon columns that the batch lacks
+    hold empty text, and Hybrid is read as a boolean.  Lines without a CatalogNumber column are numbered
+    from 0 by `order`, and those without a CSV_batch column form 'batch_1'.
     """
-    by_lower = {c.lower(): c for c in df.columns}
-    out = df
-    for std, spellings in STANDARD_TAXON_COLUMNS:
-        found = next((by_lower[s] for s in spellings if s in by_lower), None)
-        if found is None:
-            out = out.withColumn(std, F.lit(""))
-        elif found != std:
-            out = out.withColumnRenamed(found, std)
-    out = out.withColumn("Hybrid", F.coalesce(
-        F.lower(X.strip_ws(F.col("Hybrid").cast("string"))).isin("true", "t", "1", "yes", "y"), F.lit(False)))
-    if "CatalogNumber" not in out.columns:
-        if not order:
-            raise ValueError("a row order is needed to number rows without a CatalogNumber")
-        numbered = number_rows(out, [], order, name="_row")
-        out = numbered.withColumn("CatalogNumber", F.lpad((F.col("_row") - 1).cast("string"), 9, "0")).drop("_row")
-    if "CSV_batch" not in out.columns:
-        out = out.withColumn("CSV_batch", F.lit("batch_1"))
-    return out
+    plain = {c.lower().replace(" ", "").removeprefix("is"): c for c in df.columns}
+    headers = {name: plain.get(name.lower()) for name in TAXON_COLUMNS}
+    taxa = {name: F.col(f"`{header}`") if header else F.lit("") for name, header in headers.items()}
+    taxa["Hybrid"] = F.coalesce(F.lower(X.strip_ws(taxa["Hybrid"].cast("string"))).isin("true", "t", "1", "yes", "y"), F.lit(False))
+    others = [F.col(f"`{c}`") for c in df.columns if c not in headers.values()]
+    if "CSV_batch" not in df.columns:
+        others.append(F.lit("batch_1").alias("CSV_batch"))
+    named = df.select(*others, *[value.alias(name) for name, value in taxa.items()])
+    if "CatalogNumber" in df.columns:
+        return named
+    if not order:
+        raise ValueError("a row order is needed to number rows without a CatalogNumber")
+    numbered = number_rows(named, [], order, name="_row")
+    return numbered.withColumn("CatalogNumber", F.lpad((F.col("_row") - 1).cast("string"), 9, "0")).drop("_row")

@@ -22,7 +22,7 @@ LOADER = 2
 
 def prepared(cat: Catalog) -> DataFrame:
     """Distinct batch lines with null tokens folded, booleans read and dates unquoted."""
-    return materialize(R.normalize_values(R.distinct_lines(cat["label_records"])))
+    return R.normalize_values(R.distinct_lines(cat["label_records"]))
 
 
 def loadable(cat: Catalog, recs: DataFrame | None = None) -> DataFrame:
@@ -125,10 +125,10 @@ def split_changes(cat: Catalog, named: DataFrame, actor: int, run_time: dt.datet
 def resolve_batch(cat: Catalog, actor: int = LOADER, run_time: dt.datetime = RUN_TIME):
     """Everything a record load decides before writing: routed lines, loading lines, new taxa and
     agents, matched collectors, and per record its resolved places, names and dates."""
-    recs = prepared(cat)
+    recs = materialize(prepared(cat))
     routed = materialize(R.route_records(recs, cat["collectionobject"], cat["image_registry"]))
     loads = materialize(R.dedupe_records(routed).filter(F.col("action").isin("record", "both")))
-    composed = TX.compose_taxon_names(loads)
+    composed = materialize(TX.compose_taxon_names(loads))
     looked = materialize(TX.lookup_taxa(composed, cat["taxon"]))
     new_taxa = TX.insert_taxa(looked, cat["taxon"], actor, run_time)
     taxon_new = materialize(TX.taxon_rows(new_taxa, cat["taxon"], actor, run_time))

@@ -19,8 +19,8 @@ ALL_TIME = (dt.datetime(1900, 1, 1), dt.datetime(2100, 1, 1))
 
 
 def composed(cat: Catalog) -> DataFrame:
-    """Normalized lines with their composed names, written once for the steps that reuse them."""
-    return materialize(TX.compose_taxon_names(prepared(cat)))
+    """Normalized lines with their composed names."""
+    return TX.compose_taxon_names(prepared(cat))
 
 
 def import_taxonomy(cat: Catalog, actor: int = LOADER, run_time: dt.datetime = RUN_TIME, strict: bool = False,
@@ -31,7 +31,7 @@ def import_taxonomy(cat: Catalog, actor: int = LOADER, run_time: dt.datetime = R
     `strict` fails on any rule violation instead of leaving those lines out; `ignore_weak=False`
     fails when a name matched the name service weakly instead of leaving it out.
     """
-    recs = prepared(cat)
+    recs = materialize(prepared(cat))
     violations = TX.validate_taxa(recs)
     if strict:
         TX.require_valid_taxa(violations)
@@ -102,7 +102,10 @@ def run_validate_taxa(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _looked_up(cat: Catalog) -> DataFrame:
-    return TX.lookup_taxa(composed(cat), cat["taxon"])
+    """Names with their taxon, and what a new taxon takes from its line; written once, as every lineage level reads it."""
+    names = composed(cat).select(*KEY, "_Family", "_Genus", "gen_spec", "first_intra", "fullname", "taxname", "Hybrid",
+                                 "matched_name_author", "overall_score")
+    return TX.lookup_taxa(materialize(names), cat["taxon"])
 
 
 def run_find_missing_taxa(spark: SparkSession, base: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job expects: adaptive execution (runtime coalescing, skew-join splitting and
@@ -55,15 +57,6 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder; set `fallback` only where none is configured."""
-    found = checkpoint_dir(spark)
-    if found:
-        return found
-    spark.sparkContext.setCheckpointDir(fallback)
-    return spark.sparkContext.getCheckpointDir()
-
-
 def materialize(df):
     """Cut a reused intermediate result's lineage with a reliable checkpoint.
 
@@ -74,7 +67,7 @@ def materialize(df):
     """
     spark = df.sparkSession
     if checkpoint_dir(spark) is None:
-        import tempfile
-
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="curatorium-checkpoint-"))
     return df.checkpoint(eager=True)

@@ -23,13 +23,15 @@ def write_table(df: DataFrame, out_dir: str, table: str, partition_by: list[str]
 def write_changes(changes: Changes, catalog: Catalog, out_dir: str, ledger: DataFrame | None = None) -> dict:
     """Write every table the job touched as a new version under `out_dir`.
 
-    Writes to several tables are not atomic, so a batch ledger row, when given, is written last:
+    Writes to several tables are not atomic, so a batch ledger row, given or among the reports, is written last:
     readers trust only batches the ledger records.
     """
     written = {}
     for table in sorted(changes.tables()):
         written[table] = write_table(changes.new_table(catalog, table), out_dir, table)
-    for name, report in changes.reports.items():
+    reports = dict(changes.reports)
+    ledger = reports.pop("batches", None) if ledger is None else ledger
+    for name, report in reports.items():
         written[name] = write_table(report, out_dir, name)
     if changes.rejects is not None:
         written["rejects"] = write_table(changes.rejects, out_dir, "rejects")
