@@ -112,7 +112,7 @@ def plan_partitions(fingerprints: DataFrame, distance: int = DISTANCE) -> list[P
     share = min(1.0, 1.2 * SAMPLED / max(number, 1))
     sample = np.array([r.fp for r in fingerprints.sample(share, seed=1).limit(SAMPLED).collect()], dtype=np.int64).view(np.uint64)
     if not len(sample):
-        return [Partition(tuple(range(64)), distance)]
+        return [Partition(bits, 0) for bits in correlated_partitions(np.eye(64), distance + 1)]
     correlation, plans = bit_agreement(fingerprints), []
     for parts in range(2, distance + 2):
         groups = correlated_partitions(correlation, parts)

@@ -40,7 +40,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 def minimise_risk(good: np.ndarray, mixed: np.ndarray, prior: float | None, steps: int = 1500, rate: float = 0.02, penalty: float = 1e-4) -> np.ndarray:
     """Weights of least non-negative risk; with `prior` None, those that tell `good` from `mixed`."""
-    w, first, second = np.zeros(good.shape[1]), 0.0, 0.0
+    w, first, second, total, late = np.zeros(good.shape[1]), 0.0, 0.0, 0.0, 2 * steps // 3
     for step in range(1, steps + 1):
         p, u = _sigmoid(good @ w), _sigmoid(mixed @ w)
         as_good, good_as_bad, mixed_as_bad = -(1 - p) @ good / len(good), p @ good / len(good), u @ mixed / len(mixed)
@@ -48,24 +48,23 @@ def minimise_risk(good: np.ndarray, mixed: np.ndarray, prior: float | None, step
             gradient = as_good + mixed_as_bad
         else:
             bad_risk = np.logaddexp(0, mixed @ w).mean() - prior * np.logaddexp(0, good @ w).mean()
-            gradient = prior * as_good + mixed_as_bad - prior * good_as_bad if bad_risk >= 0 else prior * good_as_bad - mixed_as_bad
+            gradient = prior * as_good + (mixed_as_bad - prior * good_as_bad if bad_risk >= 0 else 0)
         gradient = gradient + penalty * w
         first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient ** 2
         w = w - rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
-    return w
+        total = total + (w if step > late else 0)
+    return total / (steps - late)  # the last steps move to and fro where the estimated risk meets zero
 
 
 def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
     """Share of good text among `mixed`, from scores that are higher for good text.
 
     Above any cutoff the unlabelled text holds at least its good part, so the least ratio of the two
-    tails bounds the share; a margin for chance keeps short tails from deciding.
+    tails bounds the share.  Tails hold at least half of the good text, so that chance doesn't decide.
     """
-    cutoffs = np.quantile(good, np.linspace(0, 0.9, 91))
-    good_tail = np.array([(good >= c).mean() for c in cutoffs])
-    mixed_tail = np.array([(mixed >= c).mean() for c in cutoffs])
-    margin = np.sqrt(1 / len(good)) + np.sqrt(1 / len(mixed))
-    return float(np.clip(((mixed_tail + margin / 2) / good_tail).min(), 0.05, 0.98))
+    cutoffs = np.quantile(good, np.linspace(0, 0.5, 51))
+    ratios = [(mixed >= c).mean() / (good >= c).mean() for c in cutoffs]
+    return float(np.clip(min(ratios), 0.05, 0.98))
 
 
 def fit(good: np.ndarray, mixed: np.ndarray) -> Model:
