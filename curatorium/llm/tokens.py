@@ -22,7 +22,7 @@ _TOGETHER = 64  # texts whose new words are encoded in one call
 _LETTERS_AND_SIGNS = re.compile(r"([^\W\d_]+)([^\w\s']*)")
 _ENDS = frozenset(".,;:!?")
 # Entries a worker remembers, about 200 bytes each; when full, it starts anew.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 500_000
 
 
 class WordCachingEncoder:

@@ -120,7 +120,7 @@ class Model(NamedTuple):
 def train(docs: DataFrame, labels: DataFrame, categories: Mapping[str, Sequence[str]] = CATEGORIES, examples: int = EXAMPLES) -> Model | None:
     """Train the chain on at most `examples` labelled documents, those with the smallest id hashes.
 
-    None if no document is labelled toxic, or none is labelled clean.
+    None if no document is labelled toxic, none is labelled clean, or they share no words.
     """
     chosen = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic").dropDuplicates(["doc_id"])
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples)
@@ -142,21 +142,25 @@ def train(docs: DataFrame, labels: DataFrame, categories: Mapping[str, Sequence[
         return None
     sets = [np.frombuffer(w, np.uint64) for w in rows["words"]]
     # Only words that some toxic share of documents holds can speak for toxicity; keep the most telling.
-    words, at = np.unique(np.concatenate(sets), return_inverse=True)
-    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    inside, abusive = np.bincount(at, minlength=len(words)), np.bincount(at, weights=toxic[row], minlength=len(words))
+    ordered = np.sort(np.concatenate(sets))
+    first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    inside = np.diff(first, append=len(ordered))
+    words, inside = ordered[first[inside > 2]], inside[inside > 2]
+    del ordered, first
+    if not len(words):
+        return None
+    abusive = np.zeros(len(words))
+    for k in np.flatnonzero(toxic):
+        at = np.minimum(np.searchsorted(words, sets[k]), len(words) - 1)
+        abusive[at[words[at] == sets[k]]] += 1
     expected = inside * toxic.mean()
-    telling = np.sort(np.argsort(-((abusive - expected) ** 2 / expected) * (inside > 2), kind="stable")[:4 * WORDS])
-    column = np.full(len(words), -1)
-    column[telling] = np.arange(len(telling))
-    x = np.zeros((len(sets), len(telling)), dtype=np.float32)
-    known = column[at] >= 0
-    x[row[known], column[at[known]]] = 1
+    telling = words[np.sort(np.argsort(-(abusive - expected) ** 2 / expected, kind="stable")[:4 * WORDS])]
+    x = np.array([np.isin(telling, s, assume_unique=True) for s in sets], dtype=np.float32)
     targets = {}
     for name, seeds in categories.items():
         hashes = np.array([hash_word(w) for w in seeds], dtype=np.uint64)
         targets[name] = toxic * np.array([np.isin(hashes, s).any() for s in sets])
-    return Model(words[telling], fit_chain(x, {**targets, "toxic": toxic}))
+    return Model(telling, fit_chain(x, {**targets, "toxic": toxic}))
 
 
 def score_toxicity(docs: DataFrame, model: Model | None) -> DataFrame:
