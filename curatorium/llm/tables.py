@@ -9,8 +9,21 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from curatorium.session import checkpoint_dir, materialize
 
 
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers in batches of 4 MB (or one text), unless the session sets a limit of its own.
+
+    Spark's default of 64 MB costs each worker, and the JVM beside it, several times that for long texts.
+    """
+    if BATCH_LIMIT not in spark.conf.getAll:
+        spark.conf.set(BATCH_LIMIT, "4m")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table (`<folder>/<name>.parquet`) of a corpus folder."""
+    bound_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
@@ -24,6 +37,7 @@ def shared_folder(spark: SparkSession, purpose: str) -> str:
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write `df` as a Parquet table in the shared folder and read it back, which cuts its lineage."""
+    bound_batches(df.sparkSession)
     path = shared_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
