@@ -3,8 +3,9 @@
 Every text node has a path of open tags from the root.  Content paths carry long, punctuated text in
 each node; menus and link lists carry short scraps.  Per path the mean text length and the mean
 number of punctuation marks are taken, smoothed over neighbouring nodes, fused to one score, and
-compared with a threshold.  What the page itself says counts too: tags and names of menus, notices,
-adverts, forms or comments rule a path out, and where a page marks its article, only that is content.
+compared with a threshold.  What the page itself says goes into the score: text of a marked article
+shares the score of all articles on the same path, so that its short lines stay and teaser cards go.
+Tags and names of menus, notices, adverts, forms or comments rule a path out.
 """
 
 from __future__ import annotations
@@ -44,27 +45,31 @@ class Node(NamedTuple):
     path: str
     text: str
     boilerplate: bool
-    article: bool
+    article: str  # path of the innermost article around it
 
 
 def text_nodes(html: str) -> list[Node]:
     """The page's blocks of text in page order, each with its tag path."""
     nodes: list[Node] = []
-    stack: list[tuple[str, bool, bool]] = []  # tag, inside boilerplate, inside an article
+    stack: list[tuple[str, bool, str]] = []  # tag, then as in `Node`
     held: list[str] = []
-    where = ("", False, False)
+    outside = (False, "")
+    where = ("", *outside)
+
+    def path() -> str:
+        return "/".join(x[0] for x in stack if x[0] not in _INLINE)
 
     def close_block() -> None:
         text = " ".join(unescape("".join(held)).split())
         held.clear()
         if text:
-            nodes.append(Node(where[0], text, where[1], where[2]))
+            nodes.append(Node(where[0], text, *where[1:]))
 
     def add(text: str) -> None:
         nonlocal where
         if text:
             if not held or not "".join(held).strip():
-                where = ("/".join(t for t, _, _ in stack if t not in _INLINE), *(stack[-1][1:] if stack else (False, False)))
+                where = (path(), *(stack[-1][1:] if stack else outside))
             held.append(text)
 
     at = 0
@@ -80,8 +85,8 @@ def text_nodes(html: str) -> list[Node]:
             held.append(" ")
         if closing:
             depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None)
-            if depth is not None and (tag not in _INLINE or all(t in _INLINE for t, _, _ in stack[depth:])):
-                if stack[depth][1] != (stack[depth - 1][1] if depth else False):
+            if depth is not None and (tag not in _INLINE or all(x[0] in _INLINE for x in stack[depth:])):
+                if stack[depth][1:] != (stack[depth - 1][1:] if depth else outside):
                     close_block()
                 del stack[depth:]
             continue
@@ -91,13 +96,15 @@ def text_nodes(html: str) -> list[Node]:
             depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] not in _INLINE), None)
             if depth is not None and stack[depth][0] == "p":
                 del stack[depth:]
-        boilerplate, article = stack[-1][1:] if stack else (False, False)
+        boilerplate, article = stack[-1][1:] if stack else outside
         names = " ".join(next(filter(None, x), "") for x in _NAMES.findall(rest)) if rest else ""
         own = tag in _BOILERPLATE_TAGS or tag == "header" and not article or tag not in ("html", "body", "article", "main") and bool(names and _BOILERPLATE_NAMES.search(names))
-        if own and not boilerplate and tag in _INLINE:
+        if own and tag in _INLINE:
             close_block()
         if not rest.rstrip().endswith("/") or tag not in ("path", "use"):
-            stack.append((tag, boilerplate or own, article or tag in _ARTICLE_TAGS))
+            stack.append((tag, boilerplate or own, article))
+            if tag in _ARTICLE_TAGS:
+                stack[-1] = (*stack[-1][:2], path())
     add(html[at:])
     close_block()
     return nodes
@@ -117,23 +124,30 @@ def path_scores(nodes: list[Node], reach: int = 1) -> np.ndarray:
     return smooth[0] * (1 + smooth[1])
 
 
+def node_scores(nodes: list[Node]) -> np.ndarray:
+    """Per node: the path score, averaged with that of its article's path."""
+    scores, total, size = path_scores(nodes), defaultdict(float), defaultdict(int)
+    for n, score in zip(nodes, scores):
+        total[n.article] += score * len(n.text)
+        size[n.article] += len(n.text)
+    return np.array([(score + total[n.article] / size[n.article]) / 2 if n.article else score for n, score in zip(nodes, scores)])
+
+
 def main_text(html: str | None, threshold: float = 0.2) -> str:
     """The article of a page, one line per block; empty for null, empty and text-free pages.
 
-    A page that marks no article keeps the paths that score at least `threshold` of its mean score,
-    weighted by text length.
+    Paths are kept that score at least `threshold` of the page's mean score, weighted by text length.
     """
     nodes = [n for n in text_nodes(html or "") if not n.boilerplate]
-    if any(n.article for n in nodes):
-        nodes = [n for n in nodes if n.article]
-    elif nodes:
-        scores = path_scores(nodes)
-        mean = np.average(scores, weights=[len(n.text) for n in nodes])
-        best = defaultdict(float)
-        for n, score in zip(nodes, scores):
-            best[n.path] = max(best[n.path], score)
-        nodes = [n for n in nodes if best[n.path] >= threshold * mean]
-    return "\n".join(n.text for n in nodes)
+    if not nodes:
+        return ""
+    scores = node_scores(nodes)
+    mean = np.average(scores, weights=[len(n.text) for n in nodes])
+    group = [(n.path, n.article) for n in nodes]
+    best = defaultdict(float)
+    for g, score in zip(group, scores):
+        best[g] = max(best[g], score)
+    return "\n".join(n.text for n, g in zip(nodes, group) if best[g] >= threshold * mean)
 
 
 @F.pandas_udf(StringType())

@@ -128,3 +128,14 @@ def test_main_text_of_marked_and_unmarked_pages():
     assert page_text.main_text(f"<body>{noise[0]}<article>{body}</article>{noise[1]}") == expected
     assert page_text.main_text(f"<body>{noise[0]}<div>{body}</div>{noise[1]}") == expected
     assert page_text.main_text(None) == page_text.main_text("") == page_text.main_text("<script>var t='</p>'</script>") == ""
+
+
+# Invented page text.
+LONG = "<p>A main text is long, has commas, and goes on. It says a lot; it really does.</p>" * 4
+LONG_TEXT = "\n".join(["A main text is long, has commas, and goes on. It says a lot; it really does."] * 4)
+
+
+def test_main_text_beside_teasers_marked_as_articles():
+    cards = "".join(f"<article><h3>Card {k}</h3><p>Short teaser</p></article>" for k in range(5))
+    assert page_text.main_text(f"<body>{cards}<div>{LONG}</div></body>") == LONG_TEXT
+    assert page_text.main_text(f"<body><article>{LONG}<ul><li>one<li>two</ul></article></body>") == f"{LONG_TEXT}\none\ntwo"
