@@ -4,8 +4,9 @@ Every text node has a path of open tags from the root.  Content paths carry long
 each node; menus and link lists carry short scraps.  Per path the mean text length and the mean
 number of punctuation marks are taken, smoothed over neighbouring nodes, fused to one score, and
 compared with a threshold.  What the page itself says goes into the score: text of a marked article
-shares the score of all articles on the same path, so that its short lines stay and teaser cards go.
-Tags and names of menus, notices, adverts, forms or comments rule a path out.
+shares the score of all articles on the same path, so that its short lines stay and teaser cards go,
+and names of notices, adverts or comments, and forms, weigh a path down unless they wrap the main text.
+Only tags for menus, footers and the like rule text out.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ _MARKUP = re.compile(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rt s samp small "
                     "span strike strong sub sup time tt u var wbr br".split())
-_BOILERPLATE_TAGS = frozenset("nav footer aside form button dialog menu head".split())
+_BOILERPLATE_TAGS = frozenset("nav footer aside button dialog menu head".split())
 _ARTICLE_TAGS = frozenset(("article", "main"))
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _BOILERPLATE_NAMES = re.compile(
@@ -39,6 +40,8 @@ _BOILERPLATE_NAMES = re.compile(
     r"nav|navbar|navigation|newsletter|notices?|popup|modal|promo|promoted|related|share|sharing|sidebar|social|"
     r"sponsored|subscribe|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？؟]")
+NAMED = 0.01  # weight of text in a form or in an element named like boilerplate
+WRAPPED = 0.75  # an element with this share of the page's text wraps the page, whatever its name
 
 
 class Node(NamedTuple):
@@ -46,14 +49,15 @@ class Node(NamedTuple):
     text: str
     boilerplate: bool
     article: str  # path of the innermost article around it
+    named: tuple[tuple[int, str], ...]  # number and path of each form, or element named like boilerplate, around it
 
 
 def text_nodes(html: str) -> list[Node]:
     """The page's blocks of text in page order, each with its tag path."""
     nodes: list[Node] = []
-    stack: list[tuple[str, bool, str]] = []  # tag, then as in `Node`
+    stack: list[tuple[str, bool, str, tuple[tuple[int, str], ...]]] = []  # tag, then as in `Node`
     held: list[str] = []
-    outside = (False, "")
+    outside = (False, "", ())
     where = ("", *outside)
 
     def path() -> str:
@@ -96,15 +100,16 @@ def text_nodes(html: str) -> list[Node]:
             depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] not in _INLINE), None)
             if depth is not None and stack[depth][0] == "p":
                 del stack[depth:]
-        boilerplate, article = stack[-1][1:] if stack else outside
+        boilerplate, article, named = stack[-1][1:] if stack else outside
         names = " ".join(next(filter(None, x), "") for x in _NAMES.findall(rest)) if rest else ""
-        own = tag in _BOILERPLATE_TAGS or tag == "header" and not article or tag not in ("html", "body", "article", "main") and bool(names and _BOILERPLATE_NAMES.search(names))
+        own = tag == "form" or tag not in ("html", "body") and bool(names and _BOILERPLATE_NAMES.search(names))
         if own and tag in _INLINE:
             close_block()
         if not rest.rstrip().endswith("/") or tag not in ("path", "use"):
-            stack.append((tag, boilerplate or own, article))
-            if tag in _ARTICLE_TAGS:
-                stack[-1] = (*stack[-1][:2], path())
+            stack.append((tag, boilerplate or tag in _BOILERPLATE_TAGS or tag == "header" and not article, article, named))
+            if own or tag in _ARTICLE_TAGS:
+                here = path()
+                stack[-1] = (*stack[-1][:2], here if tag in _ARTICLE_TAGS else article, (*named, (m.start(), here)) if own else named)
     add(html[at:])
     close_block()
     return nodes
@@ -124,13 +129,37 @@ def path_scores(nodes: list[Node], reach: int = 1) -> np.ndarray:
     return smooth[0] * (1 + smooth[1])
 
 
+def name_weights(nodes: list[Node]) -> np.ndarray:
+    """Per node: `NAMED` if a form or a name around it speaks against it, else 1.
+
+    It doesn't if its element wraps the page: it holds the main heading, half of all text in articles,
+    or nearly all text, in elements of its own.
+    """
+    if not any(n.named for n in nodes):
+        return np.ones(len(nodes))
+    size, articles = defaultdict(int), defaultdict(int)
+    wrappers, total, total_articles = set(), 0, 0
+    for n in nodes:
+        marked = len(n.text) if n.article and all(path != n.article for _, path in n.named) else 0
+        total, total_articles = total + len(n.text), total_articles + marked
+        for number, path in n.named:
+            articles[number] += marked
+            if n.path != path:
+                size[number] += len(n.text)
+                if n.path.endswith("/h1"):
+                    wrappers.add(number)
+    wrappers |= {k for k, x in size.items() if x >= WRAPPED * total or articles[k] and 2 * articles[k] >= total_articles}
+    return np.array([1 if all(k in wrappers for k, _ in n.named) else NAMED for n in nodes])
+
+
 def node_scores(nodes: list[Node]) -> np.ndarray:
-    """Per node: the path score, averaged with that of its article's path."""
-    scores, total, size = path_scores(nodes), defaultdict(float), defaultdict(int)
-    for n, score in zip(nodes, scores):
-        total[n.article] += score * len(n.text)
-        size[n.article] += len(n.text)
-    return np.array([(score + total[n.article] / size[n.article]) / 2 if n.article else score for n, score in zip(nodes, scores)])
+    """Per node: the path score, averaged with that of its article's path, and weighted by names."""
+    scores, weights = path_scores(nodes), name_weights(nodes)
+    total, size = defaultdict(float), defaultdict(float)
+    for n, score, weight in zip(nodes, scores, weights):
+        total[n.article] += score * weight * len(n.text)
+        size[n.article] += weight * len(n.text)
+    return weights * [(score + total[n.article] / size[n.article]) / 2 if n.article else score for n, score in zip(nodes, scores)]
 
 
 def main_text(html: str | None, threshold: float = 0.2) -> str:
@@ -143,7 +172,7 @@ def main_text(html: str | None, threshold: float = 0.2) -> str:
         return ""
     scores = node_scores(nodes)
     mean = np.average(scores, weights=[len(n.text) for n in nodes])
-    group = [(n.path, n.article) for n in nodes]
+    group = [(n.path, n.article, n.named) for n in nodes]
     best = defaultdict(float)
     for g, score in zip(group, scores):
         best[g] = max(best[g], score)

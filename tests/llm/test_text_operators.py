@@ -139,3 +139,10 @@ def test_main_text_beside_teasers_marked_as_articles():
     cards = "".join(f"<article><h3>Card {k}</h3><p>Short teaser</p></article>" for k in range(5))
     assert page_text.main_text(f"<body>{cards}<div>{LONG}</div></body>") == LONG_TEXT
     assert page_text.main_text(f"<body><article>{LONG}<ul><li>one<li>two</ul></article></body>") == f"{LONG_TEXT}\none\ntwo"
+
+
+@pytest.mark.parametrize("wrapper", ["div class='layout with-sidebar'", "form", "div id=search"])
+def test_wrappers_named_like_boilerplate_keep_the_main_text(wrapper):
+    end, side = f"</{wrapper.split()[0]}>", "<div class=sidebar><p>Popular, now.</p></div>"
+    assert page_text.main_text(f"<body><{wrapper}><article>{LONG}</article>{side}{end}<div>More</div></body>") == LONG_TEXT
+    assert page_text.main_text(f"<body><{wrapper}><div>{LONG}</div>{side}{end}</body>") == LONG_TEXT
