@@ -10,7 +10,8 @@ made on the driver whatever the corpus size.  It follows the linear grouping sch
 4. What rounding left over, and all small pieces, fill the gaps by best fit, longest first.
 
 Pieces of one length are interchangeable.  The plan is a list of runs ("pieces 1000 to 1499 of
-length 700 go to sequences 80 to 579 at offset 512"), and Spark looks up each piece's run.
+length 700 go to sequences 80 to 579 at offset 512"), and Spark looks up each piece's run.  The ids
+themselves are written once, and join their places at the end.
 """
 
 from __future__ import annotations
@@ -28,16 +29,14 @@ from curatorium.operators.numbering import number_rows
 
 CAPACITY = 2048
 SEPARATOR_ID = 0
-PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids binary"
 
 
-def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, separator: int = SEPARATOR_ID,
-               keep_ids: bool = False) -> DataFrame:
+def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, separator: int = SEPARATOR_ID) -> DataFrame:
     """Tokenize each document, end it with `separator`, and cut it into pieces of at most `capacity` ids.
 
     Only a document longer than `capacity` is cut; all its pieces but the first are full.  A null or
-    empty text is one piece holding the separator.  `keep_ids` adds the ids (little-endian unsigned
-    32-bit) as a binary column.
+    empty text is one piece holding the separator.  `ids` are little-endian unsigned 32-bit numbers.
     """
     end = np.array([separator], dtype="<u4").tobytes()
 
@@ -51,12 +50,12 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, s
                 edge, start, piece = total % capacity or capacity, 0, 0
                 while start < total:
                     part = ids[4 * start:4 * edge]
-                    rows.append((doc_id, piece, start, edge - start, zlib.crc32(part), part)[:5 + keep_ids])
+                    rows.append((doc_id, piece, start, edge - start, zlib.crc32(part), part))
                     start, edge, piece = edge, edge + capacity, piece + 1
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"][:5 + keep_ids])
+            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
             yield out.astype({"doc_id": "Int64"})
 
-    return docs.select("doc_id", "text").mapInPandas(cut, PIECES + (", ids binary" if keep_ids else ""))
+    return docs.select("doc_id", "text").mapInPandas(cut, PIECES)
 
 
 class Plan:
@@ -196,13 +195,17 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, capacity: int = CAPACITY) -> DataFrame:
-    """Tokenize, cut and pack all documents.
+    """Tokenize, cut and pack all documents: each piece with its `ids`, `sequence_id` and `offset` there.
 
-    Rows with a null id are packed like any other, repeated rows once each; an empty table gives no rows.
+    The pieces of a sequence, joined by `offset`, are its ids.  Rows with a null id are packed like any
+    other, repeated rows once each; an empty table gives no rows.
     """
     pieces = cut_pieces(docs, tokenizer_file or default_tokenizer_file(), capacity)
-    return pack(stored(pieces, "pieces"), capacity)
+    pieces = stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    places = pack(pieces.select("_row", "doc_id", "piece", "length"), capacity)
+    return pieces.join(places.select("_row", "sequence_id", "offset"), "_row").drop("_row")
 
 
 def run_pack_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return pack_documents(read_table(spark, folder, "documents"))
+    """Where each piece went, with a checksum in place of its ids."""
+    return pack_documents(read_table(spark, folder, "documents")).drop("ids")

@@ -70,6 +70,15 @@ def test_packed_pieces_cover_every_document_without_gaps(docs, ids):
     assert all(n == 64 for _, _, n in long[1:]) and [s for _, s, _ in long] == np.cumsum([0] + [n for _, _, n in long])[:-1].tolist()
 
 
+def test_packed_sequences_hold_the_ids_of_every_document(docs, ids):
+    rows = packing.pack_documents(docs, capacity=64).collect()
+    assert all(len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32 for r in rows)
+    found = {}
+    for r in sorted(rows, key=lambda r: r.start):
+        found.setdefault(r.doc_id, []).extend(np.frombuffer(r.ids, "<u4").tolist())
+    assert found == {None if k == 3 else k: x + [packing.SEPARATOR_ID] for k, x in enumerate(ids)}
+
+
 def test_plan_is_close_to_the_lower_bound():
     lengths = np.random.default_rng(0).lognormal(6.3, 0.8, 40_000).clip(1, 2048).astype(int)
     counts = np.bincount(lengths, minlength=2049)
