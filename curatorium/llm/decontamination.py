@@ -7,6 +7,8 @@
 4. A candidate counts if passage and document share a long enough common subsequence of words.  Where
    that is moderate (a paraphrase), the document must also hold the words of the passage's last
    sentence, where a benchmark text has its answer.
+5. An unbroken run of `RUN` words in common is a copy too, however little of the passage it is.  Runs are
+   looked up in every document, whether its windows are candidates or not.
 
 Benchmarks are taken in blocks of `BLOCK` texts, so what a task holds is bounded.
 """
@@ -31,11 +33,23 @@ COSINE = 0.5
 HELD = 0.25  # share of the passage's vector that the window must hold
 COPIED, REWORDED, ANSWERED = 0.7, 0.4, 0.75  # shares of the passage's, and of its last sentence's, telling words
 
+RUN = 13  # words in a row that don't agree by chance
+
 
 class Passage(NamedTuple):
     item_id: int
     words: np.ndarray  # hashes, in order
     answer: np.ndarray  # hashes of the last sentence
+    runs: np.ndarray  # hashes of the runs of `RUN` words that begin in it
+
+
+def run_hashes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """One hash for the `RUN` words from each of `starts` on."""
+    total = np.zeros(len(starts), dtype=np.uint64)
+    with np.errstate(over="ignore"):
+        for k in range(RUN):
+            total = total * np.uint64(0x9E3779B97F4A7C15) + words[starts + k]
+    return total ^ (total >> np.uint64(32))
 
 
 def passages(items: list[tuple[int, str]]) -> list[Passage]:
@@ -47,7 +61,11 @@ def passages(items: list[tuple[int, str]]) -> list[Passage]:
             words = word_hashes(data, starts)[0]
         answer = np.concatenate([word_hashes(d, s)[0] for d, s in chunks(sentences[-1:])] or [words[:0]])
         parts = max(1, round(len(words) / PASSAGE))
-        found += [Passage(item_id, w, answer if k == parts - 1 else answer[:0]) for k, w in enumerate(np.array_split(words, parts)) if len(w)]
+        runs, at = run_hashes(words, np.arange(max(0, len(words) - RUN + 1))), 0
+        for k, w in enumerate(np.array_split(words, parts)):
+            if len(w):
+                found.append(Passage(item_id, w, answer if k == parts - 1 else answer[:0], np.unique(runs[at:at + len(w)])))
+            at += len(w)
     return found
 
 
@@ -136,20 +154,39 @@ class Index:
         vectors = np.array([self.terms[s].sum(axis=0) for s in self.sequences])
         self.lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
         self.vectors = vectors / self.lengths[:, None]
+        runs = np.concatenate([p.runs for p in block])
+        order = np.argsort(runs, kind="stable")
+        self.run_passages = np.repeat(np.arange(len(block)), [len(p.runs) for p in block])[order]
+        unique, first = np.unique(runs[order], return_index=True)
+        self.runs, self.run_edges = Vocabulary(unique), np.append(first, len(runs))
+        self.sizes = [len(p.words) for p in block]
         self.least = 0.25 * min((float((weights[s] ** 2).sum()) for s in self.sequences if len(s)), default=0.0)
 
     def _telling(self, hashes: np.ndarray) -> np.ndarray:
         number = self.vocabulary.find(hashes)[1]
         return number[self.weights[number] > 0]
 
+    def _copied_runs(self, hashes: np.ndarray, text: np.ndarray, at: np.ndarray) -> dict[tuple[int, int], float]:
+        """(text, passage) with a run in common, and the share of the passage's words in such runs; `at` are known words."""
+        if not len(self.runs.words) or len(at) < RUN:
+            return {}
+        starts = at[:1 - RUN][(at[RUN - 1:] - at[:1 - RUN] == RUN - 1) & (text[at[RUN - 1:]] == text[at[:1 - RUN]])]
+        place, number = self.runs.find(run_hashes(hashes, starts))
+        common: dict[tuple[int, int], set[int]] = {}
+        for of, k in zip(text[starts[place]].tolist(), number.tolist()):
+            for p in self.run_passages[self.run_edges[k]:self.run_edges[k + 1]].tolist():
+                common.setdefault((of, p), set()).add(k)
+        return {(of, p): min(1.0, (len(x) + RUN - 1) / self.sizes[p]) for (of, p), x in common.items()}
+
     def search(self, data: np.ndarray, starts: np.ndarray) -> set[tuple[int, int, float]]:
         """(text, passage, share of its words in common) for every confirmed passage."""
         hashes, text = word_hashes(data, starts)
         at, number = self.vocabulary.find(hashes)
+        found = self._copied_runs(hashes, text, at)
         telling = self.weights[number] > 0
         at, number = at[telling], number[telling]
         if not len(at):
-            return set()
+            return {(t, p, share) for (t, p), share in found.items()}
         first = np.searchsorted(text, np.arange(len(starts)))  # each text's first word
         cells = -(-np.diff(first) // CELL) + CELLS - 1  # empty cells keep texts apart
         offset = np.concatenate([[0], np.cumsum(cells)])
@@ -163,7 +200,6 @@ class Index:
         vectors = sum(rows[windows + k] for k in range(CELLS))
         along = vectors @ self.vectors.T
         near = (along >= COSINE * np.linalg.norm(vectors, axis=1)[:, None]) & (along >= HELD * self.lengths)
-        found: dict[tuple[int, int], float] = {}
         for w, p in zip(*np.nonzero(near)):
             of = int(np.searchsorted(offset, windows[w] + CELLS - 1, side="right") - 1)
             of = min(of, len(starts) - 2)

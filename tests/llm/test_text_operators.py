@@ -76,6 +76,15 @@ def test_copied_and_reworded_benchmark_passages_are_found(spark):
     assert decontamination.find_contaminated(table(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_an_excerpt_of_a_benchmark_text_is_found_without_its_end(spark):
+    random = np.random.default_rng(6)
+    items = [f"{sentence(random, 70)}. {sentence(random, 8)}." for _ in range(12)]
+    excerpt = lambda k, n: f"{sentence(random, 90)} {' '.join(items[k].split()[5:5 + n])} {sentence(random, 70)}"
+    texts = [excerpt(0, 42), excerpt(1, 13), excerpt(2, 8), sentence(random, 200)]
+    found = decontamination.find_contaminated(table(spark, texts), spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 0), (1, 1)}
+
+
 def test_secrets_found_by_pattern_and_by_format(spark):
     random = np.random.default_rng(7)
     # Credentials made up for this test.
