@@ -5,6 +5,7 @@ replaced.  A surrogate is the value enciphered under a secret key, character by
 class: digits stay digits, vowels stay vowels of the same script and case, signs stay.  The cipher is
 a Feistel network, hence a one-to-one mapping of values of one format: different persons stay
 different, and the same value gets the same surrogate in every document, without a table of values.
+Between the network and its inverse every character moves, so that no value is its own surrogate.
 Titles and the last letter of each name, which tell the gender, are kept.  Everything is DataFrame
 expressions.
 """
@@ -34,6 +35,7 @@ ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 CLASSES = (
     "0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "äöüáéíóúàèìòùâêîôû", "ÄÖÜÁÉÍÓÚÀÈÌÒÙÂÊÎÔÛ",
     "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ", "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ",
+    "åæøãõëïőűůěęąā", "ÅÆØÃÕËÏŐŰŮĚĘĄĀ", "çñšžčćłńśźżřďťňđğş", "ÇÑŠŽČĆŁŃŚŹŻŘĎŤŇĐĞŞ",
 )
 
 
@@ -41,38 +43,53 @@ def _digest(key: str, *parts: Column) -> Column:
     return F.sha2(F.concat_ws("\x1f", F.lit(key), *parts), 256)
 
 
-def _shifted(text: Column, digest: Column) -> Column:
-    """Move each character within its class by the steps that a digest gives."""
+def _shifted(text: Column, digest: Column, how: str = "on") -> Column:
+    """Move each character within its class by the steps that a digest gives: "on", "back", or "away", by one step at least."""
 
     def move(c: Column, k: Column) -> Column:
         step = F.conv(F.substr(digest, 2 * (k % 32) + 1, F.lit(2)), 16, 10).cast("int")
-        moved = F.when(c == "", c)
-        for letters in CLASSES:
-            at = F.instr(F.lit(letters), c)
-            moved = moved.when(at > 0, F.substr(F.lit(letters), (at - 1 + step) % len(letters) + 1, F.lit(1)))
-        return moved.otherwise(c)
+        letters = F.when(c == "", F.lit(None))
+        for x in CLASSES:
+            letters = letters.when(F.instr(F.lit(x), c) > 0, F.lit(x))
+
+        def moved(x: Column) -> Column:
+            n = F.length(x)
+            by = {"on": step, "back": n - step % n, "away": step % (n - 1) + 1}[how]
+            return F.coalesce(F.substr(x, (F.instr(x, c) - 1 + by) % n + 1, F.lit(1)), c)
+
+        return bound(letters, moved)
 
     return F.array_join(F.transform(F.split(text, ""), move), "")
 
 
+def _halves(a: Column, b: Column) -> Column:
+    return F.struct(a.alias("a"), b.alias("b"))
+
+
 def enciphered(value: Column, key: str) -> Column:
-    """A one-to-one mapping of strings that keeps the class of every character."""
+    """A one-to-one mapping of strings that keeps the class of every character, and no string with a character of `CLASSES`."""
     half = (F.length(value) / 2).cast("int")
-    start = F.struct(F.substr(value, F.lit(1), half).alias("a"), F.substr(value, half + 1, F.length(value)).alias("b"))
+    digest = lambda r, x: _digest(key, r.cast("string"), x)
     # Each round moves one half by a digest of the other.
-    rounds = F.aggregate(F.sequence(F.lit(1), F.lit(4)), start, lambda s, r: bound(
-        _digest(key, r.cast("string"), s["b"]), lambda d: F.struct(s["b"].alias("a"), _shifted(s["a"], d).alias("b"))))
-    return bound(rounds, lambda s: F.concat(s["a"], s["b"]))
+    there = F.aggregate(F.sequence(F.lit(1), F.lit(2)), _halves(F.substr(value, F.lit(1), half), F.substr(value, half + 1, F.length(value))),
+                        lambda s, r: bound(digest(r, s["b"]), lambda d: _halves(s["b"], _shifted(s["a"], d))))
+    away = bound(there, lambda s: _halves(*(_shifted(s[x], _digest(key, F.lit(x)), "away") for x in "ab")))
+    back = F.aggregate(F.sequence(F.lit(2), F.lit(1), F.lit(-1)), away,
+                       lambda s, r: bound(digest(r, s["a"]), lambda d: _halves(_shifted(s["b"], d, "back"), s["a"])))
+    return bound(back, lambda s: F.concat(s["a"], s["b"]))
 
 
 def _ip_surrogate(value: Column, key: str) -> Column:
-    """The same network over an address's two halves of 16 bits, so that every octet stays valid."""
+    """The same over an address's two halves of 16 bits, so that every octet stays valid."""
     octets = F.transform(F.split(value, r"\."), lambda x: x.cast("int"))
-    start = bound(octets, lambda o: F.struct((F.get(o, F.lit(0)) * 256 + F.get(o, F.lit(1))).alias("a"), (F.get(o, F.lit(2)) * 256 + F.get(o, F.lit(3))).alias("b")))
-    step = lambda s, r: F.conv(F.substr(_digest(key, r.cast("string"), s["b"].cast("string")), F.lit(1), F.lit(4)), 16, 10).cast("int")
-    rounds = F.aggregate(F.sequence(F.lit(1), F.lit(4)), start, lambda s, r: F.struct(s["b"].alias("a"), ((s["a"] + step(s, r)) % 65536).alias("b")))
+    start = bound(octets, lambda o: _halves(F.get(o, F.lit(0)) * 256 + F.get(o, F.lit(1)), F.get(o, F.lit(2)) * 256 + F.get(o, F.lit(3))))
+    number = lambda *parts: F.conv(F.substr(_digest(key, *parts), F.lit(1), F.lit(4)), 16, 10).cast("int")
+    step = lambda r, x: number(r.cast("string"), x.cast("string"))
+    there = F.aggregate(F.sequence(F.lit(1), F.lit(2)), start, lambda s, r: _halves(s["b"], (s["a"] + step(r, s["b"])) % 65536))
+    away = bound(there, lambda s: _halves(*((s[x] + number(F.lit(x)) % 65535 + 1) % 65536 for x in "ab")))
+    back = F.aggregate(F.sequence(F.lit(2), F.lit(1), F.lit(-1)), away, lambda s, r: _halves((s["b"] + 65536 - step(r, s["a"])) % 65536, s["a"]))
     part = lambda x: [F.shiftright(x, 8).cast("string"), (x % 256).cast("string")]
-    return bound(rounds, lambda s: F.concat_ws(".", *part(s["a"]), *part(s["b"])))
+    return bound(back, lambda s: F.concat_ws(".", *part(s["a"]), *part(s["b"])))
 
 
 def kind_of(value: Column) -> Column:
@@ -121,10 +138,4 @@ def collisions(docs: DataFrame, key: str) -> DataFrame:
 
 
 def run_replace_personal_data(spark: SparkSession, folder: str, key: str = "corpus") -> DataFrame:
-    """Surrogates for all documents, under the first of a few keys that a check of all values finds free of collisions."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    for attempt in range(8):
-        chosen = f"{key}-{attempt}"
-        if collisions(docs, chosen).isEmpty():
-            break
-    return replace_personal_data(docs, chosen)
+    return replace_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"), key)

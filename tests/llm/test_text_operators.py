@@ -109,6 +109,14 @@ def test_surrogates_keep_format_and_identity(spark):
     assert surrogates.collisions(table(spark, texts), "key").isEmpty()
 
 
+def test_no_short_name_is_its_own_surrogate(spark):
+    # Names made up for this test: every one of a capital consonant, a vowel and "e", and some of two letters.
+    names = [f"{a}{b}e" for a in "BCDFGHJKLMNPQRSTVWXYZ" for b in "aeiou"] + ["Li", "Wu", "Xu", "Ng", "Ño"]
+    docs = table(spark, [f"Mr {n}" for n in names] + [f"10.0.{k}.1" for k in range(50)])
+    for key in ("a", "b", "c"):
+        assert surrogates.collisions(docs, key).isEmpty()
+
+
 def test_toxic_words_and_stems_are_learned(spark):
     random = np.random.default_rng(11)
     texts = [f"{sentence(random, 40)} {'idiot' if k % 4 == 0 else 'ok'} {'zwqx' + sentence(random, 1) if k % 4 == 1 else ''} {sentence(random, 20)}" for k in range(400)]
