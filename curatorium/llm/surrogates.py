@@ -1,7 +1,7 @@
 """Replace personal data by surrogates that keep its type, format, script and gender.
 
 E-mail addresses, phone, card and social security numbers, IP addresses and names after a title are
-replaced.  A surrogate is the value enciphered under a secret key, character by character within its
+replaced, and so is every other mention of such a name in the same document.  A surrogate is the value enciphered under a secret key, character by character within its
 class: digits stay digits, vowels stay vowels of the same script and case, signs stay.  The cipher is
 a Feistel network, hence a one-to-one mapping of values of one format: different persons stay
 different, and the same value gets the same surrogate in every document, without a table of values.
@@ -18,7 +18,9 @@ from curatorium.llm.columns import bound
 from curatorium.llm.tables import read_table
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-TITLES = ("Mr", "Mrs", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Señora", "Sr", "Sra", "Г-н", "Г-жа", "Κύριος", "Κυρία")
+TITLES = ("Mr", "Mrs", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Señora", "Sr", "Sra", "Г-н", "Г-жа", "Κύριος", "Κυρία",
+          "Dr", "Dra", "Doctor", "Prof", "Professor", "Mx", "Mlle")
+_TITLE = rf"(?:{'|'.join(TITLES)})\.?"
 # By kind; a value belongs to the first pattern that matches at its place.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]*[A-Za-z0-9])+",
@@ -27,7 +29,7 @@ PATTERNS = {
              r"|(?<![\w+])\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,4}(?!\w)|(?<![\w.-])[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}(?![\w-])",
     "ssn": r"(?<![\w.-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
     "card": r"(?<![\w.+-])[0-9](?:[ -]?[0-9]){12,18}(?![\w-])",
-    "name": rf"(?<!\w)(?:{'|'.join(TITLES)})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
+    "name": rf"(?<!\w)(?:{_TITLE} )++\p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
@@ -101,8 +103,8 @@ def kind_of(value: Column) -> Column:
 
 
 def surrogate(value: Column, key: str) -> Column:
-    """The surrogate of one value found by `ANY`."""
-    names = F.transform(F.split(value, " "), lambda w, k: F.when(k == 0, w).otherwise(
+    """The surrogate of one value found by `ANY`, or of a name without its title."""
+    names = F.transform(F.split(value, " "), lambda w: F.when(w.rlike(f"^{_TITLE}$"), w).otherwise(
         F.concat(enciphered(F.substr(w, F.lit(1), F.length(w) - 1), key), F.right(w, F.lit(1)))))
     after = lambda pattern: F.regexp_extract(value, pattern, 0)
     kept = lambda prefix: F.concat(prefix, enciphered(F.substr(value, F.length(prefix) + 1, F.length(value)), key))
@@ -110,21 +112,31 @@ def surrogate(value: Column, key: str) -> Column:
     return bound(kind_of(value), lambda kind: F
                  .when(kind == "email", F.concat(enciphered(F.substr(value, F.lit(1), F.length(value) - F.length(domain)), key), domain))
                  .when(kind == "ip", _ip_surrogate(value, key))
-                 .when(kind == "name", F.array_join(names, " "))
+                 .when((kind == "name") | value.rlike(r"^\p{L}+$"), F.array_join(names, " "))
                  .otherwise(kept(after(r"^(?:\+[0-9]{1,3}(?=[ .(-]))?"))))
 
 
+def _with_mentions(found: Column) -> Column:
+    """`ANY`, and the words of all names among the values found, wherever they stand alone."""
+    words = F.array_distinct(F.flatten(F.transform(F.filter(found, lambda v: v.rlike(f"^{_TITLE} ")), lambda v: F.split(v, " "))))
+    names = F.filter(words, lambda w: ~w.rlike(f"^{_TITLE}$"))
+    return F.when(F.size(names) > 0, F.concat(F.lit(rf"{ANY}|(?<![\p{{L}}\p{{N}}_])(?:"), F.array_join(names, "|"), F.lit(r")(?![\p{L}\p{N}_])")))
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """`docs` with surrogates in `text`, and `n_replaced`; other columns stay.
 
     Null texts stay null, with 0 replaced.
     """
-    found = docs.withColumn("_found", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
+    found = docs.withColumn("_found", F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).withColumn("_pattern", _with_mentions(F.col("_found")))
+    found = found.withColumn("_found", F.when(F.col("_pattern").isNull(), F.col("_found")).otherwise(
+        F.regexp_extract_all("text", F.col("_pattern"), F.lit(0))))
     new = F.concat(F.transform("_found", lambda v: surrogate(v, key)), F.array(F.lit("")))
-    text = F.array_join(F.zip_with(F.split("text", ANY, -1), new, lambda a, b: F.concat(a, b)), "")
+    parts = F.split("text", F.coalesce("_pattern", F.lit(ANY)), -1)
+    text = F.array_join(F.zip_with(parts, new, lambda a, b: F.concat(a, b)), "")
     return found.withColumns({
         "text": F.when(F.size("_found") > 0, text).otherwise(F.col("text")),
-        "n_replaced": F.greatest(F.size("_found"), F.lit(0)).cast("bigint")}).drop("_found")
+        "n_replaced": F.greatest(F.size("_found"), F.lit(0)).cast("bigint")}).drop("_found", "_pattern")
 
 
 def collisions(docs: DataFrame, key: str) -> DataFrame:

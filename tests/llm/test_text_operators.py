@@ -117,6 +117,15 @@ def test_no_short_name_is_its_own_surrogate(spark):
         assert surrogates.collisions(docs, key).isEmpty()
 
 
+def test_later_mentions_of_a_name_get_its_surrogate(spark):
+    # Names made up for this test.
+    texts = ["Mrs Smith called. Smith said: Smithers, ask Prof. Dr. Jane Miller. Miller's out.", "Smith and Miller"]
+    new = [r.text for r in surrogates.replace_personal_data(table(spark, texts), "key").orderBy("doc_id").collect()]
+    found = re.fullmatch(r"Mrs (\w+) called\. (\w+) said: Smithers, ask Prof\. Dr\. (\w+) (\w+)\. (\w+)'s out\.", new[0])
+    assert found[1] == found[2] != "Smith" and found[3] != "Jane" and found[4] == found[5] != "Miller"
+    assert new[1] == texts[1]
+
+
 def test_toxic_words_and_stems_are_learned(spark):
     random = np.random.default_rng(11)
     texts = [f"{sentence(random, 40)} {'idiot' if k % 4 == 0 else 'ok'} {'zwqx' + sentence(random, 1) if k % 4 == 1 else ''} {sentence(random, 20)}" for k in range(400)]
