@@ -122,10 +122,10 @@ def _search_block(docs: DataFrame, items: DataFrame, top: int) -> DataFrame:
     # The best classes hold the best documents: each has a member that no document of a later class precedes.
     place = Window.partitionBy("item").orderBy(F.desc("score"), "first_id")
     best = stored(best.withColumn("place", F.row_number().over(place)).where(f"place <= {top}"), "best-classes")
-    named = best.select(*bag).distinct().withColumn("hash", F.xxhash64(*bag))
-    members = weighted.withColumn("hash", F.xxhash64(*bag)).join(named, ["hash", *bag])
-    members = members.withColumn("place", F.row_number().over(Window.partitionBy("hash", *bag).orderBy("doc_id"))).where(f"place <= {top}")
-    ranked = best.drop("place", "first_id").join(members.drop("place", "hash"), bag).withColumn(
+    hashes = best.select(F.xxhash64(*bag).alias("hash")).distinct()  # at most `top` for each item of the block
+    members = weighted.withColumn("hash", F.xxhash64(*bag)).join(F.broadcast(hashes), "hash", "left_semi").drop("hash")
+    members = members.withColumn("place", F.row_number().over(Window.partitionBy(*bag).orderBy("doc_id"))).where(f"place <= {top}")
+    ranked = best.drop("place", "first_id").join(members.drop("place"), bag).withColumn(
         "rank", F.row_number().over(Window.partitionBy("item").orderBy(F.desc("score"), "doc_id"))).where(f"rank <= {top}")
 
     ids = docs.sparkSession.createDataFrame([(k, i) for k, i in enumerate(asked)],
