@@ -15,7 +15,7 @@ groups: every pair between different groups that could be similar is compared.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,6 +29,7 @@ NGRAM, PERCENT = 5, 80
 SLOT_BITS = 20  # n-grams are counted in 2^20 slots, whatever the size of the corpus
 COMMON = 10_000  # n-grams counted this much above the average are joined without being sorted together first
 STAR_ROUNDS = 3
+CROWDED = 20  # pairs for each row from which on a large group is first reduced to its parts
 PARITY = 512
 _REST = np.uint64(64 - SLOT_BITS)
 _LOW = np.uint64((1 << (64 - SLOT_BITS)) - 1)
@@ -141,20 +142,19 @@ def signatures(docs: DataFrame, order: RareFirst, size: int, percent: int) -> Da
 
 
 def ngram_sets(docs: DataFrame, classes: DataFrame, order: RareFirst, size: int) -> DataFrame:
-    """(class, size, parity, ngrams) of the given classes, each read from one of its documents."""
+    """(class, ngrams) of the given classes (class, key, doc_id), each read from one of its documents."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = _WordHashes()
         for batch in batches:
             sets = [order.ordered_set(ngram_hashes(text, size, hashes)) for text in batch["text"]]
             right = [_key(s) == key for s, key in zip(sets, batch["key"])]  # ids may repeat with other texts
-            yield batch[["class", "size", "parity"]].assign(ngrams=[_signed(s) for s in sets])[right]
+            yield pd.DataFrame({"class": batch["class"], "ngrams": [_signed(s) for s in sets]})[right]
 
     few = classes.count() <= BROADCAST_ROWS
-    named = classes.withColumnRenamed("doc_id", "named_id")
+    named = classes.select("class", "key", F.col("doc_id").alias("named_id"))
     texts = docs.select("doc_id", "text").join(F.broadcast(named) if few else named, F.col("doc_id").eqNullSafe(F.col("named_id")))
-    return texts.select("class", "size", "parity", "key", "text").mapInPandas(
-        read, "class long, size long, parity array<long>, ngrams array<long>")
+    return texts.select("class", "key", "text").mapInPandas(read, "class long, ngrams array<long>")
 
 
 def _may_match(a: str, b: str, percent: int) -> Column:
@@ -165,14 +165,15 @@ def _may_match(a: str, b: str, percent: int) -> Column:
     return lengths & ((100 + percent) * after >= percent * sizes)
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar, each compared once."""
-    bits = sets.select(F.col("class"), "size", "parity")
-    left, right = (bits.select(*(F.col(c).alias(f"{c}_{s}") for c in bits.columns)) for s in "ab")
+def similar_pairs(pairs: DataFrame, classes: DataFrame, read_sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar, each compared once; only sets that the parity bits leave in are read."""
+    left, right = (classes.select(*(F.col(c).alias(f"{c}_{s}") for c in ("class", "size", "parity"))) for s in "ab")
     differ = sum((F.bit_count(F.col("parity_a")[k].bitwiseXOR(F.col("parity_b")[k])) for k in range(PARITY // 64)), F.lit(0))
     sizes = F.col("size_a") + F.col("size_b")
-    close = pairs.distinct().join(left, F.col("a") == F.col("class_a")).join(right, F.col("b") == F.col("class_b")).where(
-        (100 + percent) * (sizes - differ) >= 2 * percent * sizes).select("a", "b")
+    close = stored(pairs.distinct().join(left, F.col("a") == F.col("class_a")).join(right, F.col("b") == F.col("class_b")).where(
+        (100 + percent) * (sizes - differ) >= 2 * percent * sizes).select("a", "b"), "candidate-pairs")
+    wanted = close.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    sets = stored(read_sets(classes.join(wanted, "class", "left_semi")), "ngram-sets")
     whole = close.join(sets.select(F.col("class").alias("b"), F.col("ngrams").alias("of_b")), "b").join(
         sets.select(F.col("class").alias("a"), F.col("ngrams").alias("of_a")), "a")
     common = F.size(F.array_intersect("of_a", "of_b"))
@@ -187,7 +188,13 @@ def _between_groups(rows: DataFrame, links: DataFrame) -> DataFrame:
     return stored(rows.join(across.select("token"), "token", "left_semi"), "shared-ngrams")
 
 
-def similarity_links(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _crowded(rows: DataFrame) -> bool:
+    """Whether joining all rows of each n-gram would give many times more pairs than there are rows."""
+    left = rows.groupBy("token").count().agg(F.sum("count").alias("rows"), F.sum(F.col("count").cast("double") ** 2).alias("pairs")).first()
+    return (left.pairs or 0) > CROWDED * (left.rows or 0)
+
+
+def similarity_links(shared: DataFrame, classes: DataFrame, read_sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Links (a, b) that connect exactly the classes which similar pairs connect.
 
     `shared` holds the prefix n-grams (token, class, size, pos) that several classes may have.
@@ -195,16 +202,20 @@ def similarity_links(shared: DataFrame, sets: DataFrame, percent: int) -> DataFr
     links = None
     rows = shared.withColumn("group", F.col("class"))
     for _ in range(STAR_ROUNDS):
+        if not _crowded(rows):
+            break
         centre = rows.groupBy("token").agg(F.min(F.struct("pos", "class", "size", "group")).alias("c")).select("token", "c.*")
         star = rows.alias("x").join(centre.alias("y"), "token").where((F.col("x.group") != F.col("y.group")) & _may_match("x", "y", percent))
-        found = similar_pairs(star.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")), sets, percent)
-        links = stored(found if links is None else links.unionByName(found), "similar-pairs")
+        ends = F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")
+        found = stored(similar_pairs(star.select(*ends), classes, read_sets, percent), "similar-pairs")
+        if found.isEmpty():
+            break
+        links = found if links is None else links.unionByName(found)
         rows = _between_groups(rows, links)
-        if rows.isEmpty():
-            return links
     rest = rows.alias("x").join(rows.alias("y"), "token").where(
         (F.col("x.class") < F.col("y.class")) & (F.col("x.group") != F.col("y.group")) & _may_match("x", "y", percent))
-    return links.unionByName(similar_pairs(rest.select(F.col("x.class").alias("a"), F.col("y.class").alias("b")), sets, percent))
+    found = similar_pairs(rest.select(F.col("x.class").alias("a"), F.col("y.class").alias("b")), classes, read_sets, percent)
+    return found if links is None else links.unionByName(found)
 
 
 def similar_documents(docs: DataFrame, size: int = NGRAM, percent: int = PERCENT) -> DataFrame:
@@ -219,18 +230,18 @@ def similar_documents(docs: DataFrame, size: int = NGRAM, percent: int = PERCENT
     """
     order = RareFirst(slot_counts(docs, size))
     signed = stored(signatures(docs, order, size, percent).withColumn("row", F.monotonically_increasing_id()), "ngram-signatures")
-    classes = stored(signed.where("n_shingles > 0").groupBy("key").agg(
+    classes = signed.where("n_shingles > 0").groupBy("key").agg(
         F.min("row").alias("class"), F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"),
-        F.first("parity").alias("parity"), F.first("prefix").alias("prefix")), "ngram-classes")
-
+        F.first("parity").alias("parity"), F.first("prefix").alias("prefix"))
     tokens = classes.select("class", "size", F.posexplode("prefix").alias("pos", "token"))
+    classes = stored(classes.drop("prefix"), "ngram-classes")
+
     common = F.col("token") >= F.lit(order.common_from) if order.common_from < 1 << 63 else F.lit(False)
     seen = tokens.where(~common).withColumn("seen", F.count(F.lit(1)).over(Window.partitionBy("token"))).where("seen > 1").drop("seen")
     shared = stored(seen.unionByName(tokens.where(common)), "shared-ngrams")
 
-    wanted = stored(classes.drop("prefix").join(shared.select("class").distinct(), "class", "left_semi"), "candidates")
-    sets = stored(ngram_sets(docs, wanted, order, size), "ngram-sets")
-    groups = connected_components(similarity_links(shared, sets, percent)).withColumnRenamed("node", "class")
+    links = similarity_links(shared, classes, lambda wanted: ngram_sets(docs, wanted, order, size), percent)
+    groups = connected_components(links).withColumnRenamed("node", "class")
 
     labelled = classes.select("key", "class", "doc_id").join(groups, "class", "left").withColumn("component", F.coalesce("component", "class"))
     named = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -55,9 +55,9 @@ def test_matches_all_pairs(spark):
     assert sorted(map(tuple, similar_documents(table).collect()), key=str) == all_pairs(docs)
 
 
-def test_common_ngrams_and_single_rounds_change_nothing(spark, monkeypatch):
+def test_common_ngrams_and_star_rounds_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(similarity_join, "COMMON", 3)
-    monkeypatch.setattr(similarity_join, "STAR_ROUNDS", 1)
+    monkeypatch.setattr(similarity_join, "CROWDED", 1)
     docs = documents()
     table = spark.createDataFrame(docs, "doc_id long, text string")
     assert sorted(map(tuple, similar_documents(table).collect()), key=str) == all_pairs(docs)
