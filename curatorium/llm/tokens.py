@@ -3,7 +3,8 @@
 Byte-level BPE splits a text before it merges, and no split piece holds a non-space character
 followed by white space.  So a text may be cut before each space or line feed, every distinct cut
 encoded once per worker, and the ids put together again.  A text in which white space stands next to
-other white space could be split differently there and is encoded as a whole.
+other white space could be split differently there and is encoded as a whole, and so is a text that
+spells out one of the tokenizer's added tokens.
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ class WordCachingEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True
+        added = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._added = re.compile("|".join(added) or r"(?!)")
         self._words: dict[str, bytes] = {}  # ids of a space and the word
         self._signs: dict[str, bytes] = {}
 
@@ -58,7 +60,7 @@ class WordCachingEncoder:
         edges: list[int | None] = []  # where a text's cuts end; None if it is encoded as a whole
         firsts: list[str] = []
         for text in texts:
-            if text and _UNSAFE.search(text):
+            if text and (_UNSAFE.search(text) or self._added.search(text)):
                 edges.append(None)
                 firsts.append(text)
             else:

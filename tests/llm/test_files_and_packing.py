@@ -5,12 +5,13 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from curatorium.llm import packing, token_files
 from curatorium.llm.tokens import WordCachingEncoder, default_tokenizer_file
 
 # Invented texts with awkward white space, signs and scripts.
-TEXTS = ["", None, " ", "a  b", "a \n b c", "it's we'll\ndon't", "½ a½b ²", "a _b_ c_d", "Ünï cödé\n\nx", "<|endoftext|> x",
+TEXTS = ["", None, " ", "a  b", "a \n b c", "it's we'll\ndon't", "½ a½b ²", "a _b_ c_d", "Ünï cödé\n\nx", "<|endoftext|> x", "a b<|endoftext|>c d",
          "a ", "\n\n a", "日本 語 a", "x.\nit's\nd", "one two. " * 900, "same", "same"]
 
 
@@ -23,7 +24,7 @@ def docs(spark):
 @pytest.fixture(scope="module")
 def ids():
     """Each text's ids straight from the tokenizer."""
-    tokenizer = WordCachingEncoder(default_tokenizer_file())._tokenizer
+    tokenizer = Tokenizer.from_file(default_tokenizer_file())
     return [tokenizer.encode(t or "", add_special_tokens=False).ids for t in TEXTS]
 
 
@@ -66,7 +67,7 @@ def test_packed_pieces_cover_every_document_without_gaps(docs, ids):
         places.sort()
         assert [a for a, _ in places] == np.cumsum([0] + [n for _, n in places])[:-1].tolist()
         assert sum(n for _, n in places) <= 64
-    long = sorted((r.piece, r.start, r.length) for r in rows if r.doc_id == 14)
+    long = sorted((r.piece, r.start, r.length) for r in rows if r.doc_id == 15)
     assert all(n == 64 for _, _, n in long[1:]) and [s for _, s, _ in long] == np.cumsum([0] + [n for _, _, n in long])[:-1].tolist()
 
 
