@@ -23,11 +23,13 @@ from pyspark.sql.types import StringType
 
 from curatorium.llm.tables import read_table
 
+# As in browsers, a quote opens a value only after an equals sign, and what the page leaves open runs to its end.
+_ATTRIBUTES = r"(?>[^>=]|=\s*+(?:\"[^\"]*+\"|'[^']*+')?)*+"
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"  # comment
-    r"|<(script|style|noscript|template|textarea|title|iframe|svg|math|object|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"  # not running text
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"  # tag
-    r"|<[!?][^>]*>",  # doctype, processing instruction
+    r"|<(script|style|noscript|template|textarea|title|iframe|svg|math|object|select)\b" + _ATTRIBUTES + r">.*?(?:</\1\s*>|\Z)"  # not running text
+    r"|<(/?)([a-zA-Z][^\s/>]*+)(" + _ATTRIBUTES + r")(?:>|\Z)"  # tag
+    r"|<[!?][^>]*+(?:>|\Z)",  # doctype, processing instruction
     re.S | re.I)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rt s samp small "
@@ -41,6 +43,7 @@ _BOILERPLATE_NAMES = re.compile(
     r"sponsored|subscribe|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？؟]")
 NAMED = 0.01  # weight of text in a form or in an element named like boilerplate
+DEEPEST = 512  # text nested deeper belongs to the element at this depth, as in browsers
 WRAPPED = 0.75  # an element with this share of the page's text wraps the page, whatever its name
 
 
@@ -51,31 +54,42 @@ class Node(NamedTuple):
     article: str  # path of the innermost article around it
     named: tuple[tuple[int, str], ...]  # number and path of each form, or element named like boilerplate, around it
 
+    @property
+    def place(self) -> tuple[str, str, int]:
+        """Equal for texts with the same path, article and named elements (which share one tuple)."""
+        return self.path, self.article, id(self.named)
+
 
 def text_nodes(html: str) -> list[Node]:
     """The page's blocks of text in page order, each with its tag path."""
     nodes: list[Node] = []
-    stack: list[tuple[str, bool, str, tuple[tuple[int, str], ...]]] = []  # tag, then as in `Node`
+    stack: list[tuple[str, str, bool, str, tuple[tuple[int, str], ...]]] = []  # tag, path, then as in `Node`
+    opened: dict[str, int] = defaultdict(int)  # elements on the stack, by tag
+    too_deep: dict[str, int] = defaultdict(int)  # open elements that aren't on the stack
     held: list[str] = []
-    outside = (False, "", ())
-    where = ("", *outside)
-
-    def path() -> str:
-        return "/".join(x[0] for x in stack if x[0] not in _INLINE)
+    outside = ("", False, "", ())
+    where, blank = outside, True  # place of the held text, and whether it is only white space so far
 
     def close_block() -> None:
+        nonlocal blank
         text = " ".join(unescape("".join(held)).split())
         held.clear()
+        blank = True
         if text:
             nodes.append(Node(where[0], text, *where[1:]))
 
     def add(text: str) -> None:
-        nonlocal where
+        nonlocal where, blank
         if text:
-            if not held or not "".join(held).strip():
-                where = (path(), *(stack[-1][1:] if stack else outside))
+            if blank:
+                where, blank = stack[-1][1:] if stack else outside, text.isspace()
             held.append(text)
 
+    def close(depth: int) -> None:
+        for element in stack[depth:]:
+            opened[element[0]] -= 1
+        del stack[depth:]
+
     at = 0
     for m in _MARKUP.finditer(html):
         add(html[at:m.start()])
@@ -88,28 +102,36 @@ def text_nodes(html: str) -> list[Node]:
         elif tag == "br":
             held.append(" ")
         if closing:
+            if too_deep[tag]:
+                too_deep[tag] -= 1
+                continue
+            if not opened[tag]:
+                continue
             depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None)
             if depth is not None and (tag not in _INLINE or all(x[0] in _INLINE for x in stack[depth:])):
-                if stack[depth][1:] != (stack[depth - 1][1:] if depth else outside):
+                if stack[depth][2:] != (stack[depth - 1][2:] if depth else outside[1:]):
                     close_block()
-                del stack[depth:]
+                close(depth)
             continue
         if tag in _VOID:
             continue
         if tag not in _INLINE:  # a new block ends an open paragraph, with what was left open in it
             depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] not in _INLINE), None)
             if depth is not None and stack[depth][0] == "p":
-                del stack[depth:]
-        boilerplate, article, named = stack[-1][1:] if stack else outside
+                close(depth)
+        if len(stack) >= DEEPEST:
+            too_deep[tag] += 1
+            continue
+        above, boilerplate, article, named = stack[-1][1:] if stack else outside
         names = " ".join(next(filter(None, x), "") for x in _NAMES.findall(rest)) if rest else ""
         own = tag == "form" or tag not in ("html", "body") and bool(names and _BOILERPLATE_NAMES.search(names))
         if own and tag in _INLINE:
             close_block()
         if not rest.rstrip().endswith("/") or tag not in ("path", "use"):
-            stack.append((tag, boilerplate or tag in _BOILERPLATE_TAGS or tag == "header" and not article, article, named))
-            if own or tag in _ARTICLE_TAGS:
-                here = path()
-                stack[-1] = (*stack[-1][:2], here if tag in _ARTICLE_TAGS else article, (*named, (m.start(), here)) if own else named)
+            opened[tag] += 1
+            here = above if tag in _INLINE else f"{above}/{tag}"
+            stack.append((tag, here, boilerplate or tag in _BOILERPLATE_TAGS or tag == "header" and not article,
+                          here if tag in _ARTICLE_TAGS else article, (*named, (m.start(), here)) if own else named))
     add(html[at:])
     close_block()
     return nodes
@@ -137,19 +159,23 @@ def name_weights(nodes: list[Node]) -> np.ndarray:
     """
     if not any(n.named for n in nodes):
         return np.ones(len(nodes))
-    size, articles = defaultdict(int), defaultdict(int)
-    wrappers, total, total_articles = set(), 0, 0
+    size, articles, length = defaultdict(int), defaultdict(int), defaultdict(int)
     for n in nodes:
-        marked = len(n.text) if n.article and all(path != n.article for _, path in n.named) else 0
-        total, total_articles = total + len(n.text), total_articles + marked
+        length[n.place] += len(n.text)
+    places = {n.place: n for n in nodes}
+    wrappers, total, total_articles = set(), sum(length.values()), 0
+    for place, n in places.items():
+        marked = length[place] if n.article and all(path != n.article for _, path in n.named) else 0
+        total_articles += marked
         for number, path in n.named:
             articles[number] += marked
             if n.path != path:
-                size[number] += len(n.text)
+                size[number] += length[place]
                 if n.path.endswith("/h1"):
                     wrappers.add(number)
     wrappers |= {k for k, x in size.items() if x >= WRAPPED * total or articles[k] and 2 * articles[k] >= total_articles}
-    return np.array([1 if all(k in wrappers for k, _ in n.named) else NAMED for n in nodes])
+    weights = {place: 1 if all(k in wrappers for k, _ in n.named) else NAMED for place, n in places.items()}
+    return np.array([weights[n.place] for n in nodes])
 
 
 def node_scores(nodes: list[Node]) -> np.ndarray:
@@ -172,7 +198,7 @@ def main_text(html: str | None, threshold: float = 0.2) -> str:
         return ""
     scores = node_scores(nodes)
     mean = np.average(scores, weights=[len(n.text) for n in nodes])
-    group = [(n.path, n.article, n.named) for n in nodes]
+    group = [n.place for n in nodes]
     best = defaultdict(float)
     for g, score in zip(group, scores):
         best[g] = max(best[g], score)

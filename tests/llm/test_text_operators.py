@@ -172,3 +172,20 @@ def test_wrappers_named_like_boilerplate_keep_the_main_text(wrapper):
     end, side = f"</{wrapper.split()[0]}>", "<div class=sidebar><p>Popular, now.</p></div>"
     assert page_text.main_text(f"<body><{wrapper}><article>{LONG}</article>{side}{end}<div>More</div></body>") == LONG_TEXT
     assert page_text.main_text(f"<body><{wrapper}><div>{LONG}</div>{side}{end}</body>") == LONG_TEXT
+
+
+@pytest.mark.parametrize("tag", ['p class="x""', "p title='it's'", 'p class="a > b"', "p data-x=1'", 'p "', "p a = 'b' c"])
+def test_broken_attributes_leave_no_markup(tag):
+    assert page_text.main_text(f"<div>{LONG}<{tag}>A last line, of the same kind. It ends here.</p></div>") == f"{LONG_TEXT}\nA last line, of the same kind. It ends here."
+
+
+@pytest.mark.parametrize("part", ["<b>word, </b>", "<b>word, ", "<a ", "<b> </i>", "<div>x, y. ", "<!", "<script ", "<p a='", "</b", "<b><div></b>", "<form>a, b. "])
+def test_time_grows_with_the_page(part):
+    import time
+
+    def seconds(size):
+        page, start = part * (size // len(part)), time.perf_counter()
+        page_text.main_text(page)
+        return time.perf_counter() - start
+
+    assert seconds(2_000_000) < 12 * max(seconds(250_000), 0.05)
