@@ -11,6 +11,9 @@ from pyspark.sql import Column, functions as F
 # Text values a transcription batch uses for "no value"; compared after trimming.
 NULL_TOKENS = ("", "nan", "NaN", "None", "<NA>", "NULL", "NA")
 
+# Spellings of true; any other text is false.
+TRUE_WORDS = ("true", "t", "1", "yes", "y")
+
 # Identification qualifiers, in rising precedence: when several appear, the last one listed wins.
 QUALIFIERS = ("cf.", "aff.", "vel aff.", "sec.")
 
@@ -54,9 +57,9 @@ def is_blank(c) -> Column:
 
 
 def read_bool(c) -> Column:
-    """True for 'true' or 't' in any case (trimmed), null for null, false otherwise."""
+    """True for a word in `TRUE_WORDS` in any case (trimmed), null for null, false otherwise."""
     c = col_(c)
-    return F.when(c.isNull(), F.lit(None).cast("boolean")).otherwise(F.lower(strip_ws(c)).isin("true", "t"))
+    return F.when(c.isNull(), F.lit(None).cast("boolean")).otherwise(F.lower(strip_ws(c)).isin(*TRUE_WORDS))
 
 
 def pad_digits(digits: Column, width: int) -> Column:

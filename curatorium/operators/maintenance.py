@@ -224,10 +224,11 @@ class UnknownBatchError(ValueError):
 
 
 def undo_batch(tables: dict[str, DataFrame], taxon: DataFrame, image_registry: DataFrame, agent_id: int,
-               start: dt.datetime, end: dt.datetime, check: bool = True) -> DataFrame:
+               start: dt.datetime, end: dt.datetime, check: bool = True, keep_older_uploads: bool = False) -> DataFrame:
     """Everything one loader created inside a batch window, in delete order, plus emptied taxon leaves.
 
     Registry rows go with their deleted attachments; collector entries live inside their events.
+    `keep_older_uploads` spares those that were registered before the window.
     An unknown or empty batch raises `UnknownBatchError` instead of returning nothing.
     """
     from curatorium.operators.tree import prune_batch
@@ -238,6 +239,8 @@ def undo_batch(tables: dict[str, DataFrame], taxon: DataFrame, image_registry: D
     locations = rows["attachment"].select(F.col("AttachmentLocation").alias("internal_filename")).filter(
         F.col("internal_filename").isNotNull()).distinct()
     reg = image_registry.join(locations, "internal_filename", "left_semi")
+    if keep_older_uploads:
+        reg = reg.filter(F.col("datetime") >= lo)
     parts = [deleted(rows[t], t, CREATED_TABLES[t]) for t in DELETE_ORDER if t in CREATED_TABLES]
     parts += [deleted(taxa, "taxon", "TaxonID"), deleted(reg, "image_registry", "id")]
     out = parts[0]

@@ -228,14 +228,14 @@ def pick_best_matches(names: DataFrame, taxon: DataFrame) -> DataFrame:
 def apply_name_matches(composed: DataFrame, taxon: DataFrame) -> DataFrame:
     """Final fullname and TaxonID per record from the name-service columns.
 
-    Hybrids get their whole name back; a confident (>= 0.99) different match for a defaulted rank
-    is adopted with ' subsp. ' written ' var. '; qualifiers are stripped; then lookup_taxa.
+    Hybrids get their whole name back; elsewhere a confident (>= 0.99) different match for a defaulted
+    rank is adopted with ' subsp. ' written ' var. '; qualifiers are stripped; then lookup_taxa.
     """
     score = X.to_number("overall_score")
     matched = X.blank_to_null("name_matched")
     hybrid = F.coalesce(F.col("Hybrid").cast("boolean"), F.lit(False))
     restored = F.when(hybrid, F.coalesce(F.col("hybrid_base"), F.col("fullname"))).otherwise(F.col("fullname"))
-    adopt = (F.col("rank1_defaulted") & matched.isNotNull() & ~matched.eqNullSafe(restored)
+    adopt = (~hybrid & F.col("rank1_defaulted") & matched.isNotNull() & ~matched.eqNullSafe(restored)
              & F.coalesce(score >= CONFIDENT_SCORE, F.lit(False)))
     name = F.when(adopt, F.replace(matched, F.lit(" subsp. "), F.lit(" var. "))).otherwise(restored)
     stripped = X.strip_qualifiers(name)
@@ -296,13 +296,13 @@ LEVELS = ("genus", "species", "first_intra", "full")
 
 
 def lineage(df: DataFrame) -> DataFrame:
-    """Explode each line's lineage (Genus, gen_spec, first_intra, fullname; nulls and repeats dropped,
-    the lowest level kept for a repeated name) into (node, level, depth, parent_name)."""
+    """Explode each line's lineage (Genus, gen_spec, first_intra, fullname; nulls dropped) into
+    (node, level, depth, parent_name).  A repeated name keeps its first place and takes its lowest level."""
     items = F.array(*[F.struct(F.col(c).alias("name"), F.lit(lv).alias("level"))
                       for c, lv in zip(("_Genus", "gen_spec", "first_intra", "fullname"), LEVELS)])
     present = F.filter(items, lambda x: x["name"].isNotNull())
-    unique = F.filter(present, lambda x, i: ~F.exists(F.slice(present, i + 2, F.greatest(F.size(present), F.lit(1))),
-                                                     lambda y: y["name"] == x["name"]))
+    first = F.filter(present, lambda x, i: ~F.exists(F.slice(present, F.lit(1), i), lambda y: y["name"] == x["name"]))
+    unique = F.transform(first, lambda x: F.try_element_at(F.filter(present, lambda y: y["name"] == x["name"]), F.lit(-1)))
     out = df.withColumn("_lin", unique).select("*", F.posexplode("_lin").alias("depth", "_n"))
     parent = F.when(F.col("depth") == 0, F.col("_Family")).otherwise(
         F.get(F.col("_lin"), (F.col("depth") - 1).cast("int"))["name"])
@@ -399,7 +399,7 @@ def normalize_columns(df: DataFrame, order: list[str] | None = None) -> DataFram
     plain = {c.lower().replace(" ", "").removeprefix("is"): c for c in df.columns}
     headers = {name: plain.get(name.lower()) for name in TAXON_COLUMNS}
     taxa = {name: F.col(f"`{header}`") if header else F.lit("") for name, header in headers.items()}
-    taxa["Hybrid"] = F.coalesce(F.lower(X.strip_ws(taxa["Hybrid"].cast("string"))).isin("true", "t", "1", "yes", "y"), F.lit(False))
+    taxa["Hybrid"] = F.coalesce(F.lower(X.strip_ws(taxa["Hybrid"].cast("string"))).isin(*X.TRUE_WORDS), F.lit(False))
     others = [F.col(f"`{c}`") for c in df.columns if c not in headers.values()]
     if "CSV_batch" not in df.columns:
         others.append(F.lit("batch_1").alias("CSV_batch"))

@@ -7,12 +7,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from curatorium.functions import paths as P
+from curatorium.functions import text as X
 from curatorium.operators import freeform as FF
 from curatorium.operators.changes import Changes
 from curatorium.operators.listing import under_root
-from curatorium.operators.registry import attachment_rows, create_attachments, internal_name, register_assets
+from curatorium.operators.numbering import assign_ids, table_max
+from curatorium.operators.assets import assign_ordinals
+from curatorium.operators.registry import internal_name, register_assets
 from curatorium.plans import RUN_TIME
+from curatorium.plans.maintenance import fit_to_widths
 from curatorium.profiles import INVERTEBRATES, Profile
+from curatorium.schemas import LINKS
 from curatorium.session import materialize
 from curatorium.sources.sinks import write_tsv
 from curatorium.sources.tables import Catalog
@@ -23,7 +28,45 @@ def analyzed(cat: Catalog, profile: Profile = INVERTEBRATES) -> DataFrame:
                                             profile.root, profile.registry_collection))
 
 
-def import_iz_images(cat: Catalog, profile: Profile = INVERTEBRATES, actor: int = 5,
+def attachments_with_rights(files: DataFrame, links: DataFrame, cat: Catalog, profile: Profile, actor: int,
+                            run_time: dt.datetime) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(attachment rows, links, cut values) of newly loaded files.
+
+    A file gives one attachment with its rights metadata, however many specimens it shows; `links` holds
+    a row for each of them, and the attachment row itself names the lowest.  The creator written in a
+    sidecar is matched with an agent by name; if it is an agent's id, that agent also counts as the one
+    who made the row, in place of `actor`.  Texts are cut to the catalog's widths, and every file whose
+    values were cut is reported with the columns.
+    """
+    links = assign_ordinals(links.select("CollectionObjectID", "path").distinct(), cat["attachment"], "Ordinal")
+    first = links.groupBy("path").agg(F.min(F.struct("CollectionObjectID", "Ordinal")).alias("first")).select("path", "first.*")
+    rows = assign_ids(files.join(first, "path"), table_max(cat["attachment"], "AttachmentID"), ["path"], "AttachmentID")
+
+    rows = rows.withColumn("creator_name", X.strip_ws("creator"))
+    names = rows.select(F.col("creator_name").alias("name")).filter(F.col("name").isNotNull() & ~F.col("name").rlike("^[0-9]*$")).distinct()
+    people = FF.fuzzy_match_agents(names, cat["agent"]).select(F.col("name").alias("creator_name"), F.col("AgentID").alias("CreatorID"))
+    known = cat["agent"].select(F.col("AgentID").alias("known_id")).distinct()
+    rows = rows.join(people, "creator_name", "left").join(known, X.to_long("creator_name") == F.col("known_id"), "left")
+
+    name, no_text = P.file_name(F.col("path")), F.lit(None).cast("string")
+    rows = rows.select(
+        "AttachmentID", internal_name(F.lit(profile.registry_collection), F.col("path")).alias("AttachmentLocation"),
+        F.col("path").alias("OrigFilename"), P.stem_last_dot(name).alias("Title"), P.mime_type(P.extension(name)).alias("MimeType"),
+        F.col("is_public").alias("IsPublic"), F.col("copyright_date").alias("CopyrightDate"), F.col("holder").alias("CopyrightHolder"),
+        F.col("credit").alias("Credit"), F.col("license").alias("License"),
+        F.when(F.col("remarks") == "NULL", no_text).otherwise(F.col("remarks")).alias("Remarks"),
+        F.col("subtype").alias("Subtype"), F.col("type").alias("Type"), "CreatorID", "CollectionObjectID", "Ordinal",
+        F.lit(run_time).cast("timestamp_ntz").alias("TimestampCreated"),
+        F.coalesce("known_id", F.lit(actor)).cast("bigint").alias("CreatedByAgentID"),
+        F.md5(F.concat_ws("\u0001", F.lit("attachment"), F.col("path"))).alias("GUID"))
+    fitted = materialize(fit_to_widths(rows))
+    links = links.join(fitted.select("AttachmentID", F.col("OrigFilename").alias("path")), "path").select(
+        "AttachmentID", "CollectionObjectID", "Ordinal")
+    cut = fitted.filter(F.col("truncated").isNotNull()).select(F.col("OrigFilename").alias("path"), F.col("truncated").alias("columns"))
+    return fitted.drop("truncated"), links, cut
+
+
+def import_iz_images(cat: Catalog, profile: Profile = INVERTEBRATES, actor: int = 3,
                      run_time: dt.datetime = RUN_TIME, with_writes: bool = True) -> Changes:
     """Give every listed free-form file a status, catalog ids and rights metadata; register and
     attach successful files to every specimen one of their ids names.  Public files stay public;
@@ -43,15 +86,12 @@ def import_iz_images(cat: Catalog, profile: Profile = INVERTEBRATES, actor: int
     per_file = linked.groupBy("path").agg(F.max("redacted").alias("redacted"))
     registry, reg_rejects = register_assets(per_file, cat["image_registry"], cat["image_files"],
                                             profile.registry_collection, run_time, profile.image_base_url)
-    attach = create_attachments(linked.select(
-        "CollectionObjectID", "path", "is_public", "redacted",
-        internal_name(F.lit(profile.registry_collection), F.col("path")).alias("internal_filename")),
-        cat["attachment"], actor, run_time)
+    attachments, attachment_links, cut = attachments_with_rights(files, links, cat, profile, actor, run_time)
     tag_plan = FF.plan_tag_writes(files)
     rejects = files.filter(F.col("status") != "success").select("path", F.col("status").alias("reason"))
-    return Changes(result=result, inserts={"image_registry": registry, "attachment": attachment_rows(attach)},
+    return Changes(result=result, inserts={"image_registry": registry, "attachment": attachments, LINKS: attachment_links},
                    rejects=rejects.unionByName(reg_rejects),
-                   reports={"tag_writes": tag_plan, "audit_log": FF.audit_log(files)})
+                   reports={"tag_writes": tag_plan, "audit_log": FF.audit_log(files), "cut_values": cut})
 
 
 def write_audit_log(cat: Catalog, out_path: str | None = None, profile: Profile = INVERTEBRATES) -> DataFrame:

@@ -72,7 +72,7 @@ def split_changes(cat: Catalog, named: DataFrame, actor: int, run_time: dt.datet
                                   table_max(cat["determination"], "DeterminationID"), order, "DeterminationID"),
                        order, "left")
     details = assign_ids(named.filter(F.col("northing").isNotNull()).select(*order),
-                         F.lit(None).cast("bigint"), order, "LocalityDetailID")
+                         table_max(cat["locality"].select("detail.*"), "LocalityDetailID"), order, "LocalityDetailID")
     keyed = keyed.join(details, order, "left")
 
     def guid(t):
@@ -332,7 +332,7 @@ def run_read_latest_batch(spark: SparkSession, base: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the record-batch steps whose result plain SQL states.  Null tokens
-# are folded after trimming white space; booleans read 'true'/'t'; dates lose leading apostrophes.
+# are folded after trimming white space; booleans read by their spellings of true; dates lose leading apostrophes.
 _WS = "(' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))"
 _TOKENS = "('', 'nan', 'NaN', 'None', '<NA>', 'NULL', 'NA')"
 
@@ -342,7 +342,7 @@ def _fold(col: str) -> str:
 
 
 def _bool(col: str) -> str:
-    return f"CASE WHEN ({_fold(col)}) IS NULL THEN NULL ELSE lower(trim({col}, {_WS})) IN ('true', 't') END"
+    return f"CASE WHEN ({_fold(col)}) IS NULL THEN NULL ELSE lower(trim({col}, {_WS})) IN {X.TRUE_WORDS} END"
 
 
 NORMALIZED_LINES_SQL = f"""

@@ -68,6 +68,15 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# The ledger of record loads: which actor loaded which batch file, and when.
+LEDGER = "batches"
+SCHEMAS[LEDGER] = _struct(("source_file", S), ("batch_MD5", S), ("batch_size", I), ("StartTimeStamp", TS),
+                          ("EndTimeStamp", TS), ("CreatedByAgentID", L))
+
+# Every specimen that an attachment shows; the attachment table itself has room for one.
+LINKS = "attachment_link"
+SCHEMAS[LINKS] = _struct(("AttachmentID", L), ("CollectionObjectID", L), ("Ordinal", I))
+
 # Transcription batch columns, all read as text (leading zeros and verbatim forms survive).
 LABEL_COLUMNS = [
     "CatalogNumber", "folder_barcode", "parent_CatalogNumber", "accession_number", "herb_code", "collector_number",

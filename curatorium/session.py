@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -57,6 +58,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder; a local session without one gets a fresh local folder."""
+    if checkpoint_dir(spark) is None:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="curatorium-checkpoint-"))
+    return checkpoint_dir(spark)
+
+
+def shared_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder name where the driver and all executors can read and write."""
+    return f"{shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
 def materialize(df):
     """Cut a reused intermediate result's lineage with a reliable checkpoint.
 
@@ -65,9 +80,5 @@ def materialize(df):
     re-optimizing the whole plan, and a lost executor is recovered from the written files.  A
     session without a configured folder gets a fresh local one, which suits single-machine runs.
     """
-    spark = df.sparkSession
-    if checkpoint_dir(spark) is None:
-        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="curatorium-checkpoint-"))
+    shared_root(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -13,12 +13,15 @@ class Catalog:
     """Lazy access to the tables of one catalog folder (`<base>/<name>.parquet`).
 
     Tables can be overridden in memory (`with_tables`), which is how a job's changes are applied
-    before a rerun, or how a caller hands in tables from another source such as JDBC.
+    before a rerun, or how a caller hands in tables from another source such as JDBC.  `versions`
+    names the folders of tables that were written anew (see `curatorium.sources.versions`).
     """
 
-    def __init__(self, spark: SparkSession, base: str | None, overrides: dict[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, base: str | None, overrides: dict[str, DataFrame] | None = None,
+                 versions: dict[str, list[str]] | None = None):
         self.spark = spark
         self.base = base
+        self.versions = dict(versions or {})
         self._overrides = dict(overrides or {})
         self._cache: dict[str, DataFrame] = {}
 
@@ -26,21 +29,34 @@ class Catalog:
         if name in self._overrides:
             return self._overrides[name]
         if name not in self._cache:
-            if self.base is None:
-                raise KeyError(f"table {name!r} is not available")
-            path = os.path.join(self.base, f"{name}.parquet")
-            reader = self.spark.read
-            if name in SCHEMAS:
-                reader = reader.schema(SCHEMAS[name])
-            self._cache[name] = reader.parquet(path)
+            self._cache[name] = self.read(name, self.folders(name))
         return self._cache[name]
 
+    def read(self, name: str, folders: list[str]) -> DataFrame:
+        """The rows of a table that lie in the given folders."""
+        if not folders:
+            return self.spark.createDataFrame([], SCHEMAS[name])
+        reader = self.spark.read
+        if name in SCHEMAS:
+            reader = reader.schema(SCHEMAS[name])
+        return reader.parquet(*folders)
+
+    def folders(self, name: str) -> list[str] | None:
+        """The Parquet folders that make up a table; None for a table that was handed in."""
+        if name in self._overrides:
+            return None
+        if name in self.versions:
+            return self.versions[name]
+        if self.base is None:
+            raise KeyError(f"table {name!r} is not available")
+        return [os.path.join(self.base, f"{name}.parquet")]
+
     __getitem__ = table
 
     def with_tables(self, **tables: DataFrame) -> "Catalog":
         merged = dict(self._overrides)
         merged.update(tables)
-        return Catalog(self.spark, self.base, merged)
+        return Catalog(self.spark, self.base, merged, self.versions)
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:

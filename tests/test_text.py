@@ -14,8 +14,8 @@ def one_col(spark, values, expr):
 def test_null_tokens_fold_and_booleans(spark):
     vals = ["", " nan ", "NaN", "None", "<NA>", "NULL", "NA", "x", " keep ", None]
     assert one_col(spark, vals, X.fold_null) == [None] * 7 + ["x", " keep ", None]
-    bools = ["True", " t ", "TRUE", "1", "yes", "false", None]
-    assert one_col(spark, bools, X.read_bool) == [True, True, True, False, False, False, None]
+    bools = ["True", " t ", "TRUE", "1", "yes", "Y", "false", "0", "no", "on", None]
+    assert one_col(spark, bools, X.read_bool) == [True] * 6 + [False] * 4 + [None]
 
 
 def test_identifiers_pad_without_cutting(spark):
