@@ -16,9 +16,10 @@ from curatorium.operators.assets import (
     assign_ordinals, dedupe_basenames, link_files, prefer_format, registry_of, specimen_redaction)
 from curatorium.operators.changes import Changes
 from curatorium.operators.keys import extract_barcodes, extract_series_numbers, filter_images
-from curatorium.operators.registry import attachment_rows, create_attachments, internal_name, register_assets
+from curatorium.operators.registry import attachment_links, attachment_rows, create_attachments, internal_name, register_assets
 from curatorium.plans import RUN_TIME
 from curatorium.profiles import BOTANY, ICHTHYOLOGY, Profile
+from curatorium.schemas import LINKS
 from curatorium.sources.tables import Catalog
 
 
@@ -51,7 +52,7 @@ def _finish(cat: Catalog, profile: Profile, new: DataFrame, key_col: str, redact
     created = create_attachments(linked, cat["attachment"], actor, run_time)
     return Changes(
         result=result,
-        inserts={"image_registry": registry_rows, "attachment": attachment_rows(created)},
+        inserts={"image_registry": registry_rows, "attachment": attachment_rows(created), LINKS: attachment_links(created)},
         rejects=rejects.unionByName(registry_rejects),
     )
 

@@ -13,6 +13,7 @@ from curatorium.operators.changes import Changes
 from curatorium.operators.numbering import assign_ids, table_max
 from curatorium.plans import RUN_TIME
 from curatorium.profiles import RecordDefaults
+from curatorium.schemas import LINKS
 from curatorium.session import materialize
 from curatorium.sources.tables import Catalog
 
@@ -201,7 +202,8 @@ def import_label_records(cat: Catalog, actor: int = LOADER, run_time: dt.datetim
     ledger = R.record_batch(recs, actor, run_time, run_time)
     archive = R.archive_batch(recs, cat["collectionobject"])
     inserts = {"agent": R.agent_rows(created), "taxon": taxon_new, **rows,
-               "image_registry": images.inserts["image_registry"], "attachment": images.inserts["attachment"]}
+               "image_registry": images.inserts["image_registry"], "attachment": images.inserts["attachment"],
+               LINKS: images.inserts[LINKS]}
     return Changes(result=result, inserts=inserts,
                    rejects=rejects.select(F.concat_ws(":", "source_file", F.col("line_no").cast("string")).alias("path"),
                                           "reason").unionByName(images.rejects),

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curatorium.schemas import SCHEMAS
+from curatorium.schemas import LEDGER, LINKS, SCHEMAS
 
 
 class Catalog:
@@ -21,7 +21,8 @@ class Catalog:
                  versions: dict[str, list[str]] | None = None):
         self.spark = spark
         self.base = base
-        self.versions = dict(versions or {})
+        # The ledger of loads and the links of shared attachments exist once a commit has written them.
+        self.versions = {LEDGER: [], LINKS: []} | (versions or {})
         self._overrides = dict(overrides or {})
         self._cache: dict[str, DataFrame] = {}
 

@@ -93,3 +93,23 @@ def test_strict_names_load_fails_on_violations_and_weak_matches(spark, sf001):
     if violations.count():
         with pytest.raises(TX.TaxonRuleViolations):
             import_taxonomy(cat, strict=True)
+
+
+def test_a_hybrid_hangs_below_its_parents(spark):
+    """Invented names; a hybrid's own name is cut back to its parent, so it repeats one further up."""
+    lines = spark.createDataFrame(
+        [("F", "Nova", "Nova alba", "Nova alba var. x rubra", "Nova alba"), ("F", "Novus", "Novus x albus", "Novus x albus", "Novus"),
+         ("F", "Nova", None, None, None)], "_Family string, _Genus string, gen_spec string, first_intra string, fullname string")
+    rows = {(r.node, r.level, r.depth, r.parent_name) for r in TX.lineage(lines).collect()}
+    assert rows == {("Nova", "genus", 0, "F"), ("Nova alba", "full", 1, "Nova"), ("Nova alba var. x rubra", "first_intra", 2, "Nova alba"),
+                    ("Novus", "full", 0, "F"), ("Novus x albus", "first_intra", 1, "Novus")}
+
+
+def test_hybrids_keep_their_name_whatever_the_name_service_says(spark, sf001):
+    from curatorium.sources.tables import Catalog
+
+    names = spark.createDataFrame(
+        [(h, "Nova alba subsp. rubra", "Nova alba subsp. rubens", "1.0", True, "Nova alba subsp. rubra", "F") for h in (True, False)],
+        "Hybrid boolean, fullname string, name_matched string, overall_score string, rank1_defaulted boolean, hybrid_base string, _Family string")
+    found = {r.Hybrid: r.fullname for r in TX.apply_name_matches(names, Catalog(spark, sf001)["taxon"]).collect()}
+    assert found == {True: "Nova alba subsp. rubra", False: "Nova alba var. rubens"}
