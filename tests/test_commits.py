@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from curatorium.operators.changes import Changes, conform
 from curatorium.operators.compare import dangling_rows, difference_counts, row_differences
@@ -26,7 +27,7 @@ def test_readers_follow_the_last_whole_commit(spark, sf001, tmp_path):
     first = commit(Changes(agents(spark), inserts={"agent": agents(spark, 900_001, 900_002)}), given, root)
     assert first["agent"].count() == before + 2 and given["agent"].count() == before
     second = commit(Changes(agents(spark), deletes={"agent": agents(spark, 900_001)},
-                            updates={"agent": agents(spark, 900_002).withColumn("Title", agents(spark).LastName)}), first, root)
+                            updates={"agent": agents(spark, 900_002).withColumn("Title", F.col("LastName"))}), first, root)
     assert second["agent"].count() == before + 1
     assert second["agent"].where("AgentID = 900002 and Title = 'name 900002'").count() == 1
     agents(spark, 7).write.parquet(f"{root}/tables/agent/left-by-a-failed-commit")
