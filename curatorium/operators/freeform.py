@@ -278,12 +278,25 @@ def audit_log(rows: DataFrame) -> DataFrame:
         F.when(F.col("status") == "success", F.lit("*")).otherwise(F.col("status")).alias("rejection"), "path")
 
 
+def numbered_characters(text: Column) -> Column:
+    """The characters of a text, each with its count so far: 'anna' gives a1, n1, n2, a2."""
+    chars = F.filter(F.split(text, ""), lambda c: c != "")
+    return F.transform(chars, lambda c, k: F.concat(c, F.size(F.filter(F.slice(chars, F.lit(1), k + 1), lambda x: x == c)).cast("string")))
+
+
+def ratio_bound(a: str, b: str) -> Column:
+    """The greatest ratio two strings can have, from their `numbered_characters`."""
+    return 2 * F.size(F.array_intersect(a, b)) / (F.size(a) + F.size(b))
+
+
 def fuzzy_match_agents(names: DataFrame, agent: DataFrame, cutoff: float = 0.8) -> DataFrame:
     """(name, AgentID): the first and last token each pick their most similar agent first / last
     name (Ratcliff-Obershelp ratio >= cutoff, ties to the greater string); one agent must carry both.
 
     A ratio of at least r needs the shorter string to have at least r / (2 - r) of the longer one's
     length, so candidates are found by an equi-join on that length band: exact, and never a cross join.
+    The characters two strings share, in any order, bound their ratio; only pairs whose bound reaches the
+    cutoff are scored in Python.
     """
     n = names.select(X.strip_ws("name").alias("name")).filter(F.col("name").isNotNull()).distinct()
     toks = X.tokens("name")
@@ -295,10 +308,11 @@ def fuzzy_match_agents(names: DataFrame, agent: DataFrame, cutoff: float = 0.8)
         shortest = cutoff / (2 - cutoff)
         lo = F.ceil(F.length("_tok") * shortest - 1e-9).cast("int")
         hi = F.floor(F.length("_tok") / shortest + 1e-9).cast("int")
-        probe = tokens.select("_tok", F.explode(F.sequence(lo, hi)).alias("_len"))
+        probe = tokens.select("_tok", numbered_characters(F.col("_tok")).alias("_tc"), F.explode(F.sequence(lo, hi)).alias("_len"))
         cands = (agent.select(F.col(agent_col).alias("_cand")).filter(F.col("_cand").isNotNull()).distinct()
-                 .withColumn("_len", F.length("_cand")))
-        pairs = probe.join(cands, "_len").withColumn("_score", sequence_ratio(F.col("_cand"), F.col("_tok")))
+                 .withColumns({"_len": F.length("_cand"), "_cc": numbered_characters(F.col("_cand"))}))
+        pairs = probe.join(cands, "_len").filter(ratio_bound("_tc", "_cc") >= cutoff).select("_tok", "_cand")
+        pairs = pairs.withColumn("_score", sequence_ratio(F.col("_cand"), F.col("_tok")))
         best = (pairs.filter(F.col("_score") >= cutoff).groupBy("_tok")
                 .agg(F.max_by("_cand", F.struct("_score", "_cand")).alias("_pick")))
         return best

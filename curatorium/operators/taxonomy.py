@@ -113,6 +113,32 @@ def lookup_taxa(df: DataFrame, taxon: DataFrame, name_col: str = "fullname", fam
         "new_genus", F.coalesce(new_genus, F.lit(False))).drop("_p1", "_p2", "_p3", "_t1", "_t2", "_t3")
 
 
+def _grams(text: Column) -> Column:
+    """Distinct strings of three characters in a text; a shorter text is its own."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - 2, F.lit(1)))
+    return F.array_distinct(F.transform(starts, lambda k: F.substr(text, k, F.lit(3))))
+
+
+def holding_all(patterns: DataFrame, taxa: DataFrame) -> DataFrame:
+    """(_g, _ep, TaxonID): the lowest taxon of genus `_g` whose name `_ln` contains every token of `_ep`.
+
+    An index of the names' trigrams (and, for short tokens, of single characters and pairs) gives the
+    candidates: those that hold the pattern's rarest one within the genus.  Only they are searched.
+    """
+    patterns = patterns.select("_g", "_ep").distinct()
+    wanted = patterns.select("_g", "_ep", F.explode(F.array_distinct(F.flatten(F.transform("_ep", _grams)))).alias("_gram"))
+    starts = F.sequence(F.lit(1), F.length("_ln"))
+    grams = F.array_distinct(F.flatten(F.transform(starts, lambda k: F.array(*[F.substr("_ln", k, F.lit(n)) for n in (1, 2, 3)]))))
+    index = taxa.filter(F.length("_ln") > 0).select("TaxonID", "_ln", F.col("_tg").alias("_g"), F.explode(grams).alias("_gram"))
+    index = index.join(wanted.select("_g", "_gram").distinct(), ["_g", "_gram"], "left_semi")
+    held = index.groupBy("_g", "_gram").agg(F.count(F.lit(1)).alias("_n"))
+    # A gram that no name of the genus holds counts 0 and leaves the pattern without candidates.
+    rarest = (wanted.join(held, ["_g", "_gram"], "left").groupBy("_g", "_ep")
+              .agg(F.min(F.struct(F.coalesce("_n", F.lit(0)).alias("_n"), "_gram"))["_gram"].alias("_gram")))
+    found = rarest.join(index, ["_g", "_gram"]).filter(F.forall("_ep", lambda t: F.col("_ln").contains(t)))
+    return found.groupBy("_g", "_ep").agg(F.min("TaxonID").alias("TaxonID"))
+
+
 def lookup_hybrids(composed: DataFrame, taxon: DataFrame) -> DataFrame:
     """TaxonID of each Hybrid record: three-token epithets ('a x b') match a taxon of the same genus
     holding all three tokens in any order; one or two tokens must equal the full name."""
@@ -123,16 +149,10 @@ def lookup_hybrids(composed: DataFrame, taxon: DataFrame) -> DataFrame:
                      F.when(F.size(toks) > 1, F.transform(ep, lambda t: F.lower(t))).alias("_ep"))
     tx = taxon.filter(F.col("FullName").isNotNull()).select(
         "TaxonID", F.lower("FullName").alias("_ln"), F.lower(F.get(X.tokens("FullName"), 0)).alias("_tg"))
-    three = hyb.filter(F.size("_ep") == 3)
-    m3 = (three.join(tx, three["_g"] == tx["_tg"])
-          .filter(F.col("_ln").contains(F.get("_ep", 0)) & F.col("_ln").contains(F.get("_ep", 1))
-                  & F.col("_ln").contains(F.get("_ep", 2)))
-          .select(*RECORD_KEY, "TaxonID"))
-    few = hyb.filter(F.size("_ep").isin(1, 2)).withColumn("_want", F.concat_ws(" ", F.col("_g"), F.array_join("_ep", " ")))
-    m12 = few.join(tx, few["_want"] == tx["_ln"]).select(*RECORD_KEY, "TaxonID")
-    best = m3.unionByName(m12).groupBy(*RECORD_KEY).agg(F.min("TaxonID").alias("TaxonID"))
-    return hyb.select(*RECORD_KEY).join(best, list(RECORD_KEY), "left").select(
-        *RECORD_KEY, F.col("TaxonID").cast("bigint"))
+    three = holding_all(hyb.filter(F.size("_ep") == 3), tx)
+    few = hyb.filter(F.size("_ep").isin(1, 2)).select("_g", "_ep").distinct()
+    few = few.join(tx, F.concat_ws(" ", "_g", F.array_join("_ep", " ")) == tx["_ln"]).groupBy("_g", "_ep").agg(F.min("TaxonID").alias("TaxonID"))
+    return hyb.join(three.unionByName(few), ["_g", "_ep"], "left").select(*RECORD_KEY, F.col("TaxonID").cast("bigint"))
 
 
 def checklist_of(taxon: DataFrame) -> DataFrame:

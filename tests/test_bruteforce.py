@@ -1,6 +1,7 @@
 """Jobs without a plain-SQL form, checked against brute-force Python over the same rows."""
 
 import difflib
+import random
 
 from pyspark.sql import functions as F
 
@@ -125,3 +126,42 @@ def test_resolved_names_equal_a_full_scan_of_the_tree(spark, sf001):
                 best = (score, cand)
         assert row.name_matched == best[1] and abs(row.score - round(best[0], 4)) < 1e-9
         assert row.author == checklist[best[1]][1]
+
+
+def test_only_pairs_that_share_enough_characters_are_scored(spark):
+    # Invented names of few letters, so that many come close to the cutoff.
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choice("abcdeé") for _ in range(rng.randint(1, 9)))
+    tokens, cands = {word() for _ in range(80)}, {word() for _ in range(80)}
+    pairs = spark.createDataFrame([(a, b) for a in tokens for b in cands], "a string, b string")
+    bounds = pairs.withColumns({"x": FF.numbered_characters(F.col("a")), "y": FF.numbered_characters(F.col("b"))}).select(
+        "a", "b", FF.ratio_bound("x", "y").alias("bound")).collect()
+    assert all(difflib.SequenceMatcher(None, r.b, r.a).ratio() <= r.bound for r in bounds)
+    assert sum(r.bound >= 0.8 for r in bounds) < len(bounds) / 8
+    agents = spark.createDataFrame([(k, c, c) for k, c in enumerate(sorted(cands))] + [(999, None, "ab")], "AgentID long, FirstName string, LastName string")
+    names = spark.createDataFrame([(f"{t} {t}",) for t in tokens] + [(None,), ("",)], "name string")
+    want = {}
+    for t in tokens:
+        close = max((difflib.SequenceMatcher(None, c, t).ratio(), c) for c in cands)
+        want[f"{t} {t}"] = sorted(cands).index(close[1]) if close[0] >= 0.8 else None
+    got = {r.name: r.AgentID for r in FF.fuzzy_match_agents(names, agents).collect()}
+    assert {k: v for k, v in got.items() if k} == want and any(v is not None for v in want.values())
+
+
+def test_hybrids_match_names_that_hold_all_three_tokens(spark):
+    # Invented names over few letters, with short and repeated tokens.
+    rng = random.Random(9)
+    word = lambda n: "".join(rng.choice("abc") for _ in range(n))
+    taxa = [(k, f"{rng.choice(['Qa', 'Qb'])} {word(6)} x {word(4)}" if k % 9 else None) for k in range(300)] + [(900, ""), (901, "Qa")]
+    records = [("f", k, True, rng.choice(["Qa", "Qb", None]), [word(rng.randint(1, 4)), rng.choice("xab"), word(rng.randint(1, 4))]) for k in range(120)]
+    records += [("f", 200, True, "Qa", ["ab", "ab", "ab"]), ("f", 201, True, "Qa", []), ("f", 202, False, "Qa", ["a", "x", "b"]),
+                ("f", 203, True, "Qa", ["a", "x", "b", "c"]), ("f", 204, None, "Qa", ["a"])]
+    rows = [(f, k, h, g, " ".join([g or "Qa", *t])) for f, k, h, g, t in records]
+    composed = spark.createDataFrame(rows, "source_file string, line_no long, Hybrid boolean, _Genus string, hybrid_base string")
+    want = {}
+    for _, k, hybrid, genus, tokens in records:
+        if hybrid:
+            fits = [i for i, name in taxa if name and genus and len(tokens) == 3 and name.split()[0] == genus and all(t in name.lower() for t in tokens)]
+            want[k] = min(fits, default=None)
+    got = {r.line_no: r.TaxonID for r in TX.lookup_hybrids(composed, spark.createDataFrame(taxa, "TaxonID long, FullName string")).collect()}
+    assert got == want and len({v for v in want.values() if v is not None}) > 10
