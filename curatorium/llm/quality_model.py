@@ -8,7 +8,7 @@ zero or above (the non-negative risk).  The model is logistic over measures of s
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,9 +16,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from curatorium.llm.features import chunks, style
-from curatorium.llm.tables import read_table
+from curatorium.llm.tables import read_table, stored
 
-EXAMPLES = 10_000  # trusted documents, and as many unlabelled ones, that the model is trained on, at most
+EXAMPLES = 10_000  # trusted documents, and as many unlabelled ones, that weights are fitted on, at most
 GOOD = 0.3
 
 
@@ -56,23 +56,30 @@ def minimise_risk(good: np.ndarray, mixed: np.ndarray, prior: float | None, step
     return total / (steps - late)  # the last steps move to and fro where the estimated risk meets zero
 
 
-def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
-    """Share of good text among `mixed`, from scores that are higher for good text.
+def estimate_prior(good: np.ndarray, cutoffs: np.ndarray, mixed_shares: np.ndarray) -> float:
+    """Share of good text in unlabelled text, from scores that are higher for good text.
 
-    Above any cutoff the unlabelled text holds at least its good part, so the least ratio of the two
-    tails bounds the share.  Tails hold at least half of the good text, so that chance doesn't decide.
+    `mixed_shares` tells which share of the unlabelled text scores at least each cutoff.  That is no less
+    than its good part does, so the least ratio of the two tails bounds the share of good text.
     """
-    cutoffs = np.quantile(good, np.linspace(0, 0.5, 51))
-    ratios = [(mixed >= c).mean() / (good >= c).mean() for c in cutoffs]
+    ratios = [share / (good >= c).mean() for c, share in zip(cutoffs, mixed_shares)]
     return float(np.clip(min(ratios), 0.05, 0.98))
 
 
-def fit(good: np.ndarray, mixed: np.ndarray) -> Model:
-    center, spread = np.median(good, axis=0), np.maximum(good.std(axis=0), 0.02)
-    a, b = _inputs(good, center, spread), _inputs(mixed, center, spread)
-    w = minimise_risk(a, b, None, steps=500)
-    prior = estimate_prior(a @ w, b @ w)
-    return Model(center, spread, minimise_risk(a, b, prior), prior)
+def shares_above(styles: DataFrame, score: Callable[[np.ndarray], np.ndarray], cutoffs: np.ndarray) -> np.ndarray:
+    """Which share of all documents scores at least each cutoff, counted where the documents are."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(len(cutoffs) + 1, dtype=np.int64)
+        for batch in batches:
+            if len(batch):
+                scores = score(np.stack(batch["style"]))
+                total += [len(scores), *((scores >= c).sum() for c in cutoffs)]
+        yield pd.DataFrame({"cutoff": range(len(total)), "n": total})
+
+    rows = styles.select("style").mapInPandas(count, "cutoff int, n bigint").groupBy("cutoff").agg(F.sum("n").alias("n")).orderBy("cutoff").collect()
+    number = np.array([r.n for r in rows], dtype=float)
+    return number[1:] / number[0]
 
 
 def measured(docs: DataFrame) -> DataFrame:
@@ -94,19 +101,28 @@ def _numbered(texts: list[str | None]) -> Iterator[tuple[int, tuple[np.ndarray,
         k += len(starts) - 1
 
 
-def train(docs: DataFrame, trusted: DataFrame, examples: int = EXAMPLES) -> Model | None:
+def train(styles: DataFrame, trusted: DataFrame, examples: int = EXAMPLES) -> Model | None:
     """Learn from `trusted` document ids and from documents of no known quality; None without trusted ones.
 
-    Of each, at most `examples` are taken, those with the smallest id hashes.
+    Weights are fitted on at most `examples` of each, those with the smallest id hashes.  The class prior
+    comes from the scores of all documents.
     """
 
     def some(rows: DataFrame) -> np.ndarray:
         ids = rows.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples)
-        found = measured(docs.join(ids, "doc_id", "left_semi")).toPandas().sort_values("doc_id")
+        found = styles.join(ids, "doc_id", "left_semi").toPandas().sort_values("doc_id")
         return np.array(found["style"].tolist())
 
-    good, mixed = some(trusted), some(docs)
-    return fit(good, mixed) if len(good) and len(mixed) else None
+    good, mixed = some(trusted), some(styles)
+    if not len(good) or not len(mixed):
+        return None
+    center, spread = np.median(good, axis=0), np.maximum(good.std(axis=0), 0.02)
+    a, b = _inputs(good, center, spread), _inputs(mixed, center, spread)
+    w = minimise_risk(a, b, None, steps=500)
+    # Tails hold at least half of the good text, so that chance doesn't decide.
+    cutoffs = np.quantile(a @ w, np.linspace(0, 0.5, 51))
+    prior = estimate_prior(a @ w, cutoffs, shares_above(styles, lambda x: _inputs(x, center, spread) @ w, cutoffs))
+    return Model(center, spread, minimise_risk(a, b, prior), prior)
 
 
 def held_out(doc_id="doc_id"):
@@ -119,16 +135,16 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Null and empty texts are scored like any other text without words; every score is 0 if nothing is trusted.
     """
-    model = train(docs.where(~held_out()), labels.where((F.col("quality") == 1) & ~held_out()))
+    styles = stored(measured(docs), "style")
+    model = train(styles.where(~held_out()), labels.where((F.col("quality") == 1) & ~held_out()))
     if model is None:
-        scored = docs.select("doc_id", F.lit(0.0).alias("score"))
+        scored = styles.select("doc_id", F.lit(0.0).alias("score"))
     else:
         @F.pandas_udf("double")
-        def score(texts: pd.Series) -> pd.Series:
-            rows = np.concatenate([style(*c) for c in chunks(texts.tolist())]) if len(texts) else np.zeros((0, len(model.center)))
-            return pd.Series(_sigmoid(_inputs(rows, model.center, model.spread) @ model.weights))
+        def score(rows: pd.Series) -> pd.Series:
+            return pd.Series(_sigmoid(_inputs(np.stack(rows), model.center, model.spread) @ model.weights) if len(rows) else [], dtype=float)
 
-        scored = docs.select("doc_id", score("text").alias("score"))
+        scored = styles.select("doc_id", score("style").alias("score"))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
 
 

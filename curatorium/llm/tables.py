@@ -43,6 +43,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """`name`, with underscores after it until `df` has no such column (names are compared without regard to case)."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 BROADCAST_ROWS = 500_000  # ids that every executor can hold, about 20 MB
 
 
@@ -56,4 +64,4 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(ids) if few else ids, "doc_id", "left_anti").select(*docs.columns)
 
 
-__all__ = ["materialize", "read_table", "shared_folder", "stored", "without_ids"]
+__all__ = ["free_name", "materialize", "read_table", "shared_folder", "stored", "without_ids"]

@@ -163,28 +163,38 @@ def train(docs: DataFrame, labels: DataFrame, categories: Mapping[str, Sequence[
     return Model(telling, fit_chain(x, {**targets, "toxic": toxic}))
 
 
+def probabilities(model: Model):
+    """A column function from texts to the probabilities of all links."""
+
+    @F.pandas_udf("array<double>")
+    def scores(texts: pd.Series) -> pd.Series:
+        return pd.Series(list(predict_chain(word_presence(texts.tolist(), model.words), model.links)), dtype=object)
+
+    return scores
+
+
 def score_toxicity(docs: DataFrame, model: Model | None) -> DataFrame:
-    """`docs` with a probability per category, `toxic_score` and `is_toxic`; all 0 and false without a model.
+    """Per document, a probability per category, `toxic_score` and `is_toxic`; all 0 and false without a model.
 
-    Null and empty texts hold no words and are scored as such.
+    Null and empty texts hold no words and are scored as such; repeated rows are scored each.  Only `doc_id`
+    and `text` are read, so other columns can have any name.
     """
-    names = [link.name for link in model.links] if model else []
     if not model:
-        return docs.withColumns({"toxicity": F.create_map().cast("map<string,double>"), "toxic_score": F.lit(0.0), "is_toxic": F.lit(False)})
+        return docs.select("doc_id", F.create_map().cast("map<string,double>").alias("toxicity"), F.lit(0.0).alias("toxic_score"), F.lit(False).alias("is_toxic"))
+    names = F.array(*[F.lit(link.name) for link in model.links])
+    scored = docs.select("doc_id", probabilities(model)("text").alias("scores"))
+    last = F.element_at("scores", -1)
+    return scored.select("doc_id", F.map_from_arrays(names, "scores").alias("toxicity"), last.alias("toxic_score"), (last >= REJECTED).alias("is_toxic"))
 
-    @F.pandas_udf("array<double>")
-    def scores(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(predict_chain(word_presence(texts.tolist(), model.words), model.links)), dtype=object)
 
-    scored = docs.withColumn("_scores", scores("text"))
-    return scored.withColumns({
-        "toxicity": F.map_from_arrays(F.array(*map(F.lit, names)), "_scores"),
-        "toxic_score": F.element_at("_scores", -1), "is_toxic": F.element_at("_scores", -1) >= REJECTED}).drop("_scores")
+def without_toxic(docs: DataFrame, model: Model | None) -> DataFrame:
+    """The documents that don't count as toxic, with all their columns as they are."""
+    return docs.where(F.element_at(probabilities(model)("text"), -1) < REJECTED) if model else docs
 
 
 def find_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Per document: probabilities of every category and whether it counts as toxic."""
-    return score_toxicity(docs.select("doc_id", "text"), train(docs, labels)).drop("text")
+    return score_toxicity(docs, train(docs, labels))
 
 
 def run_find_toxic(spark: SparkSession, folder: str) -> DataFrame:

@@ -189,3 +189,42 @@ def test_time_grows_with_the_page(part):
         return time.perf_counter() - start
 
     assert seconds(2_000_000) < 12 * max(seconds(250_000), 0.05)
+
+
+def test_surrogates_of_compound_names_addresses_and_cards(spark):
+    # Personal data made up for this test.
+    texts = ["Mr O'Brien met Mrs Smith-Jones. Smith-Jones left; O'Brien stayed. Mr Brown's hat is Brown's.",
+             "from 2001:db8::8a2e:370:7334 or fe80:0:0:0:1:2:3:4 at 12:30:45", "card 4111 1111 1111 1111, not 4111 1111 1111 1112"]
+    new = [r.text for r in surrogates.replace_personal_data(table(spark, texts), "key").orderBy("doc_id").collect()]
+    found = re.fullmatch(r"Mr (\w'\w+) met Mrs (\w+-\w+)\. (\S+) left; (\S+) stayed\. Mr (\w+)'s hat is (\w+)'s\.", new[0])
+    assert found[1] == found[4] != "O'Brien" and found[2] == found[3] != "Smith-Jones" and found[5] == found[6] != "Brown"
+    import ipaddress
+    addresses = re.findall(r"\S*:\S*:\S*", new[1])
+    assert all(ipaddress.ip_address(x) for x in addresses[:2]) and addresses[2] == "12:30:45" and not set(addresses[:2]) & set(texts[1].split())
+
+    def valid(number):
+        digits = [int(c) for c in reversed(number) if c.isdigit()]
+        return (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+
+    cards = re.findall(r"[0-9]{4}(?: [0-9]{4}){3}", new[2])
+    assert [valid(c) for c in cards] == [True, False] and cards[0][:-1] == cards[1][:-1] != "4111 1111 1111 111"
+
+
+def test_columns_with_names_of_results_stay(spark):
+    # Made-up rows.
+    docs = table(spark, ["Mr Smith", None]).withColumns({"n_replaced": F.lit("own"), "_found": F.lit(1), "is_toxic": F.lit("own"), "toxicity": F.lit("own")})
+    rows = surrogates.replace_personal_data(docs, "key").orderBy("doc_id").collect()
+    assert [(r.n_replaced, r._found, r.n_replaced_) for r in rows] == [("own", 1, 1), ("own", 1, 0)]
+    labelled = table(spark, ["you idiot", "hello there"] * 20).withColumn("is_toxic", F.lit("own"))
+    model = toxicity.train(labelled, spark.createDataFrame([(k, 1 - k % 2) for k in range(40)], "doc_id long, toxic int"))
+    assert {(r.text, r.is_toxic) for r in toxicity.without_toxic(labelled, model).collect()} == {("hello there", "own")}
+
+
+def test_the_class_prior_comes_from_all_documents(spark):
+    random = np.random.default_rng(17)
+    good = lambda k: k % 4 == 0
+    texts = [(lambda s: s if good(k) else s.upper().replace(" ", "!! "))(sentence(random, 60)) for k in range(400)]
+    styles, trusted = quality_model.measured(table(spark, texts)), spark.range(0, 400, 8).withColumnRenamed("id", "doc_id")
+    assert quality_model.train(styles, trusted).prior == pytest.approx(0.25, abs=0.05)
+    above = quality_model.shares_above(styles, lambda x: x[:, 0], np.array([-np.inf, np.inf]))
+    assert list(above) == [1, 0]
