@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences, in stages that are each written as Parquet.
 
-Each stage takes what its predecessor kept.  All but the last return the columns of `documents`.
+Each stage takes what its predecessor kept.  All but the last return the columns of `documents`, and
+further columns that it has, whatever their names.  Null and empty texts are kept as documents without
+words: they are near duplicates of each other, so one of them stays.  An empty table gives empty results.
 """
 
 from __future__ import annotations
@@ -12,13 +14,12 @@ from curatorium.llm.near_duplicates import keep_one_of_each
 from curatorium.llm.packing import pack_documents
 from curatorium.llm.secrets import redact_secrets
 from curatorium.llm.tables import read_table, stored, without_ids
-from curatorium.llm.toxicity import score_toxicity, train
+from curatorium.llm.toxicity import train, without_toxic
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the classifier chain calls toxic."""
-    model = train(docs, read_table(spark, folder, "labels"))
-    return score_toxicity(docs, model).where(~F.col("is_toxic")).select(*docs.columns)
+    return without_toxic(docs, train(docs, read_table(spark, folder, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,6 +35,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Mask credentials; the document itself stays."""
     masked = redact_secrets(docs)
+    if "n_chars" not in docs.columns:
+        return masked
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
