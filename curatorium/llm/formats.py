@@ -10,6 +10,7 @@ _CLASSES = {**dict.fromkeys("0123456789", "0"), **dict.fromkeys("abcdef", "a"),
             **dict.fromkeys("ABCDEF", "A"), **dict.fromkeys("GHIJKLMNOPQRSTUVWXYZ", "G"), **dict.fromkeys("+/=", "+"),
             **dict.fromkeys("_.-", "-")}
 _UNSEEN = 1e-4
+REFUSED = math.log(_UNSEEN)  # the likelihood of strings that an automaton has no way for
 
 
 def symbols(text: str) -> str:
@@ -106,7 +107,7 @@ class Automaton:
         state, total = 0, 0.0
         for c in symbols(text):
             if c not in self.arcs[state]:
-                return math.log(_UNSEEN)
+                return REFUSED
             total += math.log(self.taken[state][c] / self.visits[state])
             state = self.arcs[state][c]
         total += math.log(max(self.ends[state] / self.visits[state], _UNSEEN))

@@ -2,31 +2,47 @@
 
 The patterns find labelled credentials (an assigned password or token, an access key, a long
 hexadecimal string).  Their values teach one probabilistic automaton per kind what such a string looks
-like; every other long mixed string of the corpus is then scored, and those at least as likely as
-nearly all held-out credentials are reported too.
+like; every other string of letters and digits is then scored if it is as long as such credentials are,
+and those at least as likely as nearly all held-out credentials are reported too.  Plain words and plain
+numbers are never taken for credentials.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from curatorium.llm.formats import Automaton
+from curatorium.llm.formats import REFUSED, Automaton
 from curatorium.llm.tables import read_table, stored
 
 KINDS = ("assign", "access", "hex")
 ASSIGNED = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEXADECIMAL = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-_MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])")
+# A whole run of the characters that credentials have, with a digit in it.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z+/_.=-]*+[0-9][A-Za-z0-9+/_.=-]*+")
+SHORTEST = 6
 EXAMPLES = 3000  # distinct credentials of a kind that its automaton is learned from, at most
 FEWEST = 20  # with fewer examples a kind has no automaton
 MISSED = 0.01  # share of held-out credentials that may score below the threshold
 
+
+class Format(NamedTuple):
+    """What credentials of a kind look like: an automaton, the least likelihood that counts, and their lengths."""
+
+    automaton: Automaton
+    least: float
+    shortest: int
+    longest: int
+
+    def fits(self, value: str) -> bool:
+        return self.shortest <= len(value) <= self.longest and self.automaton.likelihood(value) >= self.least
+
+
 Span = tuple[str, int, int, str]  # kind, start, end, value
 
 
@@ -42,11 +58,21 @@ def known_secrets(text: str) -> list[Span]:
 
 
 def candidates(text: str, known: list[Span]) -> list[Span]:
-    """Other long strings of letters and digits, apart from every known span."""
-    if not re.search(r"[0-9]", text):
-        return []
-    return [("format", m.start(), m.end(), m[0]) for m in CANDIDATE.finditer(text)
-            if _MIXED.match(m[0]) and not any(a < m.end() and m.start() < b for _, a, b, _ in known)]
+    """Other strings of letters and digits, without signs that belong to the sentence, apart from every known span."""
+    found, k = [], 0
+    known = sorted(known, key=lambda s: s[1])
+    for m in CANDIDATE.finditer(text):
+        value = m[0].lstrip(".=-")
+        start = m.end() - len(value)
+        value = value.rstrip(".-")
+        if len(value) < SHORTEST or not re.search("[A-Za-z]", value):
+            continue
+        end = start + len(value)
+        while k < len(known) and known[k][2] <= start:
+            k += 1
+        if not any(a < end and start < b for _, a, b, _ in known[k:k + len(KINDS)]):
+            found.append(("format", start, end, value))
+    return found
 
 
 def scan(docs: DataFrame) -> DataFrame:
@@ -62,26 +88,27 @@ def scan(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(find, f"doc_id bigint, known {span}, other {span}")
 
 
-def learn_formats(found: DataFrame) -> dict[str, tuple[Automaton, float]]:
-    """Per kind, an automaton and the least likelihood that counts as its format.
+def learn_formats(found: DataFrame) -> list[Format]:
+    """The formats of the kinds that have examples enough.
 
     Learns from at most `EXAMPLES` distinct values a kind, those with the smallest hashes of all.  Every
-    fifth is held out to set the threshold.
+    fifth is held out to set the threshold; those that the automaton refuses have no say in it.
     """
     values = found.select(F.inline("known")).select("kind", "value").distinct()
-    formats = {}
+    formats = []
     for kind in KINDS:
         rows = values.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(EXAMPLES).collect()
         examples = [r.value for r in rows]
         if len(examples) >= FEWEST:
             automaton = Automaton.learn([x for k, x in enumerate(examples) if k % 5])
-            scores = sorted(automaton.likelihood(x) for x in examples[::5])
-            formats[kind] = automaton, scores[int(MISSED * len(scores))]
+            scores = sorted(s for s in map(automaton.likelihood, examples[::5]) if s > REFUSED)
+            if scores:
+                formats.append(Format(automaton, scores[int(MISSED * len(scores))], min(map(len, examples)), max(map(len, examples))))
     return formats
 
 
-def has_format(value: str, formats: dict[str, tuple[Automaton, float]]) -> bool:
-    return any(automaton.likelihood(value) >= least for automaton, least in formats.values())
+def has_format(value: str, formats: list[Format]) -> bool:
+    return any(f.fits(value) for f in formats)
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -109,7 +136,10 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
-    """`docs` with every known or likely credential in `text` replaced by `mark`; other columns stay."""
+    """`docs` with every known or likely credential in `text` replaced by `mark`; other columns stay.
+
+    Null and empty texts stay as they are; repeated rows are masked alike.
+    """
     formats = learn_formats(stored(scan(docs), "secrets"))
 
     @F.pandas_udf("string")

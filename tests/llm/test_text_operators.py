@@ -228,3 +228,12 @@ def test_the_class_prior_comes_from_all_documents(spark):
     assert quality_model.train(styles, trusted).prior == pytest.approx(0.25, abs=0.05)
     above = quality_model.shares_above(styles, lambda x: x[:, 0], np.array([-np.inf, np.inf]))
     assert list(above) == [1, 0]
+
+
+def test_short_and_dotted_credentials_are_found_by_format(spark):
+    random = np.random.default_rng(19)
+    # Credentials made up for this test; one of them has a sign that no other has.
+    value = lambda: "".join(random.choice(list("abcdef"), 3)) + "." + "".join(random.choice(list("0123456789"), 6))
+    texts = [f"token: {value()}" for _ in range(100)] + ["token: ABC+12+XYZ", f"so {value()}. Then 12.05.2021, chapter-12 or abcdef and v1.2.3-beta, x86_64."]
+    rows = {r.doc_id: r.spans for r in secrets.find_secrets(table(spark, texts)).collect()}
+    assert rows[101] == "format:3:13" and rows[100] == "assign:0:17"
