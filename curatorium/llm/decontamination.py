@@ -120,7 +120,7 @@ def latent_space(spark: SparkSession, rows: list[tuple[np.ndarray, np.ndarray]],
             for words, weights in zip(batch["words"], batch["weights"]):
                 total[words] += np.outer(weights, np.asarray(weights) @ random[words])
         there = np.flatnonzero(np.abs(total).sum(axis=1))
-        yield pd.DataFrame({"word": there, "row": list(total[there])})
+        yield pd.DataFrame({"word": there, "row": pd.Series(total[there].tolist(), dtype=object)})
 
     table = spark.createDataFrame([(w.tolist(), x.tolist()) for w, x in rows], "words array<int>, weights array<double>")
     sums = table.mapInPandas(sketch, "word int, row array<double>").groupBy("word").agg(F.array(*[F.sum(F.col("row")[k]) for k in range(rank)]))
