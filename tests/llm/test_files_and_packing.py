@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
@@ -39,22 +40,35 @@ def test_cached_words_give_the_tokenizers_ids(ids):
 
 
 def test_files_round_trip_in_id_order(spark, docs, ids, tmp_path):
-    files = token_files.write_token_files(docs, str(tmp_path), default_tokenizer_file(), ids_per_file=500)
-    rows = sorted(token_files.read_token_files(files, str(tmp_path)).collect(), key=lambda r: r.start)
+    folder = str(tmp_path / "files")
+    token_files.write_token_files(docs, folder, default_tokenizer_file(), ids_per_file=500)
+    rows = sorted(token_files.read_token_files(spark, folder).collect(), key=lambda r: r.start)
     order = [3] + [k for k in range(len(TEXTS)) if k != 3]  # the null id comes first
     assert [(r.doc_id, r.n_tokens, r.ids_crc32) for r in rows] == [(None if k == 3 else k, len(ids[k]) + 1, crc(ids[k] + [2])) for k in order]
     assert [r.start for r in rows] == np.cumsum([0] + [len(ids[k]) + 1 for k in order])[:-1].tolist()
-    name = next(f for f in os.listdir(tmp_path) if f.endswith(".ids"))
-    file = token_files.TokenFile((tmp_path / name).read_bytes())
-    ends = file.boundaries.ends()
-    assert [file.boundaries.select(k) for k in range(len(file))] == ends.tolist()
+    for name in os.listdir(folder):
+        if name.endswith(".ids"):
+            with open(f"{folder}/{name}", "rb") as f:
+                file = token_files.TokenFile(f.read())
+            for k in range(len(file)):
+                number = 3 if file.doc_id(k) is None else file.doc_id(k)
+                assert file[k].tolist() == ids[number] + [2]
+
+
+@pytest.mark.parametrize("doc_ids", [[None, None], [None, -2**63, 0, 2**63 - 1], [5, 5, 7], list(range(-100, 100)), []])
+def test_files_hold_any_document_ids(doc_ids):
+    documents = [np.arange(k % 5, dtype="<u4").tobytes() for k in range(len(doc_ids))]
+    file = token_files.TokenFile(token_files.to_bytes(documents, doc_ids, 2))
+    assert [file.doc_id(k) for k in range(len(file))] == doc_ids
+    assert [None if x is pd.NA else x for x in file.doc_ids()] == doc_ids
+    assert [file[k].astype("<u4").tobytes() for k in range(len(file))] == documents
 
 
 @pytest.mark.parametrize("lengths", [[1], [5] * 200, [1, 100000, 3], list(range(1, 300))])
-def test_boundaries_select_every_end(lengths):
+def test_sequences_select_every_number(lengths):
     ends = np.cumsum(lengths)
-    b = token_files.Boundaries.of(ends)
-    assert [b.select(k) for k in range(len(ends))] == ends.tolist() == b.ends().tolist()
+    s = token_files.Sequence.of(ends)
+    assert [s.select(k) for k in range(len(ends))] == ends.tolist() == s.all().tolist()
 
 
 def test_packed_pieces_cover_every_document_without_gaps(docs, ids):
