@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 # Settings every job expects: adaptive execution (runtime coalescing, skew-join splitting and
 # broadcast conversion from measured sizes), UTC session time and Arrow for pandas UDFs.
@@ -82,3 +82,14 @@ def materialize(df):
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+BROADCAST_ROWS = 500_000  # narrow rows that every executor can hold, about 20 MB
+
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Narrow `rows` marked for a broadcast join if a count shows that they are few enough, else as they are.
+
+    The planner can't tell the size of stored intermediate rows; without the mark it shuffles the other side whole.
+    """
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
