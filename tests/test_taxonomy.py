@@ -113,3 +113,15 @@ def test_hybrids_keep_their_name_whatever_the_name_service_says(spark, sf001):
         "Hybrid boolean, fullname string, name_matched string, overall_score string, rank1_defaulted boolean, hybrid_base string, _Family string")
     found = {r.Hybrid: r.fullname for r in TX.apply_name_matches(names, Catalog(spark, sf001)["taxon"]).collect()}
     assert found == {True: "Nova alba subsp. rubra", False: "Nova alba var. rubens"}
+
+
+def test_names_pick_their_match_without_sorting_all_pairs(spark):
+    taxa = spark.createDataFrame(
+        [(1, "Rosa canina", "L."), (2, "Rosa gallica", None), (3, "Quercus alba", "Mill."), (4, "Rosa canine", None)],
+        "TaxonID long, FullName string, Author string")
+    names = spark.createDataFrame([("Rosa caninu",), ("Quercus albo",), ("Zzz",), (None,)], "fullname string")
+    best = TX.best_matches(names, taxa)
+    assert "SortAggregate" not in best._jdf.queryExecution().executedPlan().toString()
+    found = {r.fullname: (r.name_matched, r.author, r.score) for r in best.collect()}
+    assert found == {"Rosa caninu": ("Rosa canina", "L.", 0.9091), "Quercus albo": ("Quercus alba", "Mill.", 0.9167),
+                     "Zzz": ("Quercus alba", "Mill.", 0.0)}
