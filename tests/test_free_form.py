@@ -106,3 +106,13 @@ def test_metadata_and_planned_tags(spark, analyzed, listing):
         **dict.fromkeys(("CopyrightNotice", "EXIF:Copyright", "XMP:Rights", "IFD0:Copyright"), "Museum"),
         **dict.fromkeys(FF.ERASED_TAGS, "")}
     assert {r.value for r in rows if r.path == "q"} == {"Bee", "CC"}
+
+
+def test_creator_names_are_not_gathered_by_their_length(spark):
+    # Invented people; one is named exactly, one with a typing error, one not at all.
+    agents = spark.createDataFrame([(1, "Annabel", "Marchetti"), (2, "Annabell", "Marchetto"), (3, "Bo", "Lindqvist")],
+                                   "AgentID long, FirstName string, LastName string")
+    names = spark.createDataFrame([("Annabel Marchetti",), ("Bo Lindquist",), ("Cy Abbot",), ("Annabel",)], "name string")
+    found = FF.fuzzy_match_agents(names, agents)
+    assert "hashpartitioning(_len" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.name: r.AgentID for r in found.collect()} == {"Annabel Marchetti": 1, "Bo Lindquist": 3, "Cy Abbot": None, "Annabel": None}
