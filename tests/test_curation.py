@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from curatorium.operators import curation as C
+from curatorium.operators import maintenance as M
 from curatorium.plans import curation as plans
 
 DETERMINATION = "DeterminationID bigint, CollectionObjectID bigint, TaxonID bigint, PreferredTaxonID bigint, IsCurrent boolean"
@@ -101,3 +103,14 @@ def test_exported_specimens_withhold_redacted_places(spark):
         (1, 4, "001", "Rosa alba", "Rosaceae", "Marin, California", "Creek", 1.5, 2.5, day, "Abe; Lee; Moss", 2, False),
         (2, 5, "002", None, None, "Marin, California", None, None, None, day, None, 0, True),
         (3, 9, "003", None, None, None, None, None, None, None, None, 0, False)]
+
+
+def test_related_attachments_are_found_without_shuffling_pairs(spark):
+    registry = spark.createDataFrame([(1, "a.jpg", "CAS00012_2.jpg"), (2, "b.jpg", "scan.jpg"), (3, "c.jpg", "77-0.jpg"), (4, "d.jpg", "12.jpg")],
+                                     "id long, internal_filename string, original_filename string")
+    attachment = spark.createDataFrame([(10, "d.jpg", "/x/9/CAS00012 2.tif"), (11, "e.jpg", "/x/2/7.tif"), (12, "f.jpg", "/x/0_2_2.tif")],
+                                       "AttachmentID long, AttachmentLocation string, OrigFilename string")
+    found = M.find_related_attachments(attachment, registry)
+    assert not re.search(r"keys?=\[id#\d+L?, AttachmentID", found._jdf.queryExecution().executedPlan().toString())
+    assert {tuple(r) for r in found.collect()} == {(1, 10, "00012"), (1, 12, "2"), (3, 12, "0")}
+    assert found.count() == 3
