@@ -7,7 +7,7 @@ must follow the shared one (position), and parity bits of both sets bound what t
 (suffix).  Each pair that remains is compared once, on whole sets.
 
 Within a large group of copies nearly every pair is similar, and the group is known long before all of
-its pairs are compared.  So members are first compared with one central document per n-gram, and only
+its pairs are compared.  So where many documents have an n-gram, they are first compared with a central one, and only
 n-grams that still lead from one group to another are joined in full.  This changes the work, not the
 groups: every pair between different groups that could be similar is compared.
 """
@@ -29,7 +29,8 @@ NGRAM, PERCENT = 5, 80
 SLOT_BITS = 20  # n-grams are counted in 2^20 slots, whatever the size of the corpus
 COMMON = 10_000  # n-grams counted this much above the average are joined without being sorted together first
 STAR_ROUNDS = 3
-CROWDED = 20  # pairs for each row from which on a large group is first reduced to its parts
+SHARED_BY_MANY = 8  # n-grams of more classes than this are first compared with a central document only
+CROWDED = 20  # pairs for each row from which on that is done again, with other central documents
 PARITY = 512
 _REST = np.uint64(64 - SLOT_BITS)
 _LOW = np.uint64((1 << (64 - SLOT_BITS)) - 1)
@@ -194,6 +195,13 @@ def _crowded(rows: DataFrame) -> bool:
     return (left.pairs or 0) > CROWDED * (left.rows or 0)
 
 
+def _centres(rows: DataFrame, number: int) -> DataFrame:
+    """One row for each n-gram that many classes have: where it stands first, and another one in each later round."""
+    order = F.col("pos") if number == 0 else F.xxhash64("class", F.lit(number))
+    centre = F.min(F.struct(order.alias("order"), "class", "pos", "size", "group")).alias("c")
+    return rows.groupBy("token").agg(F.count(F.lit(1)).alias("classes"), centre).where(F.col("classes") > SHARED_BY_MANY).select("token", "c.*")
+
+
 def similarity_links(shared: DataFrame, classes: DataFrame, read_sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Links (a, b) that connect exactly the classes which similar pairs connect.
 
@@ -201,10 +209,12 @@ def similarity_links(shared: DataFrame, classes: DataFrame, read_sets: Callable[
     """
     links = None
     rows = shared.withColumn("group", F.col("class"))
-    for _ in range(STAR_ROUNDS):
-        if not _crowded(rows):
+    for number in range(STAR_ROUNDS):
+        if number and not _crowded(rows):
+            break
+        centre = stored(_centres(rows, number), "central-documents")
+        if centre.isEmpty():
             break
-        centre = rows.groupBy("token").agg(F.min(F.struct("pos", "class", "size", "group")).alias("c")).select("token", "c.*")
         star = rows.alias("x").join(centre.alias("y"), "token").where((F.col("x.group") != F.col("y.group")) & _may_match("x", "y", percent))
         ends = F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")
         found = stored(similar_pairs(star.select(*ends), classes, read_sets, percent), "similar-pairs")

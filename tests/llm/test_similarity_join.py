@@ -63,5 +63,22 @@ def test_common_ngrams_and_star_rounds_change_nothing(spark, monkeypatch):
     assert sorted(map(tuple, similar_documents(table).collect()), key=str) == all_pairs(docs)
 
 
+def test_a_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    base = made_up(random, 150, 10_000)
+    docs = [" ".join(base[:k + 60] + [f"new{k}"] + base[k + 61:]) for k in range(19)]  # made-up texts, each with a word of its own
+    compared, similar_pairs = [], similarity_join.similar_pairs
+
+    def counted(pairs, *others):
+        compared.append(pairs.distinct().count())
+        return similar_pairs(pairs, *others)
+
+    monkeypatch.setattr(similarity_join, "similar_pairs", counted)
+    docs = list(enumerate(docs))
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    assert sorted(map(tuple, similar_documents(table).collect()), key=str) == all_pairs(docs)
+    assert sum(compared) < 100  # of 171 pairs
+
+
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
