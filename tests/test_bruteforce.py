@@ -148,6 +148,20 @@ def test_only_pairs_that_share_enough_characters_are_scored(spark):
     assert {k: v for k, v in got.items() if k} == want and any(v is not None for v in want.values())
 
 
+def test_names_alike_meet_without_comparing_all_pairs(spark):
+    # Invented names, some longer than those that are shortened.
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choice("abcdeghilmnorstué") for _ in range(rng.choice((3, 5, 7, 9, 12, 13, 16))))
+    cands = sorted({word() for _ in range(400)})
+    tokens = sorted({c[:k] + rng.choice("aeiou") + c[k + rng.randint(0, 2):] for c in cands for k in (1, len(c) // 2)} - set(cands))
+    left, right = spark.createDataFrame([(t,) for t in tokens], "_tok string"), spark.createDataFrame([(c,) for c in cands], "_cand string")
+    short = set(map(tuple, FF.pairs_of_short(left, right, 0.8).collect()))
+    long = set(map(tuple, FF.pairs_with_long(left, right, 0.8).collect()))
+    close = {(t, c) for t in tokens for c in cands if difflib.SequenceMatcher(None, c, t).ratio() >= 0.8}
+    assert close <= short | long and not short & long and close & short and close & long
+    assert len(short) < 2 * len(close & short)
+
+
 def test_hybrids_match_names_that_hold_all_three_tokens(spark):
     # Invented names over few letters, with short and repeated tokens.
     rng = random.Random(9)
