@@ -5,6 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from curatorium.functions.edit_distance import nearest
 from curatorium.operators import freeform as FF
 from curatorium.operators import taxonomy as TX
 from curatorium.operators.numbering import number_rows
@@ -85,6 +86,19 @@ def test_best_matches_equal_a_full_scan(spark):
         assert got[name][0] == best[1] and abs(got[name][1] - round(best[0], 4)) < 1e-9
 
 
+def test_distances_of_many_texts_at_once():
+    # Invented texts of few letters, one outside the basic plane; two are longer than a machine word has bits.
+    rng = random.Random(2)
+    word = lambda n: "".join(rng.choice("abcé𝄞 ") for _ in range(n))
+    texts = [word(n) for n in (0, 1, 2, 7, 7, 20, 63, 64, 65, 90)]
+    for length in (0, 1, 6, 21, 64, 70):
+        others = [word(length) for _ in range(12)]
+        want = [[_lev(t, o) for o in others] for t in texts]
+        distance, place = nearest(texts, others)
+        assert distance.tolist() == [min(row) for row in want]
+        assert place.tolist() == [row.index(min(row)) for row in want]
+
+
 def test_fuzzy_agents_equal_get_close_matches(spark):
     # Invented agents and creator names.
     agents = spark.createDataFrame(
