@@ -114,3 +114,19 @@ def test_related_attachments_are_found_without_shuffling_pairs(spark):
     assert not re.search(r"keys?=\[id#\d+L?, AttachmentID", found._jdf.queryExecution().executedPlan().toString())
     assert {tuple(r) for r in found.collect()} == {(1, 10, "00012"), (1, 12, "2"), (3, 12, "0")}
     assert found.count() == 3
+
+
+def test_texts_of_related_attachments_are_made_from_few_pairs(spark, monkeypatch):
+    pairs, find = [], M.find_related_attachments
+    monkeypatch.setattr(M, "find_related_attachments", lambda *tables: pairs.append(find(*tables)) or pairs[-1])
+    images = [(k, f"r{k}.jpg", f"CAS{k:05}_2.jpg", None) for k in range(700)]
+    images += [(700, "r700.jpg", "scan.jpg", None), (701, None, "2.jpg", None), (702, "a1.jpg", "2.jpg", None), (703, "r703.jpg", "8.jpg", None)]
+    registry = spark.createDataFrame(images, "id long, internal_filename string, original_filename string, original_path string")
+    attachment = spark.createDataFrame([(k, f"a{k}.jpg", f"/x/{k}/CAS{k:05}_{k % 3}.tif", 1) for k in range(1, 60)],
+                                       "AttachmentID long, AttachmentLocation string, OrigFilename string, CollectionObjectID long")
+    broken, _ = M.repair_incomplete_attachments(attachment, registry)
+    found = {r.row_id: r.related for r in broken.where("kind = 'registry_only'").collect()}
+    twos = set(range(2, 60, 3))
+    related = {k: twos | {k} if 0 < k < 60 else twos for k in range(700)}
+    assert found == {k: ",".join(map(str, sorted(ids))) for k, ids in related.items()} | {700: None, 701: None, 703: None}
+    assert sum(p.count() for p in pairs) == len(twos) + 59
