write_changes: listing, links and versions are read once, not by every step

Symptom: The plans of write_changes held 39 scans of the file listing and 99 of the attachments (some shared a read), and it shuffled every table whole to compare two versions of it.
Evidence: Event log at sf0.01: 12 scans of the listing, read 7 times, in each zoology load; links and keyed records were computed again for each table written from them; the last comparison alone made 7.3 of 18.6 MB of shuffle.
Fix: Files, sidecars, links, attachments and keyed records are stored once where several tables are made from them, the listing is no longer shuffled to find the checksums of new files, and versions are compared only in the folders they don't share.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 7164 -> 5388 s, shuffle 18.70 -> 9.39 GB, spill 0.00 -> 0.00 GB, read 10.48 -> 5.29 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 516 -> 384 MB; at 6 GB of input CPU 21453 -> 17207 s, shuffle 122.15 -> 71.76 GB, spill 1.16 -> 1.11 GB, read 61.76 -> 30.51 GB, longest task 37 -> 57 s, peak JVM execution memory of a task 1024 -> 906 MB; with hot keys, at 1 GB of input CPU 7413 -> 5668 s, shuffle 18.47 -> 9.26 GB, spill 0.00 -> 0.00 GB, read 10.48 -> 5.29 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 516 -> 384 MB.

@@ -367,17 +367,21 @@ def creator_names(sidecars: DataFrame) -> DataFrame:
                                                    & ~F.col("name").rlike(r"^[0-9]+$")).distinct()
 
 
-def analyze_free_form(image_files: DataFrame, image_registry: DataFrame, attachment: DataFrame, root: str,
-                      collection: str = "IZ") -> DataFrame:
-    """Every free-form file with its tags, sidecar fields, ids, copyright, metadata and status."""
-    files = free_form_files(image_files, root)
+def describe_free_form(image_files: DataFrame, root: str) -> DataFrame:
+    """Every free-form file with its tags, sidecar fields, ids, copyright and metadata.
+
+    Many steps look at the files and at the sidecars, so both are taken from the listing once and stored.
+    """
+    sidecars = materialize(image_files.drop("tags", "magic").filter(P.file_name(F.col("path")).isin(SIDECAR, DECODER)))
     tags = read_tags(under_root(image_files, root))
-    files = files.drop("tags").join(tags, "path", "left")
-    files = with_sidecars(files, image_files)
-    ids = resolve_catalog_ids(files, tags)
+    listed = materialize(free_form_files(image_files, root).drop("tags").join(tags, "path", "left"))
+    files = with_sidecars(listed, sidecars)
+    ids = resolve_catalog_ids(listed, listed.filter(F.col("tags").isNotNull()))
     files = files.join(ids.withColumnRenamed("source", "id_source"), "path", "left")
-    files = resolve_copyright(files)
-    files = build_attachment_metadata(files)
-    return classify_files(files, image_registry, attachment, collection)
+    return build_attachment_metadata(resolve_copyright(files))
 
 
+def analyze_free_form(image_files: DataFrame, image_registry: DataFrame, attachment: DataFrame, root: str,
+                      collection: str = "IZ") -> DataFrame:
+    """Every free-form file with its tags, sidecar fields, ids, copyright, metadata and status."""
+    return classify_files(describe_free_form(image_files, root), image_registry, attachment, collection)

@@ -10,6 +10,7 @@ from curatorium.functions import paths as P
 from curatorium.operators.assets import assign_ordinals, registry_of
 from curatorium.operators.listing import current_files
 from curatorium.operators.numbering import assign_ids, table_max
+from curatorium.session import broadcast_if_few, materialize
 
 
 def internal_name(collection, path) -> F.Column:
@@ -37,7 +38,9 @@ def register_assets(paths: DataFrame, image_registry: DataFrame, image_files: Da
     else:
         rejects = paths.limit(0).select("path", F.lit("already_registered").alias("reason"))
         fresh = paths
-    md5 = current_files(image_files.join(fresh.select("path"), "path", "left_semi"), ("md5",))
+    # Stored, because it is read three times, and because a count can then keep the whole listing from being shuffled.
+    fresh = materialize(fresh)
+    md5 = current_files(image_files.join(broadcast_if_few(fresh.select("path")), "path", "left_semi"), ("md5",))
     fresh = fresh.join(md5, "path", "left")
     name = P.file_name(F.col("path"))
     if converted_name:
@@ -73,7 +76,7 @@ def create_attachments(linked: DataFrame, attachment: DataFrame, actor: int, run
     linked_already = (attachment.filter(F.col("CollectionObjectID").isNotNull())
                       .select("CollectionObjectID", F.col("OrigFilename").alias("path")).distinct())
     links = links.join(linked_already, ["CollectionObjectID", "path"], "left_anti")
-    links = links.join(existing, ["path", "internal_filename"], "left")
+    links = materialize(links.join(existing, ["path", "internal_filename"], "left"))
     new_paths = links.filter(F.col("_existing_id").isNull()).select("path").distinct()
     new_ids = assign_ids(new_paths, table_max(attachment, "AttachmentID"), ["path"], "_new_id")
     links = links.join(new_ids, "path", "left")

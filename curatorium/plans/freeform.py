@@ -82,6 +82,7 @@ def import_iz_images(cat: Catalog, profile: Profile = INVERTEBRATES, actor: int
         F.when(F.col("status") == "success", F.col("specimen_ids")).alias("specimen_ids"))
     if not with_writes:
         return Changes(result=result)
+    links = materialize(links)
     linked = links.join(files.select("path", "is_public"), "path").withColumn("redacted", ~F.col("is_public"))
     per_file = linked.groupBy("path").agg(F.max("redacted").alias("redacted"))
     registry, reg_rejects = register_assets(per_file, cat["image_registry"], cat["image_files"],

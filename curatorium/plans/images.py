@@ -20,6 +20,7 @@ from curatorium.operators.registry import attachment_links, attachment_rows, cre
 from curatorium.plans import RUN_TIME
 from curatorium.profiles import BOTANY, ICHTHYOLOGY, Profile
 from curatorium.schemas import LINKS
+from curatorium.session import materialize
 from curatorium.sources.tables import Catalog
 
 
@@ -42,6 +43,8 @@ def _finish(cat: Catalog, profile: Profile, new: DataFrame, key_col: str, redact
         F.col("ordinal").cast("int"), F.col("redacted").cast("boolean"))
     if not with_writes:
         return Changes(result=result, rejects=rejects)
+    # The registry, the attachments and their links are all made from these rows.
+    result = materialize(result)
     per_path = result.groupBy("path").agg(F.max("redacted").alias("redacted"))
     registry_rows, registry_rejects = register_assets(
         per_path, cat["image_registry"], cat["image_files"], profile.registry_collection, run_time,
@@ -49,7 +52,7 @@ def _finish(cat: Catalog, profile: Profile, new: DataFrame, key_col: str, redact
     linked = result.select(
         "CollectionObjectID", "path", "redacted", F.col("ordinal"), F.lit(None).cast("boolean").alias("is_public"),
         internal_name(F.lit(profile.registry_collection), F.col("path")).alias("internal_filename"))
-    created = create_attachments(linked, cat["attachment"], actor, run_time)
+    created = materialize(create_attachments(linked, cat["attachment"], actor, run_time))
     return Changes(
         result=result,
         inserts={"image_registry": registry_rows, "attachment": attachment_rows(created), LINKS: attachment_links(created)},

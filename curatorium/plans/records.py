@@ -14,7 +14,7 @@ from curatorium.operators.numbering import assign_ids, table_max
 from curatorium.plans import RUN_TIME
 from curatorium.profiles import RecordDefaults
 from curatorium.schemas import LINKS
-from curatorium.session import materialize
+from curatorium.session import broadcast_if_few, materialize
 from curatorium.sources.tables import Catalog
 
 KEY = list(R.RECORD_KEY)
@@ -79,6 +79,12 @@ def split_changes(cat: Catalog, named: DataFrame, actor: int, run_time: dt.datet
     def guid(t):
         return F.md5(F.concat_ws("\u0001", F.lit(t), "source_file", F.col("line_no").cast("string")))
 
+    if collectors is not None:
+        keyed = keyed.join(collectors, order, "left")
+    else:
+        keyed = keyed.withColumn("collectors", F.lit(None).cast(cat["collectingevent"].schema["collectors"].dataType))
+    keyed = materialize(keyed)
+
     detail = F.when(F.col("LocalityDetailID").isNotNull(), F.struct(
         F.col("LocalityDetailID"), F.lit(None).cast("string").alias("Township"), F.lit(None).cast("string").alias("RangeDesc"),
         F.lit(None).cast("string").alias("Section"), X.to_number("easting").cast("decimal(19,2)").alias("UtmEasting"),
@@ -98,10 +104,6 @@ def split_changes(cat: Catalog, named: DataFrame, actor: int, run_time: dt.datet
             precision == 3, F.concat(text, F.lit("-01-01"))).otherwise(text)
         return F.try_to_date(padded, "yyyy-MM-dd")
 
-    if collectors is not None:
-        keyed = keyed.join(collectors, order, "left")
-    else:
-        keyed = keyed.withColumn("collectors", F.lit(None).cast(cat["collectingevent"].schema["collectors"].dataType))
     event = keyed.select("CollectingEventID", "LocalityID", as_date(F.col("start_date"), F.col("start_precision"))
                          .alias("StartDate"), as_date(F.col("end_date"), F.col("end_precision")).alias("EndDate"),
                          F.col("verbatim_date").alias("VerbatimDate"),
@@ -193,9 +195,9 @@ def import_label_records(cat: Catalog, actor: int = LOADER, run_time: dt.datetim
     from curatorium.operators.changes import conform
     from curatorium.plans.images import import_botany_images
 
-    manifest = R.restrict_to_manifest(cat["image_files"], routed)
+    manifest = broadcast_if_few(materialize(R.restrict_to_manifest(cat["image_files"], routed)))
     specimens = cat["collectionobject"].unionByName(conform(rows["collectionobject"], "collectionobject"))
-    image_cat = cat.with_tables(image_files=cat["image_files"].join(manifest, "path", "left_semi"),
+    image_cat = cat.with_tables(image_files=materialize(cat["image_files"].join(manifest, "path", "left_semi")),
                                 collectionobject=specimens)
     images = import_botany_images(image_cat, actor=actor, run_time=run_time)
 

@@ -11,6 +11,7 @@ from curatorium.operators.compare import dangling_rows, difference_counts, row_d
 from curatorium.operators.maintenance import UnknownBatchError
 from curatorium.plans import commits
 from curatorium.plans.freeform import import_iz_images
+from curatorium.plans.images import import_botany_images
 from curatorium.schemas import SCHEMAS
 from curatorium.sources.tables import Catalog
 from curatorium.sources.versions import commit, current_catalog
@@ -20,6 +21,10 @@ def agents(spark, *ids):
     return spark.createDataFrame([(i, f"name {i}") for i in ids], "AgentID long, LastName string")
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_readers_follow_the_last_whole_commit(spark, sf001, tmp_path):
     root = str(tmp_path)
     given = current_catalog(spark, sf001, root)
@@ -68,6 +73,23 @@ def test_loads_lose_nothing_and_a_second_run_adds_nothing(spark, odd):
     assert all(r.rows_added > 0 for r in rows if r.table_name == "image_registry")
 
 
+def test_versions_differ_only_in_folders_they_do_not_share(spark, sf001, tmp_path):
+    root = str(tmp_path)
+    given = current_catalog(spark, sf001, root)
+    twice = commit(Changes(agents(spark), inserts={"agent": agents(spark, 900_001, 900_001)}), given, root)
+    fewer = commit(Changes(agents(spark), deletes={"agent": agents(spark, 900_001, 1, 2)}), twice, root)
+    for before, after in ((given, twice), (twice, fewer), (given, fewer), (twice, given)):
+        whole = row_differences(before["agent"], after["agent"])
+        assert sorted(map(str, commits.surplus_rows(before, after, "agent").collect())) == sorted(map(str, whole.collect()))
+    assert "agent.parquet" not in plan_of(commits.surplus_rows(given, twice, "agent"))
+
+
+def test_rows_to_write_are_made_from_stored_links(spark, sf001):
+    changes = import_botany_images(Catalog(spark, sf001))
+    assert "FileScan" not in plan_of(changes.inserts["attachment"]) + plan_of(changes.inserts["attachment_link"])
+    assert changes.inserts["attachment"].count() > 0
+
+
 def test_undo_restores_every_table(spark, sf001):
     rows = {r.table_name: r for r in commits.run_undo_after_import(spark, sf001).collect()}
     assert len(rows) == 9 and rows["collectionobject"].rows_loaded > 0 and rows["batches"].rows_loaded > 0

@@ -85,6 +85,18 @@ def test_first_failing_check_gives_the_status(analyzed):
         "c/CASIZ 789012.txt": "invalid_path", "c/CASIZ 890123.jpg": "already_processed", "c/CASIZ 901234.jpg": "success"}
 
 
+def test_listing_is_not_scanned_again_for_every_step(spark, listing, tmp_path):
+    # A repeated row, a file without any values and a path without a folder change nothing for the others.
+    odd = conform(spark.createDataFrame([("/data/iz/c/empty.jpg",), ("key.csv",), (None,)], "path string"), "image_files")
+    listing.unionByName(listing).unionByName(odd).write.parquet(f"{tmp_path}/files")
+    stores = [conform(spark.createDataFrame([], "path string"), t) for t in ("image_registry", "attachment")]
+    again = FF.analyze_free_form(spark.read.parquet(f"{tmp_path}/files"), *stores, ROOT)
+    assert "FileScan" not in again._jdf.queryExecution().executedPlan().toString()
+    rows = {r.path: r for r in again.collect()}
+    assert rows.pop("/data/iz/c/empty.jpg").status == "no_casiz_source"
+    assert rows == {r.path: r for r in FF.analyze_free_form(listing, *stores, ROOT).collect()}
+
+
 def test_catalog_numbers_come_from_names_then_folders_then_tags(spark):
     files = spark.createDataFrame([("/x/CASIZ 111111/CASIZ 222222.jpg",), ("/x/CASIZ 111111/CASIZ 333333/n.jpg",), ("/x/n.jpg",), ("/x/m.jpg",)], "path string")
     tags = spark.createDataFrame([("/x/n.jpg", {"XMP:Title": "CASIZ 555555", "IPTC:Keywords": "CASIZ 444444", "EXIF:Make": "CASIZ 666666"})],
