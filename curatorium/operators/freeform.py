run_nightly: the night's listing is described once, and the report reads the registry less

Symptom: The plans of one run_nightly held 29 scans of the file listing and 32 of the registry (some shared a read).
Evidence: Event log at sf0.1: withdrawing and loading zoology images each worked out tags, sidecars and catalog numbers of the same files; the report counted the same registry version twice, and changed flags were computed twice for one write.
Fix: The files are described once and only their status is found anew, counts of one registry version share a read, changed registry rows are stored before they are written, and the links kept for the flags hold three columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3686 -> 2648 s, shuffle 8.06 -> 5.99 GB, spill 0.00 -> 0.00 GB, read 6.39 -> 4.47 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 516 -> 252 MB; at 6 GB of input CPU 9697 -> 7406 s, shuffle 50.59 -> 37.87 GB, spill 0.00 -> 0.00 GB, read 35.37 -> 24.13 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 3483 -> 2999 s, shuffle 8.23 -> 5.90 GB, spill 0.00 -> 0.00 GB, read 6.39 -> 4.47 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 516 -> 252 MB.

@@ -382,6 +382,10 @@ def describe_free_form(image_files: DataFrame, root: str) -> DataFrame:
 
 
 def analyze_free_form(image_files: DataFrame, image_registry: DataFrame, attachment: DataFrame, root: str,
-                      collection: str = "IZ") -> DataFrame:
-    """Every free-form file with its tags, sidecar fields, ids, copyright, metadata and status."""
-    return classify_files(describe_free_form(image_files, root), image_registry, attachment, collection)
+                      collection: str = "IZ", described: DataFrame | None = None) -> DataFrame:
+    """Every free-form file with its tags, sidecar fields, ids, copyright, metadata and status.
+
+    `described` is what `describe_free_form` gave for the same listing, if a job needs the status more than once.
+    """
+    files = describe_free_form(image_files, root) if described is None else described
+    return classify_files(files, image_registry, attachment, collection)

@@ -23,9 +23,9 @@ from curatorium.sources.sinks import write_tsv
 from curatorium.sources.tables import Catalog
 
 
-def analyzed(cat: Catalog, profile: Profile = INVERTEBRATES) -> DataFrame:
+def analyzed(cat: Catalog, profile: Profile = INVERTEBRATES, described: DataFrame | None = None) -> DataFrame:
     return materialize(FF.analyze_free_form(cat["image_files"], cat["image_registry"], cat["attachment"],
-                                            profile.root, profile.registry_collection))
+                                            profile.root, profile.registry_collection, described))
 
 
 def attachments_with_rights(files: DataFrame, links: DataFrame, cat: Catalog, profile: Profile, actor: int,
@@ -67,11 +67,11 @@ def attachments_with_rights(files: DataFrame, links: DataFrame, cat: Catalog, pr
 
 
 def import_iz_images(cat: Catalog, profile: Profile = INVERTEBRATES, actor: int = 3,
-                     run_time: dt.datetime = RUN_TIME, with_writes: bool = True) -> Changes:
+                     run_time: dt.datetime = RUN_TIME, with_writes: bool = True, described: DataFrame | None = None) -> Changes:
     """Give every listed free-form file a status, catalog ids and rights metadata; register and
     attach successful files to every specimen one of their ids names.  Public files stay public;
-    redaction is exactly 'not public'."""
-    files = analyzed(cat, profile)
+    redaction is exactly 'not public'.  `described` spares a second look at the listing (see `analyze_free_form`)."""
+    files = analyzed(cat, profile, described)
     links = FF.link_to_specimens(files, cat["collectionobject"], profile.collection_id)
     per_path = links.groupBy("path").agg(
         FF.ids_text(F.array_sort(F.collect_set("CollectionObjectID"))).alias("specimen_ids"))

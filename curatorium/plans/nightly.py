@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from curatorium.operators import maintenance as M
 from curatorium.operators import publishing
 from curatorium.operators.assets import registry_of
 from curatorium.operators.changes import Changes
 from curatorium.operators.curation import sync_zoology_redaction, with_new_flags
+from curatorium.operators.freeform import describe_free_form
 from curatorium.plans.freeform import analyzed, import_iz_images
 from curatorium.plans.images import import_botany_images, import_fish_images
 from curatorium.profiles import BOTANY, ICHTHYOLOGY, INVERTEBRATES
@@ -20,16 +21,15 @@ from curatorium.sources.tables import Catalog
 from curatorium.sources.versions import commit, current_catalog
 
 COLLECTIONS = (BOTANY, ICHTHYOLOGY, INVERTEBRATES)
-LOADS = (import_botany_images, import_fish_images, import_iz_images)
 
 
-def withdraw_images(cat: Catalog) -> Changes:
+def withdraw_images(cat: Catalog, described: DataFrame | None = None) -> Changes:
     """Delete the attachments, specimen links and registry rows of zoology images whose sidecar asks for removal.
 
     Rows belong to a file if their path equals its path, ignoring case.  A file that only one of the two
     stores knows, or neither, loses nothing and is reported.
     """
-    marked = analyzed(cat).where("status = 'removed_file'").select(F.lower("path").alias("file")).distinct()
+    marked = analyzed(cat, described=described).where("status = 'removed_file'").select(F.lower("path").alias("file")).distinct()
     attached = cat["attachment"].select(F.lit("attachment").alias("table_name"), F.col("AttachmentID").alias("row_id"),
                                         F.col("OrigFilename").alias("path"))
     registered = registry_of(cat["image_registry"], INVERTEBRATES.registry_collection).select(
@@ -55,12 +55,12 @@ def every_link(cat: Catalog) -> DataFrame:
 def sync_flags(cat: Catalog) -> Changes:
     """Registry rows of all collections whose privacy flag must change, with the new flag."""
     tables = (cat["collectionobject"], cat["determination"], cat["taxon"])
-    links = materialize(every_link(cat))
+    links = materialize(every_link(cat).select("AttachmentLocation", "CollectionObjectID", "IsPublic"))
     botany, _ = M.sync_redaction(cat["image_registry"], links, *tables)
     zoology, _ = sync_zoology_redaction(cat["image_registry"], links, *tables)
     flags = materialize(botany.select("id", "new_redacted").unionByName(zoology.select("id", "new_redacted")))
     changed = cat["image_registry"].join(flags.select("id"), "id", "left_semi").select(*cat["image_registry"].columns)
-    return Changes(result=flags, updates={"image_registry": with_new_flags(changed, flags)})
+    return Changes(result=flags, updates={"image_registry": materialize(with_new_flags(changed, flags))})
 
 
 def nightly(cat: Catalog, root: str) -> tuple[Catalog, DataFrame, DataFrame]:
@@ -71,28 +71,27 @@ def nightly(cat: Catalog, root: str) -> tuple[Catalog, DataFrame, DataFrame]:
     """
     before, counted = cat, []
 
-    def count(df: DataFrame, measure: str) -> None:
-        names = F.lower("collection")
-        counted.append(df.groupBy(names.alias("name")).agg(F.count(F.lit(1)).alias("n")).select("name", F.lit(measure).alias("measure"), "n"))
+    def count(df: DataFrame, **measures: Column) -> None:
+        counted.append(df.groupBy(F.lower("collection").alias("name")).agg(*[m.alias(name) for name, m in measures.items()]))
 
-    removal = withdraw_images(cat)
+    # The listing stays the same all night, so its free-form files are described once for both jobs that need them.
+    described = materialize(describe_free_form(cat["image_files"], INVERTEBRATES.root))
+    removal = withdraw_images(cat, described)
     cat = commit(removal, cat, root)
-    count(before["image_registry"].join(removal.deletes["image_registry"], "id", "left_semi"), "n_removed")
+    removed = removal.deletes["image_registry"].distinct().withColumn("removed", F.lit(True))
+    count(before["image_registry"].join(removed, "id", "left"), n_before=F.count(F.lit(1)), n_removed=F.count("removed"))
     rejects = []
-    for load in LOADS:
+    for load in (import_botany_images, import_fish_images, partial(import_iz_images, described=described)):
         changes = load(cat)
         rejects.append(changes.rejects)
         after = commit(changes, cat, root)
-        count(after["image_registry"].join(cat["image_registry"].select("id"), "id", "left_anti"), "n_added")
+        count(after["image_registry"].join(cat["image_registry"].select("id"), "id", "left_anti"), n_added=F.count(F.lit(1)))
         cat = after
     cat = commit(sync_flags(cat), cat, root)
-    count(before["image_registry"], "n_before")
-    count(cat["image_registry"], "n_after")
-    count(cat["image_registry"].where("redacted"), "n_redacted")
+    count(cat["image_registry"], n_after=F.count(F.lit(1)), n_redacted=F.count_if("redacted"))
 
     measures = ("n_before", "n_removed", "n_added", "n_after", "n_redacted")
-    sums = reduce(DataFrame.unionByName, counted).groupBy("name").agg(
-        *[F.sum(F.when(F.col("measure") == m, F.col("n"))).alias(m) for m in measures])
+    sums = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counted).groupBy("name").agg(*[F.sum(m).alias(m) for m in measures])
     collections = cat.spark.createDataFrame([(p.registry_collection, p.registry_collection.lower()) for p in COLLECTIONS],
                                             "collection string, name string")
     report = collections.join(sums, "name", "left").select(

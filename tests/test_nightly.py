@@ -1,5 +1,6 @@
 """The nightly run adds up, and a second night on the same listing changes nothing."""
 
+from curatorium.operators import freeform
 from curatorium.operators.compare import row_differences
 from curatorium.operators.publishing import taxa_above
 from curatorium.plans.nightly import nightly
@@ -16,6 +17,13 @@ def test_two_nights(spark, sf001, tmp_path):
     assert row_differences(after["image_registry"], again["image_registry"]).count() == 0
 
 
+def test_listing_is_described_once_a_night(spark, sf001, tmp_path, monkeypatch):
+    seen, describe = [], freeform.free_form_files
+    monkeypatch.setattr(freeform, "free_form_files", lambda *given: seen.append(given) or describe(*given))
+    nightly(current_catalog(spark, sf001, str(tmp_path)), str(tmp_path))
+    assert len(seen) == 1
+
+
 def test_ancestors_at_any_depth_and_in_cycles(spark):
     chain = [(k, k - 1 or None) for k in range(1, 151)]
     taxon = spark.createDataFrame(chain + [(201, 202), (202, 201), (301, 999)], "TaxonID long, ParentID long")
