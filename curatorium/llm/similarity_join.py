@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from curatorium.llm.tables import BROADCAST_ROWS, read_table, stored
 from curatorium.operators.components import connected_components
+from curatorium.session import broadcast_if_few
 
 NGRAM, PERCENT = 5, 80
 SLOT_BITS = 20  # n-grams are counted in 2^20 slots, whatever the size of the corpus
@@ -32,6 +33,7 @@ STAR_ROUNDS = 3
 SHARED_BY_MANY = 8  # n-grams of more classes than this are first compared with a central document only
 CROWDED = 20  # pairs for each row from which on that is done again, with other central documents
 PARITY = 512
+FINE_PARITY = 4096  # bits of the few sets that are read; in sets of over a thousand n-grams, PARITY bits tell little
 _REST = np.uint64(64 - SLOT_BITS)
 _LOW = np.uint64((1 << (64 - SLOT_BITS)) - 1)
 _SIGN = np.uint64(1 << 63)
@@ -117,6 +119,12 @@ def _signed(values: np.ndarray) -> np.ndarray:
     return (values ^ _SIGN).view(np.int64)
 
 
+def _parity(ngrams: np.ndarray, bits: int) -> np.ndarray:
+    """Whether each of `bits` slots has an odd number of the n-grams, 64 slots to a number."""
+    odd = np.bincount((ngrams % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _key(ordered: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(ordered.tobytes())
 
@@ -132,8 +140,7 @@ def signatures(docs: DataFrame, order: RareFirst, size: int, percent: int) -> Da
                 found = order.ordered_set(ngram_hashes(text, size, hashes))
                 number = len(found)
                 prefix = found[:number - -(-percent * number // 100) + 1]
-                odd = np.bincount((found % np.uint64(PARITY)).astype(np.int64), minlength=PARITY) & 1
-                rows.append((_key(found), number, _signed(prefix), np.packbits(odd.astype(np.uint8)).view(np.int64)))
+                rows.append((_key(found), number, _signed(prefix), _parity(found, PARITY)))
             key, number, prefix, parity = map(list, zip(*rows)) if rows else ([], [], [], [])
             yield pd.DataFrame({"doc_id": batch["doc_id"], "key": key, "n_shingles": number, "prefix": prefix, "parity": parity})
 
@@ -143,19 +150,20 @@ def signatures(docs: DataFrame, order: RareFirst, size: int, percent: int) -> Da
 
 
 def ngram_sets(docs: DataFrame, classes: DataFrame, order: RareFirst, size: int) -> DataFrame:
-    """(class, ngrams) of the given classes (class, key, doc_id), each read from one of its documents."""
+    """(class, size, parity, ngrams) of the given classes (class, key, doc_id), each read from one of its documents."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = _WordHashes()
         for batch in batches:
             sets = [order.ordered_set(ngram_hashes(text, size, hashes)) for text in batch["text"]]
             right = [_key(s) == key for s, key in zip(sets, batch["key"])]  # ids may repeat with other texts
-            yield pd.DataFrame({"class": batch["class"], "ngrams": [_signed(s) for s in sets]})[right]
+            yield pd.DataFrame({"class": batch["class"], "size": [len(s) for s in sets], "parity": [_parity(s, FINE_PARITY) for s in sets],
+                                "ngrams": [_signed(s) for s in sets]})[right]
 
     few = classes.count() <= BROADCAST_ROWS
     named = classes.select("class", "key", F.col("doc_id").alias("named_id"))
     texts = docs.select("doc_id", "text").join(F.broadcast(named) if few else named, F.col("doc_id").eqNullSafe(F.col("named_id")))
-    return texts.select("class", "key", "text").mapInPandas(read, "class long, ngrams array<long>")
+    return texts.select("class", "key", "text").mapInPandas(read, "class long, size long, parity array<long>, ngrams array<long>")
 
 
 def _may_match(a: str, b: str, percent: int) -> Column:
@@ -166,24 +174,33 @@ def _may_match(a: str, b: str, percent: int) -> Column:
     return lengths & ((100 + percent) * after >= percent * sizes)
 
 
-def similar_pairs(pairs: DataFrame, classes: DataFrame, read_sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar, each compared once; only sets that the parity bits leave in are read."""
+def _close_pairs(pairs: DataFrame, classes: DataFrame, bits: int, percent: int) -> DataFrame:
+    """The pairs (a, b) that the sizes and the parity bits of `classes` allow to be similar."""
     left, right = (classes.select(*(F.col(c).alias(f"{c}_{s}") for c in ("class", "size", "parity"))) for s in "ab")
-    differ = sum((F.bit_count(F.col("parity_a")[k].bitwiseXOR(F.col("parity_b")[k])) for k in range(PARITY // 64)), F.lit(0))
+    differ = sum((F.bit_count(F.col("parity_a")[k].bitwiseXOR(F.col("parity_b")[k])) for k in range(bits // 64)), F.lit(0))
     sizes = F.col("size_a") + F.col("size_b")
-    close = stored(pairs.distinct().join(left, F.col("a") == F.col("class_a")).join(right, F.col("b") == F.col("class_b")).where(
-        (100 + percent) * (sizes - differ) >= 2 * percent * sizes).select("a", "b"), "candidate-pairs")
+    return pairs.join(left, F.col("a") == F.col("class_a")).join(right, F.col("b") == F.col("class_b")).where(
+        (100 + percent) * (sizes - differ) >= 2 * percent * sizes).select("a", "b")
+
+
+def similar_pairs(pairs: DataFrame, classes: DataFrame, read_sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar, each compared once.
+
+    Only sets that the parity bits leave in are read, and of these only pairs that finer bits leave in are brought together.
+    """
+    close = stored(_close_pairs(pairs.distinct(), classes, PARITY, percent), "candidate-pairs")
     wanted = close.select(F.explode(F.array("a", "b")).alias("class")).distinct()
     sets = stored(read_sets(classes.join(wanted, "class", "left_semi")), "ngram-sets")
-    whole = close.join(sets.select(F.col("class").alias("b"), F.col("ngrams").alias("of_b")), "b").join(
-        sets.select(F.col("class").alias("a"), F.col("ngrams").alias("of_a")), "a")
+    close = stored(_close_pairs(close, sets, FINE_PARITY, percent).distinct(), "close-pairs")
+    first = sets.select(F.col("class").alias("a"), F.col("ngrams").alias("of_a")).join(close.select("a").distinct(), "a", "left_semi")
+    whole = close.join(sets.select(F.col("class").alias("b"), F.col("ngrams").alias("of_b")), "b").join(first, "a")
     common = F.size(F.array_intersect("of_a", "of_b"))
     return whole.where((100 + percent) * common >= percent * (F.size("of_a") + F.size("of_b"))).select("a", "b")
 
 
 def _between_groups(rows: DataFrame, links: DataFrame) -> DataFrame:
     """`rows` with the group that `links` put each class in, without n-grams found in one group only."""
-    groups = connected_components(links).withColumnRenamed("node", "class")
+    groups = broadcast_if_few(connected_components(links).withColumnRenamed("node", "class"))
     rows = rows.drop("group").join(groups, "class", "left").withColumn("group", F.coalesce("component", "class")).drop("component")
     across = rows.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     return stored(rows.join(across.select("token"), "token", "left_semi"), "shared-ngrams")

@@ -80,5 +80,22 @@ def test_a_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
     assert sum(compared) < 100  # of 171 pairs
 
 
+def test_long_texts_that_share_too_little_are_not_brought_together(spark, monkeypatch):
+    random = np.random.default_rng(7)
+    shared, one, other = (" ".join(made_up(random, n, 100_000)) for n in (1500, 500, 500))  # made-up texts
+    docs = list(enumerate([f"{shared} {one}", f"{shared} {other}", one, one, other, other]))  # what differs is more common than what is shared
+    found, stored = {}, similarity_join.stored
+
+    def counted(df, purpose):
+        kept = stored(df, purpose)
+        found[purpose] = found.get(purpose, 0) + kept.count()
+        return kept
+
+    monkeypatch.setattr(similarity_join, "stored", counted)
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    assert sorted(map(tuple, similar_documents(table).collect()), key=str) == all_pairs(docs)
+    assert (found["candidate-pairs"], found["close-pairs"]) == (1, 0)
+
+
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
